@@ -20,7 +20,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +28,7 @@ from tagledger.operators import checkpoint as cp
 from tagledger.operators import elements as el
 from tagledger.operators import keys
 from tagledger.operators.joins import sized_join
-from tagledger.session import Catalog
+from tagledger.session import Catalog, shared_root
 from tagledger.sources import landed
 
 APPEND = "append"
@@ -93,25 +92,31 @@ def plan_load(
     if links not in (APPEND, DISTINCT):
         raise ValueError(f"links must be {APPEND!r} or {DISTINCT!r}")
     stamp = clock.stamp(now)
-    pages, health = landed.decoded_snapshots(raw)
+    pages = landed.landed_pages(raw)
     cached: list[DataFrame] = []
+
     if persist:
-        pages = pages.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(pages)
+        shared_root(raw.sparkSession)
+
+    def keep(df: DataFrame) -> DataFrame:
+        # A reliable checkpoint in the shared folder: later steps and every
+        # table write reuse it instead of recomputing the decode, and its short
+        # lineage survives the loss of an executor.
+        return df.checkpoint(eager=True) if persist else df
+
+    pages = keep(pages)
+    health = keep(landed.snapshot_health(pages))
 
     good = health.filter("good").select("snapshot_id", "total", "last_landed")
     order_cols = _order_cols(order)
     gate = cp.change_gate(good, catalog.records, checkpoint, order_cols)
     # One row per applied snapshot; ranking it is a window over that small table.
-    passing = gate.filter("passes").select(
+    passing = keep(gate.filter("passes").select(
         "snapshot_id", "total", F.row_number().over(Window.orderBy(*order_cols)).cast("long").alias("seq")
-    )
+    ))
 
     applied = sized_join(pages, passing.select("snapshot_id", "seq"), ["snapshot_id"], "inner", salt_by=F.col("skip"))
-    items = el.question_checks(el.explode_questions(applied, keep=("seq",))).withColumn("pos", _pos(-1))
-    if persist:
-        items = items.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(items)
+    items = keep(el.question_checks(el.explode_questions(applied, keep=("seq",))).withColumn("pos", _pos(-1)))
 
     # Questions: the first valid element per converted id, if the id is not stored.
     q_cands = items.filter(F.col("reason").isNull()).select(
@@ -129,10 +134,7 @@ def plan_load(
 
     # Tags and links come from elements whose id is a strict 64-bit integer.
     strict = el.numeric_id_filter(items.drop("id", "reason", "pos"))
-    mentions = el.link_checks(el.tag_checks(el.explode_tags(strict, keep=("seq", "question_id")))).withColumn("pos", _pos())
-    if persist:
-        mentions = mentions.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(mentions)
+    mentions = keep(el.link_checks(el.tag_checks(el.explode_tags(strict, keep=("seq", "question_id")))).withColumn("pos", _pos()))
 
     t_cands = mentions.filter(F.col("reason").isNull()).select(
         F.col("checked_id").alias("id"), "pos", "snapshot_id", "seq", F.col("checked_name").alias("name")
@@ -140,10 +142,8 @@ def plan_load(
     new_tags = keys.insert_if_absent(catalog.tags, t_cands, ["id"], "pos", ["snapshot_id", "seq", "name"]).select(
         "id", "name", stamp.alias("created_at"), stamp.alias("updated_at"), "snapshot_id", "seq", "pos"
     )
-    if persist:
-        new_questions = new_questions.persist(StorageLevel.MEMORY_AND_DISK)
-        new_tags = new_tags.persist(StorageLevel.MEMORY_AND_DISK)
-        cached += [new_questions, new_tags]
+    new_questions = keep(new_questions)
+    new_tags = keep(new_tags)
 
     # Link candidates: column checks, then foreign keys at the moment of writing.
     candidates = mentions.filter(F.col("link_reason").isNull()).select(
@@ -160,10 +160,10 @@ def plan_load(
         "id", "link_tag_id", "pos", strictly_before=False, flag="tag_ok",
         skewed=True, salt_by=F.col("q_pos"),
     )
-    fk = with_t.withColumn(
+    fk = keep(with_t.withColumn(
         "fk_reason",
         F.when(~F.col("question_ok"), F.lit("missing_question")).when(~F.col("tag_ok"), F.lit("missing_tag")),
-    )
+    ))
     accepted = fk.filter(F.col("fk_reason").isNull()).select(
         "snapshot_id", "q_pos", "t_pos", "seq", "pos",
         F.col("link_question_id").alias("question_id"), F.col("link_tag_id").alias("tag_id"),
@@ -179,6 +179,7 @@ def plan_load(
         "id", "question_id", "tag_id", stamp.alias("created_at"), stamp.alias("updated_at"),
         "snapshot_id", "q_pos", "t_pos", "seq",
     )
+    new_links = keep(new_links)
 
     base_rec = catalog.records.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("base"))
     new_records = passing.crossJoin(F.broadcast(base_rec)).select(
@@ -189,7 +190,7 @@ def plan_load(
         "seq",
     )
 
-    rejects = _rejects(health, items, mentions, fk)
+    rejects = keep(_rejects(health, items, mentions, fk))
     summary = _summary(health, gate, new_questions, new_tags, new_links, rejects)
     return LoadPlan(
         health=health, gate=gate, passing=passing, items=items, mentions=mentions,
