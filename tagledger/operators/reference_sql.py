@@ -1,0 +1,118 @@
+"""Reference SQL for queries over the stored tables and landed rows.
+
+Each statement states what a query returns in plain SQL (standard enough for
+DuckDB), over views named after the tables.  The test suite runs them in an
+independent engine and compares the results with the DataFrame operators.
+"""
+
+QUESTION_TAG_REPORT_SQL = """
+SELECT l.question_id, q.title, q.slug, q.difficulty,
+       string_agg(t.name, ', ' ORDER BY t.name) AS tags
+FROM questions_tags l
+LEFT JOIN questions q ON q.id = l.question_id
+LEFT JOIN tags t ON t.id = l.tag_id
+GROUP BY l.question_id, q.title, q.slug, q.difficulty
+"""
+
+REPORT_DISTINCT_TAGS_SQL = """
+WITH pairs AS (SELECT DISTINCT question_id, tag_id FROM questions_tags)
+SELECT l.question_id, q.title, q.slug, q.difficulty,
+       string_agg(t.name, ', ' ORDER BY t.name) AS tags
+FROM pairs l
+LEFT JOIN questions q ON q.id = l.question_id
+LEFT JOIN tags t ON t.id = l.tag_id
+GROUP BY l.question_id, q.title, q.slug, q.difficulty
+"""
+
+LINK_LOOKUP_SQL = """
+SELECT l.id AS link_id, l.question_id, l.tag_id, q.title, q.slug, q.difficulty, t.name
+FROM questions_tags l
+LEFT JOIN questions q ON q.id = l.question_id
+LEFT JOIN tags t ON t.id = l.tag_id
+"""
+
+UNTAGGED_QUESTIONS_SQL = """
+SELECT id, title, slug, difficulty FROM questions q
+WHERE NOT EXISTS (SELECT 1 FROM questions_tags l WHERE l.question_id = q.id)
+"""
+
+TAG_QUESTION_COUNTS_SQL = """
+SELECT t.id AS tag_id, t.name,
+       (SELECT count(DISTINCT l.question_id) FROM questions_tags l JOIN questions q ON q.id = l.question_id
+         WHERE l.tag_id = t.id) AS questions,
+       (SELECT count(*) FROM questions_tags l WHERE l.tag_id = t.id) AS link_rows
+FROM tags t
+"""
+
+DIFFICULTY_TAG_MATRIX_SQL = """
+SELECT l.tag_id, q.difficulty, count(DISTINCT l.question_id) AS questions
+FROM questions_tags l JOIN questions q ON q.id = l.question_id JOIN tags t ON t.id = l.tag_id
+GROUP BY l.tag_id, q.difficulty
+"""
+
+DUPLICATE_LINK_PAIRS_SQL = """
+SELECT question_id, tag_id, count(*) AS copies, min(id) AS first_id, max(id) AS last_id,
+       min(created_at) AS first_created, max(created_at) AS last_created
+FROM questions_tags GROUP BY question_id, tag_id HAVING count(*) >= 2
+"""
+
+LINK_COMPACTION_SQL = """
+SELECT id, question_id, tag_id, created_at, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY question_id, tag_id ORDER BY id) AS rn FROM questions_tags
+) WHERE rn = 1
+"""
+
+ORPHAN_LINKS_SQL = """
+SELECT l.id, l.question_id, l.tag_id,
+       l.question_id IS NOT NULL AND q.id IS NULL AS missing_question,
+       l.tag_id IS NOT NULL AND t.id IS NULL AS missing_tag
+FROM questions_tags l
+LEFT JOIN questions q ON q.id = l.question_id
+LEFT JOIN tags t ON t.id = l.tag_id
+WHERE (l.question_id IS NOT NULL AND q.id IS NULL) OR (l.tag_id IS NOT NULL AND t.id IS NULL)
+"""
+
+CHECKPOINT_READ_SQL = """
+SELECT coalesce((SELECT total FROM records ORDER BY created_at ASC NULLS LAST, id ASC LIMIT 1), 0)::INTEGER AS checkpoint
+"""
+
+CHECKPOINT_READ_LATEST_SQL = """
+SELECT coalesce((SELECT total FROM records ORDER BY created_at DESC NULLS LAST, id DESC LIMIT 1), 0)::INTEGER AS checkpoint
+"""
+
+CHECKPOINT_HISTORY_SQL = """
+SELECT id, total, created_at,
+       row_number() OVER w AS seq,
+       (total - lag(total) OVER w)::INTEGER AS change
+FROM records WINDOW w AS (ORDER BY created_at ASC NULLS LAST, id)
+"""
+
+TAG_COOCCURRENCE_SQL = """
+WITH p AS (
+  SELECT DISTINCT l.question_id, l.tag_id FROM questions_tags l
+  JOIN questions q ON q.id = l.question_id JOIN tags t ON t.id = l.tag_id
+)
+SELECT a.tag_id AS tag_a, b.tag_id AS tag_b, count(*) AS questions
+FROM p a JOIN p b ON a.question_id = b.question_id AND a.tag_id < b.tag_id
+GROUP BY a.tag_id, b.tag_id
+"""
+
+DUPLICATE_PAGE_DELIVERIES_SQL = """
+SELECT snapshot_id, skip, landed_at, count(*) AS copies
+FROM api_responses GROUP BY snapshot_id, skip, landed_at, body HAVING count(*) >= 2
+"""
+
+LATE_LANDED_SNAPSHOTS_SQL = """
+WITH s AS (SELECT snapshot_id, min(landed_at) AS first_landed, max(landed_at) AS last_landed
+           FROM api_responses GROUP BY snapshot_id)
+SELECT a.snapshot_id, a.first_landed, a.last_landed, count(*) AS overtaken_by
+FROM s a JOIN s b ON b.snapshot_id > a.snapshot_id AND b.first_landed < a.last_landed
+GROUP BY a.snapshot_id, a.first_landed, a.last_landed
+"""
+
+SLUG_TITLE_MISMATCH_SQL = """
+SELECT id, title, slug, e AS expected_slug FROM (
+  SELECT *, regexp_replace(regexp_replace(lower(title), '[^a-z0-9]+', '-', 'g'), '^-+|-+$', '', 'g') AS e
+  FROM questions WHERE title IS NOT NULL AND slug IS NOT NULL
+) WHERE e <> '' AND e <> slug
+"""

@@ -109,7 +109,7 @@ def plan_load(
 
     good = health.filter("good").select("snapshot_id", "total", "last_landed")
     order_cols = _order_cols(order)
-    gate = cp.change_gate(good, catalog.records, checkpoint, order_cols)
+    gate = keep(cp.change_gate(good, catalog.records, checkpoint, order_cols))
     # One row per applied snapshot; ranking it is a window over that small table.
     passing = keep(gate.filter("passes").select(
         "snapshot_id", "total", F.row_number().over(Window.orderBy(*order_cols)).cast("long").alias("seq")
@@ -173,7 +173,7 @@ def plan_load(
         stored_pairs = catalog.questions_tags.select("question_id", "tag_id").dropna()
         accepted = first.join(stored_pairs, ["question_id", "tag_id"], "left_anti")
 
-    base_link = catalog.questions_tags.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("base"))
+    base_link = _base(catalog.questions_tags, persist)
     bucketed = accepted.withColumn("_bucket", F.floor(F.col("q_pos") / F.lit(ID_BUCKET)))
     new_links = keys.surrogate_ids(bucketed, base_link, ["q_pos", "t_pos"], ["seq", "_bucket"]).select(
         "id", "question_id", "tag_id", stamp.alias("created_at"), stamp.alias("updated_at"),
@@ -181,7 +181,7 @@ def plan_load(
     )
     new_links = keep(new_links)
 
-    base_rec = catalog.records.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("base"))
+    base_rec = _base(catalog.records, persist)
     new_records = passing.crossJoin(F.broadcast(base_rec)).select(
         (F.col("base") + F.col("seq")).alias("id"),
         (F.col("total") - 1).cast("int").alias("total"),
@@ -199,6 +199,19 @@ def plan_load(
     )
 
 
+def _base(table: DataFrame, eager: bool) -> DataFrame:
+    """One row, ``base``: the largest stored id, 0 if none.
+
+    Taken before anything is written (``eager``), so that a load rewriting its
+    own folders never reads a table it is overwriting.
+    """
+    base = table.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("base"))
+    if eager:
+        value = base.first()[0]
+        return table.sparkSession.range(1).select(F.lit(value).cast("long").alias("base"))
+    return base
+
+
 def _rejects(health: DataFrame, items: DataFrame, mentions: DataFrame, fk: DataFrame) -> DataFrame:
     """Every row the load could not store, with target table, key, detail and reason."""
     null_long = F.lit(None).cast("long")

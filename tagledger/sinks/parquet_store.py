@@ -54,8 +54,21 @@ class ParquetCatalogStore:
         records = conform(catalog.records, "records").withColumn("run", F.lit(INITIAL_RUN))
         self._write(records.withColumn("load_id", F.lit(0).cast("long")), "records")
 
+    def _read(self, name: str) -> DataFrame:
+        """Read a stored table with its schema, so that an empty table reads as no rows."""
+        fields = {
+            "rejects": schemas.REJECTS.simpleString()[7:-1] + ",run:string",
+            "runs": schemas.SUMMARY + ", run STRING",
+        }
+        if name in fields:
+            ddl = fields[name].replace(":", " ")
+        else:
+            extra = ",run string" if name == "records" else ""
+            ddl = schemas.TABLES[name].simpleString()[7:-1].replace(":", " ") + extra + ",load_id bigint"
+        return self.spark.read.schema(ddl).parquet(self.path(name))
+
     def _records(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("records"))
+        return self._read("records")
 
     def committed(self, exclude_run: str | None = None) -> DataFrame:
         """Load ids that have a records row (optionally not written by ``exclude_run``)."""
@@ -69,7 +82,7 @@ class ParquetCatalogStore:
         loads = self.committed(exclude_run)
         tables = {}
         for name in (*TABLE_ORDER, "records"):
-            df = self.spark.read.parquet(self.path(name))
+            df = self._read(name)
             if name == "records" and exclude_run is not None:
                 df = df.filter(F.col("run") != F.lit(exclude_run))
             tables[name] = conform(df.join(F.broadcast(loads), "load_id", "left_semi"), name)
@@ -80,7 +93,7 @@ class ParquetCatalogStore:
         loads = self.committed()
         parts = []
         for name in (*TABLE_ORDER, "records"):
-            df = self.spark.read.parquet(self.path(name)).join(F.broadcast(loads), "load_id", "left_semi")
+            df = self._read(name).join(F.broadcast(loads), "load_id", "left_semi")
             parts.append(df.groupBy("load_id").agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table"), F.col("load_id").cast("long"), "row_count"))
         out = parts[0]
@@ -89,10 +102,10 @@ class ParquetCatalogStore:
         return out
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("rejects"))
+        return self._read("rejects")
 
     def runs(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("runs"))
+        return self._read("runs")
 
     def next_load_id(self, run: str) -> int:
         """The first load id free for ``run``: after every load of other runs."""
