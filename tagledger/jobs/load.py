@@ -13,11 +13,12 @@ from tagledger.operators import report
 from tagledger.plans import loading
 from tagledger.plans.sync import APPEND, DISTINCT, plan_load
 from tagledger.session import read_catalog, read_landed
+from tagledger.sources import landed
 
 
 
 def _plan(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW, **options):
-    return plan_load(read_catalog(spark, folder), read_landed(spark, folder), now, persist=False, **options)
+    return plan_load(read_catalog(spark, folder), read_landed(spark, folder), now, **options)
 
 
 def catalog_sync(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
@@ -104,14 +105,21 @@ def catalog_load_retry(spark: SparkSession, folder: str, now: datetime = DEFAULT
     return loading.sync_store(store, raw, now)
 
 
+def _gate(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
+    _, health = landed.decoded_snapshots(read_landed(spark, folder))
+    good = health.filter("good").select("snapshot_id", "total")
+    gate = cp.change_gate(good, read_catalog(spark, folder).records, checkpoint, [F.col("snapshot_id")])
+    return gate.select("snapshot_id", "total", "passes")
+
+
 def change_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Per good snapshot: whether total - 1 differs from the oldest checkpoint."""
-    return _plan(spark, folder).gate.select("snapshot_id", "total", "passes")
+    return _gate(spark, folder, cp.OLDEST)
 
 
 def change_gate_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Per good snapshot in snapshot_id order: whether it changes the running checkpoint."""
-    return _plan(spark, folder, checkpoint=cp.LATEST).gate.select("snapshot_id", "total", "passes")
+    return _gate(spark, folder, cp.LATEST)
 
 
 def checkpoint_append(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:

@@ -13,11 +13,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 2_000_000
+# Plan-time size under which a side is broadcast without counting it.
+BROADCAST_BYTES = 8 * 1024 * 1024
 SALT_BUCKETS = 64
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` (from file sizes and operators), if available."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def fits(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """True when ``df`` is known to be small.
+
+    First the optimizer's size estimate, which costs no job; only when that
+    is over ``max_bytes`` are the rows counted (reading at most max_rows + 1).
+    """
+    est = estimated_bytes(df)
+    if est is not None and est <= max_bytes:
+        return True
     return df.limit(max_rows + 1).count() <= max_rows
 
 
