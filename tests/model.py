@@ -152,8 +152,12 @@ def _fit(s, n):
     return s[:n] if len(s) > n else s
 
 
-def run(folder):
-    """Model one default load of the folder's landed pages onto its stored tables."""
+def run(folder, order="snapshot_id"):
+    """Model one default load of the folder's landed pages onto its stored tables.
+
+    ``order``: apply snapshots by snapshot_id, or ("landed") by their last
+    landing time, then snapshot_id, as a stream applies them.
+    """
     rows = {tuple(r.values()) for r in pq.read_table(f"{folder}/api_responses.parquet").to_pylist()}
     by_snap = {}
     for sid, skip, body, landed in rows:
@@ -165,7 +169,11 @@ def run(folder):
     checkpoint = oldest[0]["total"] if oldest else 0
 
     summary, questions, tags, links, rejects, records = {}, [], [], [], [], []
-    for sid in sorted(by_snap):
+    if order == "landed":
+        sequence = sorted(by_snap, key=lambda s: (max(r[2] for r in by_snap[s]), s))
+    else:
+        sequence = sorted(by_snap)
+    for sid in sequence:
         decoded = {}
         bad_rows = 0
         totals = set()

@@ -28,3 +28,13 @@ def test_plan_equals_row_at_a_time_model(spark, data_root, name):
         assert sorted(map(tuple, got_records)) == sorted(want["records"])
     finally:
         plan.release()
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_stream_equals_model_in_landing_order(spark, data_root, name):
+    from tagledger.jobs import streams
+
+    folder = os.path.join(data_root, name)
+    want = model.run(folder, order="landed")["summary"]
+    got = {r.snapshot_id: tuple(r)[1:] for r in streams.catalog_sync_stream(spark, folder).collect()}
+    assert got == want
