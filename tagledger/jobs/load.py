@@ -24,11 +24,11 @@ def _plan(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW, **optio
 def catalog_sync(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Apply every landed snapshot to the stored catalog and write the additions.
 
-    The stored tables become load 0 of a new Parquet store in the shared folder;
-    each loaded snapshot's additions and rejects are written after it.  Returns
-    one row per snapshot: status and counts of what it added.
+    The stored tables are attached in place as load 0 of a new Parquet store in
+    the shared folder; each loaded snapshot's additions and rejects are written
+    after it.  Returns one row per snapshot: status and counts of what it added.
     """
-    store = loading.new_store(spark, read_catalog(spark, folder))
+    store = loading.new_store(spark, read_catalog(spark, folder), copy=False)
     return loading.sync_store(store, read_landed(spark, folder), now)
 
 
@@ -40,7 +40,7 @@ def catalog_backfill(spark: SparkSession, folder: str, now: datetime = DEFAULT_N
 
 def sync_then_report(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Load all landed snapshots with the defaults, write them, then report from the written catalog."""
-    store = loading.new_store(spark, read_catalog(spark, folder))
+    store = loading.new_store(spark, read_catalog(spark, folder), copy=False)
     loading.sync_store(store, read_landed(spark, folder), now)
     cat = store.read()
     return report.question_tag_report(cat.questions, cat.tags, cat.questions_tags)
@@ -49,7 +49,7 @@ def sync_then_report(spark: SparkSession, folder: str, now: datetime = DEFAULT_N
 def report_change_between_loads(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Which questions' one-name-per-pair report rows a load adds, removes or changes."""
     before_cat = read_catalog(spark, folder)
-    store = loading.new_store(spark, before_cat)
+    store = loading.new_store(spark, before_cat, copy=False)
     loading.sync_store(store, read_landed(spark, folder), now)
     after_cat = store.read()
     before = report.report_distinct_tags(before_cat.questions, before_cat.tags, before_cat.questions_tags)
@@ -91,7 +91,7 @@ def catalog_load_retry(spark: SparkSession, folder: str, now: datetime = DEFAULT
     The retry ignores the failed run's uncommitted folders and rewrites them,
     so the store and summary equal those of one clean run.
     """
-    store = loading.new_store(spark, read_catalog(spark, folder), name="retry")
+    store = loading.new_store(spark, read_catalog(spark, folder), name="retry", copy=False)
     raw = read_landed(spark, folder)
 
     def fail(table: str) -> None:
@@ -167,7 +167,7 @@ def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_rows(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Every row a default load could not store, written to the rejects table."""
-    store = loading.new_store(spark, read_catalog(spark, folder), name="rejects")
+    store = loading.new_store(spark, read_catalog(spark, folder), name="rejects", copy=False)
     loading.sync_store(store, read_landed(spark, folder), now)
     return store.rejects().drop("run")
 

@@ -34,10 +34,19 @@ def sync_store(
         plan.release()
 
 
-def new_store(spark: SparkSession, catalog: Catalog, name: str = "catalog", root: str | None = None) -> ParquetCatalogStore:
-    """A store in a fresh shared folder that starts from ``catalog`` as load 0."""
+def new_store(
+    spark: SparkSession, catalog: Catalog, name: str = "catalog", root: str | None = None, copy: bool = True
+) -> ParquetCatalogStore:
+    """A store in a fresh shared folder that starts from ``catalog`` as load 0.
+
+    ``copy=False`` attaches the stored tables where they are, so only the
+    additions of later loads are written.
+    """
     store = ParquetCatalogStore(spark, root or new_work_dir(spark, name))
-    store.initialize(catalog)
+    if copy:
+        store.initialize(catalog)
+    else:
+        store.attach(catalog)
     return store
 
 

@@ -105,15 +105,21 @@ def plan_load(
         return df.checkpoint(eager=True) if persist else df
 
     pages = keep(pages)
-    health = keep(landed.snapshot_health(pages))
-
+    health = landed.snapshot_health(pages)
     good = health.filter("good").select("snapshot_id", "total", "last_landed")
     order_cols = _order_cols(order)
-    gate = keep(cp.change_gate(good, catalog.records, checkpoint, order_cols))
-    # One row per applied snapshot; ranking it is a window over that small table.
-    passing = keep(gate.filter("passes").select(
-        "snapshot_id", "total", F.row_number().over(Window.orderBy(*order_cols)).cast("long").alias("seq")
-    ))
+    gate = cp.change_gate(good, catalog.records, checkpoint, order_cols)
+    # One row per snapshot with its verdict, gate and apply rank (a window over
+    # that small table), kept as a single checkpoint.
+    ranked = gate.filter("passes").select(
+        "snapshot_id", F.row_number().over(Window.orderBy(*order_cols)).cast("long").alias("seq")
+    )
+    snapshots = keep(
+        health.join(gate.select("snapshot_id", "passes"), "snapshot_id", "left").join(ranked, "snapshot_id", "left")
+    )
+    health = snapshots.select(*(c for c in snapshots.columns if c not in ("passes", "seq")))
+    gate = snapshots.filter("good").select("snapshot_id", "total", "last_landed", "passes")
+    passing = snapshots.filter(F.col("seq").isNotNull()).select("snapshot_id", "total", "seq")
 
     applied = sized_join(pages, passing.select("snapshot_id", "seq"), ["snapshot_id"], "inner", salt_by=F.col("skip"))
     items = keep(el.question_checks(el.explode_questions(applied, keep=("seq",))).withColumn("pos", _pos(-1)))

@@ -32,9 +32,12 @@ INITIAL_RUN = "initial"
 
 
 class ParquetCatalogStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """``base``: stored tables attached as load 0 in place, instead of copied into the store."""
+
+    def __init__(self, spark: SparkSession, root: str, base: Catalog | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -67,33 +70,56 @@ class ParquetCatalogStore:
             ddl = schemas.TABLES[name].simpleString()[7:-1].replace(":", " ") + extra + ",load_id bigint"
         return self.spark.read.schema(ddl).parquet(self.path(name))
 
+    def attach(self, catalog: Catalog) -> None:
+        """Use ``catalog`` as load 0 where it is, and create the store's empty tables.
+
+        A daily load then writes only its additions; the stored history is never
+        copied.
+        """
+        self.base = catalog
+        for name in (*TABLE_ORDER, "records"):
+            empty = self._read_empty(name)
+            empty.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(self.path(name))
+
+    def _read_empty(self, name: str) -> DataFrame:
+        extra = ",run string" if name == "records" else ""
+        ddl = schemas.TABLES[name].simpleString()[7:-1].replace(":", " ") + extra + ",load_id bigint"
+        return self.spark.createDataFrame([], ddl)
+
     def _records(self) -> DataFrame:
         return self._read("records")
 
     def committed(self, exclude_run: str | None = None) -> DataFrame:
-        """Load ids that have a records row (optionally not written by ``exclude_run``)."""
+        """Load ids that have a records row (optionally not written by ``exclude_run``).
+
+        One row per load: a small table, broadcast into the semi-joins below.
+        """
         rec = self._records()
         if exclude_run is not None:
             rec = rec.filter(F.col("run") != F.lit(exclude_run))
         return rec.select("load_id").distinct()
 
+    def _committed_table(self, name: str, loads: DataFrame, exclude_run: str | None = None) -> DataFrame:
+        df = self._read(name)
+        if name == "records" and exclude_run is not None:
+            df = df.filter(F.col("run") != F.lit(exclude_run))
+        df = df.join(F.broadcast(loads), "load_id", "left_semi")
+        if self.base is not None:
+            df = conform(self.base.table(name), name).withColumn("load_id", F.lit(0).cast("long")).unionByName(
+                df.select(*conform(df, name).columns, "load_id"))
+        return df
+
     def read(self, exclude_run: str | None = None) -> Catalog:
-        """The catalog of committed loads."""
+        """The catalog of committed loads (with the attached base as load 0)."""
         loads = self.committed(exclude_run)
-        tables = {}
-        for name in (*TABLE_ORDER, "records"):
-            df = self._read(name)
-            if name == "records" and exclude_run is not None:
-                df = df.filter(F.col("run") != F.lit(exclude_run))
-            tables[name] = conform(df.join(F.broadcast(loads), "load_id", "left_semi"), name)
-        return Catalog(**tables)
+        return Catalog(**{n: conform(self._committed_table(n, loads, exclude_run), n) for n in (*TABLE_ORDER, "records")})
 
     def load_counts(self) -> DataFrame:
         """Rows per (table, load_id) of committed loads."""
         loads = self.committed()
         parts = []
         for name in (*TABLE_ORDER, "records"):
-            df = self._read(name).join(F.broadcast(loads), "load_id", "left_semi")
+            df = self._committed_table(name, loads)
             parts.append(df.groupBy("load_id").agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table"), F.col("load_id").cast("long"), "row_count"))
         out = parts[0]
