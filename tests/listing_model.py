@@ -144,3 +144,56 @@ def tag_trend(good, lst):
         prev = len(per.get((t, d - timedelta(days=1)), ()))
         out.add((t, d, len(qs), None if d == first_day else len(qs) - prev))
     return out
+
+
+def distinct_rows(folder):
+    return {tuple(r.values()) for r in pq.read_table(f"{folder}/api_responses.parquet").to_pylist()}
+
+
+def quarantine(folder):
+    out = set()
+    for sid, skip, body, landed in distinct_rows(folder):
+        problem, _, _ = model.decode(body)
+        if problem:
+            out.add((sid, skip, landed, body, problem))
+    return out
+
+
+def landing_windows(folder):
+    all_rows = [tuple(r.values()) for r in pq.read_table(f"{folder}/api_responses.parquet").to_pylist()]
+    per = defaultdict(lambda: [0, set(), set(), set()])
+    for sid, skip, body, landed in all_rows:
+        w = landed.replace(hour=0, minute=0, second=0, microsecond=0)
+        acc = per[w]
+        acc[0] += 1
+        acc[1].add((sid, skip, body, landed))
+        acc[2].add(sid)
+        if model.decode(body)[0] in ("unparsable", "errors"):
+            acc[3].add((sid, skip, body, landed))
+    return {(w, n, len(p), len(s), len(b)) for w, (n, p, s, b) in per.items()}
+
+
+def stream_order(good):
+    return sorted(good, key=lambda s: (good[s]["last"], s))
+
+
+def alerts(good, lst, stored_ids):
+    out = {}
+    for sid in stream_order(good):
+        for (s, qid), (_, e) in sorted(lst.items(), key=lambda kv: kv[1][0]):
+            if s == sid and qid not in stored_ids and qid not in out:
+                out[qid] = (qid, sid, e["title"], e["difficulty"])
+    return set(out.values())
+
+
+def stream_tag_counts(good, lst):
+    qs, last = defaultdict(set), {}
+    for sid in stream_order(good):
+        for (s, qid), (_, e) in lst.items():
+            if s != sid:
+                continue
+            for t in e["tags"]:
+                if t["id"]:
+                    qs[t["id"]].add(qid)
+                    last[t["id"]] = sid
+    return {(t, len(v), last[t]) for t, v in qs.items()}

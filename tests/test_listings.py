@@ -61,3 +61,38 @@ def test_hardest_per_tag(spark, case):
 def test_tag_trend(spark, case):
     folder, good, _, lst = case
     assert rows(history.tag_trend(spark, folder)) == lm.tag_trend(good, lst)
+
+
+def _utc(spark):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_quarantine(spark, case):
+    from tagledger.jobs import streams
+
+    folder = case[0]
+    _utc(spark)
+    got = {(a, b, c.replace(tzinfo=None), d, e) for a, b, c, d, e in rows(streams.stream_quarantine_bad_pages(spark, folder))}
+    want = {(a, b, c.replace(tzinfo=None), d, e) for a, b, c, d, e in lm.quarantine(folder)}
+    assert got == want
+
+
+def test_landing_windows(spark, case):
+    from tagledger.jobs import streams
+
+    folder = case[0]
+    _utc(spark)
+    got = {(w.replace(tzinfo=None), *r) for w, *r in rows(streams.stream_daily_landing_window(spark, folder))}
+    want = {(w.replace(tzinfo=None), *r) for w, *r in lm.landing_windows(folder)}
+    assert got == want
+
+
+def test_stream_alerts_and_tag_counts(spark, case):
+    import pyarrow.parquet as pq
+
+    from tagledger.jobs import streams
+
+    folder, good, _, lst = case
+    stored = {r["id"] for r in pq.read_table(f"{folder}/questions.parquet", columns=["id"]).to_pylist()}
+    assert rows(streams.stream_new_question_alerts(spark, folder)) == lm.alerts(good, lst, stored)
+    assert rows(streams.stream_tag_counts(spark, folder)) == lm.stream_tag_counts(good, lst)
