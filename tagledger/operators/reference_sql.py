@@ -116,3 +116,81 @@ SELECT id, title, slug, e AS expected_slug FROM (
   FROM questions WHERE title IS NOT NULL AND slug IS NOT NULL
 ) WHERE e <> '' AND e <> slug
 """
+
+CATALOG_INTEGRITY_AUDIT_SQL = """
+WITH l AS (
+  SELECT l.*, q.id AS qid, t.id AS tid FROM questions_tags l
+  LEFT JOIN questions q ON q.id = l.question_id LEFT JOIN tags t ON t.id = l.tag_id
+), seed AS (SELECT created_at FROM records ORDER BY id LIMIT 1)
+SELECT 'link_null_question' AS "check", count(*) FILTER (WHERE question_id IS NULL) AS violations FROM l
+UNION ALL SELECT 'link_null_tag', count(*) FILTER (WHERE tag_id IS NULL) FROM l
+UNION ALL SELECT 'link_missing_question', count(*) FILTER (WHERE question_id IS NOT NULL AND qid IS NULL) FROM l
+UNION ALL SELECT 'link_missing_tag', count(*) FILTER (WHERE tag_id IS NOT NULL AND tid IS NULL) FROM l
+UNION ALL SELECT 'link_repeat', coalesce(sum(n - 1), 0) FROM (
+  SELECT count(*) AS n FROM questions_tags GROUP BY question_id, tag_id)
+UNION ALL SELECT 'question_null_title', count(*) FILTER (WHERE title IS NULL) FROM questions
+UNION ALL SELECT 'question_empty_title', count(*) FILTER (WHERE title = '') FROM questions
+UNION ALL SELECT 'question_null_slug', count(*) FILTER (WHERE slug IS NULL) FROM questions
+UNION ALL SELECT 'question_null_difficulty', count(*) FILTER (WHERE difficulty IS NULL) FROM questions
+UNION ALL SELECT 'tag_null_name', count(*) FILTER (WHERE name IS NULL) FROM tags
+UNION ALL SELECT 'tag_long_name', count(*) FILTER (WHERE length(rtrim(name, ' ')) > 50) FROM tags
+UNION ALL SELECT 'record_before_seed', count(*) FILTER (WHERE created_at < (SELECT created_at FROM seed)) FROM records
+"""
+
+TAG_HEAVY_HITTERS_SQL = """
+WITH c AS (SELECT tag_id, count(*) AS n FROM questions_tags WHERE tag_id IS NOT NULL GROUP BY tag_id)
+SELECT tag_id, n::DOUBLE AS estimated_rows FROM c WHERE n >= 0.05 * (SELECT sum(n) FROM c)
+"""
+
+CATALOG_AS_OF_SQL = """
+WITH q AS (SELECT * FROM questions WHERE created_at <= TIMESTAMP '2025-06-01 00:00:00'),
+     t AS (SELECT * FROM tags WHERE created_at <= TIMESTAMP '2025-06-01 00:00:00'),
+     l AS (SELECT * FROM questions_tags WHERE created_at <= TIMESTAMP '2025-06-01 00:00:00')
+SELECT l.question_id, q.title, q.slug, q.difficulty, string_agg(t.name, ', ' ORDER BY t.name) AS tags
+FROM l LEFT JOIN q ON q.id = l.question_id LEFT JOIN t ON t.id = l.tag_id
+GROUP BY l.question_id, q.title, q.slug, q.difficulty
+"""
+
+CASCADE_DELETE_QUESTIONS_SQL = """
+WITH gone AS (
+  SELECT TRY_CAST(regexp_extract(target_id, '^[ \\t\\n\\x0b\\f\\r]*([+-]?[0-9]+)[ \\t\\n\\x0b\\f\\r]*$', 1) AS BIGINT) AS id
+  FROM removal_requests WHERE kind = 'question'
+)
+SELECT id, question_id, tag_id FROM questions_tags l
+WHERE l.question_id IS NULL OR l.question_id NOT IN (
+  SELECT q.id FROM questions q JOIN gone g ON g.id = q.id)
+"""
+
+CASCADE_DELETE_TAGS_SQL = """
+WITH gone AS (
+  SELECT regexp_replace(target_id, '^[ \\t\\n\\x0b\\f\\r]+|[ \\t\\n\\x0b\\f\\r]+$', '', 'g') AS id
+  FROM removal_requests WHERE kind = 'tag'
+)
+SELECT id, question_id, tag_id FROM questions_tags l
+WHERE l.tag_id IS NULL OR l.tag_id NOT IN (SELECT t.id FROM tags t JOIN gone g ON g.id = t.id)
+"""
+
+REMOVAL_REQUEST_APPLY_SQL = """
+WITH r AS (
+  SELECT request_id, kind, requested_at,
+         CASE WHEN kind = 'question' THEN CAST(TRY_CAST(regexp_extract(target_id,
+                '^[ \\t\\n\\x0b\\f\\r]*([+-]?[0-9]+)[ \\t\\n\\x0b\\f\\r]*$', 1) AS BIGINT) AS VARCHAR)
+              ELSE regexp_replace(target_id, '^[ \\t\\n\\x0b\\f\\r]+|[ \\t\\n\\x0b\\f\\r]+$', '', 'g') END AS target
+  FROM removal_requests
+), ranked AS (
+  SELECT *, CASE WHEN target IS NOT NULL THEN
+              row_number() OVER (PARTITION BY kind, target ORDER BY requested_at, request_id) END AS rk
+  FROM r
+), found AS (
+  SELECT ranked.*,
+         CASE WHEN kind = 'question' THEN EXISTS (SELECT 1 FROM questions q WHERE CAST(q.id AS VARCHAR) = target)
+              ELSE EXISTS (SELECT 1 FROM tags t WHERE t.id = target) END AS present,
+         CASE WHEN kind = 'question' THEN (SELECT count(*) FROM questions_tags l WHERE CAST(l.question_id AS VARCHAR) = target)
+              ELSE (SELECT count(*) FROM questions_tags l WHERE l.tag_id = target) END AS n
+  FROM ranked
+)
+SELECT request_id,
+       CASE WHEN rk > 1 THEN 'duplicate' WHEN present THEN 'applied' ELSE 'not_found' END AS status,
+       CASE WHEN rk > 1 THEN 0 WHEN present THEN n ELSE 0 END AS links_removed
+FROM found
+"""

@@ -26,6 +26,12 @@ CASES = [
     ("duplicate_page_deliveries", landed.duplicate_page_deliveries, sql.DUPLICATE_PAGE_DELIVERIES_SQL),
     ("late_landed_snapshots", landed.late_landed_snapshots, sql.LATE_LANDED_SNAPSHOTS_SQL),
     ("slug_title_mismatch", stored.slug_title_mismatch, sql.SLUG_TITLE_MISMATCH_SQL),
+    ("catalog_integrity_audit", stored.catalog_integrity_audit, sql.CATALOG_INTEGRITY_AUDIT_SQL),
+    ("tag_heavy_hitters_approx", stored.tag_heavy_hitters_approx, sql.TAG_HEAVY_HITTERS_SQL),
+    ("catalog_as_of", stored.catalog_as_of, sql.CATALOG_AS_OF_SQL),
+    ("cascade_delete_questions", stored.cascade_delete_questions, sql.CASCADE_DELETE_QUESTIONS_SQL),
+    ("cascade_delete_tags", stored.cascade_delete_tags, sql.CASCADE_DELETE_TAGS_SQL),
+    ("removal_request_apply", stored.removal_request_apply, sql.REMOVAL_REQUEST_APPLY_SQL),
 ]
 
 TABLES = ["api_responses", "questions", "tags", "questions_tags", "records", "removal_requests"]
