@@ -162,3 +162,31 @@ def late_landed_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     cond = (F.col("b_id") > F.col("snapshot_id")) & (F.col("b_first") < F.col("last_landed"))
     joined = others.join(F.broadcast(late), cond, "inner") if fits(late, 100_000) else late.join(others, cond, "inner")
     return joined.groupBy("snapshot_id", "first_landed", "last_landed").agg(F.count(F.lit(1)).alias("overtaken_by"))
+
+
+def snapshot_page_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages of good snapshots whose next page does not start where they end.
+
+    A page covers positions [skip, skip + n_questions).  For every page but the
+    snapshot's last, the next page should start at skip + n_questions; a page
+    whose successor starts later leaves a gap, one whose range overlaps the next
+    page's start lists questions twice.  Equi- and range-joins over one small
+    row per page replace a window per snapshot, so a snapshot with a huge number
+    of pages is spread over many tasks.
+
+    Columns: snapshot_id, skip, n_questions, next_skip (null if none follows), issue
+    ('gap' or 'overlap').
+    """
+    pages = landed.snapshot_pages(read_landed(spark, folder)).select("snapshot_id", "skip", "n_questions")
+    pages = pages.withColumn("end", F.col("skip") + F.col("n_questions"))
+    last = pages.groupBy("snapshot_id").agg(F.max("skip").alias("_last"))
+    starts = pages.select("snapshot_id", F.col("skip").alias("next_skip"))
+    inner = pages.join(last, "snapshot_id").filter(F.col("skip") < F.col("_last"))
+    exact = inner.join(starts, (inner["snapshot_id"] == starts["snapshot_id"]) & (starts["next_skip"] == inner["end"]), "left_semi")
+    broken = inner.join(exact.select("snapshot_id", "skip"), ["snapshot_id", "skip"], "left_anti")
+    # The next page after each broken one: the smallest greater skip.
+    cand = broken.alias("p").join(starts.alias("s"), (F.col("p.snapshot_id") == F.col("s.snapshot_id")) & (F.col("s.next_skip") > F.col("p.skip")))
+    nxt = cand.groupBy(F.col("p.snapshot_id").alias("snapshot_id"), F.col("p.skip").alias("skip"),
+                       F.col("p.n_questions").alias("n_questions"), F.col("p.end").alias("end")).agg(F.min("s.next_skip").alias("next_skip"))
+    issue = F.when(F.col("next_skip") > F.col("end"), F.lit("gap")).otherwise(F.lit("overlap"))
+    return nxt.select("snapshot_id", "skip", "n_questions", "next_skip", issue.alias("issue"))

@@ -96,3 +96,15 @@ def test_stream_alerts_and_tag_counts(spark, case):
     stored = {r["id"] for r in pq.read_table(f"{folder}/questions.parquet", columns=["id"]).to_pylist()}
     assert rows(streams.stream_new_question_alerts(spark, folder)) == lm.alerts(good, lst, stored)
     assert rows(streams.stream_tag_counts(spark, folder)) == lm.stream_tag_counts(good, lst)
+
+
+def test_snapshot_page_gaps(spark, case):
+    folder, good, _, _ = case
+    want = set()
+    for sid, g in good.items():
+        skips = sorted(g["pages"])
+        for a, b in zip(skips, skips[1:]):
+            end = a + len(g["pages"][a] or [])
+            if end != b:
+                want.add((sid, a, len(g["pages"][a] or []), b, "gap" if b > end else "overlap"))
+    assert rows(landed.snapshot_page_gaps(spark, folder)) == want
