@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -27,11 +28,15 @@ def sync_stream(
     now: datetime,
     checkpoint: str = cp.OLDEST,
     links: str = APPEND,
+    on_written: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Apply landed snapshots to ``store`` batch by batch until everything landed is applied.
 
     A snapshot whose id an earlier batch already judged (say, a page that landed
-    again) is not applied again.  Returns the per-snapshot summary of all runs.
+    again) is not applied again.  If the job dies inside a batch, the restarted
+    stream replays that batch with the same batch id, hence the same load time
+    and run tag, and rewrites the batch's partial output.  ``on_written`` is
+    called after each table write.  Returns the per-snapshot summary of all runs.
     """
     spark = stream.sparkSession
 
@@ -44,7 +49,7 @@ def sync_stream(
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
-        sync_store(store, batch, at, checkpoint=checkpoint, links=links, order=BY_LANDING)
+        sync_store(store, batch, at, checkpoint=checkpoint, links=links, order=BY_LANDING, on_written=on_written)
 
     run_available(stream, apply, checkpoint_dir)
     return spark.read.parquet(store.path("runs")).drop("run")
