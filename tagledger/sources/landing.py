@@ -5,6 +5,7 @@ A whole snapshot lands atomically, so a stream never sees half of one."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagledger import schemas
 
@@ -32,3 +33,23 @@ def land(pages: DataFrame, path: str) -> None:
         .partitionBy("_snapshot")
         .json(path)
     )
+
+
+def read_response_files(spark: SparkSession, path: str, name_pattern: str = r"(\d+)-(\d+)\.json$") -> DataFrame:
+    """Bare response files, one whole JSON response per file, as landed pages.
+
+    The snapshot id and skip come from the file name (by default
+    ``<snapshot_id>-<skip>.json``) and the landing time from the file's
+    modification time.  Each file is one row read whole, so files are spread
+    over tasks like any other input.
+    """
+    df = spark.read.option("wholetext", "true").text(path).select(
+        F.col("value").alias("body"), F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_modification_time").alias("_mtime"),
+    )
+    return df.select(
+        F.regexp_extract("_path", name_pattern, 1).cast("long").alias("snapshot_id"),
+        F.regexp_extract("_path", name_pattern, 2).cast("long").alias("skip"),
+        "body",
+        F.col("_mtime").alias("landed_at"),
+    )

@@ -59,7 +59,10 @@ def paged_source(fetch_page: FetchPage) -> type[DataSource]:
             if limit >= 0:
                 size = min(size, skip + limit - partition.skip)
             body = fetch_page(category, partition.skip, size, filters)
-            yield (int(self.options["snapshot_id"]), partition.skip, body, datetime.now(timezone.utc))
+            # One landing time per fetch run, fixed when the read is planned, so a
+            # retried task lands identical rows.
+            landed_at = datetime.fromisoformat(self.options["landed_at"])
+            yield (int(self.options["snapshot_id"]), partition.skip, body, landed_at)
 
     class PagedSource(DataSource):
         @classmethod
@@ -101,5 +104,6 @@ def fetch_snapshot(
         .option("skip", str(skip))
         .option("limit", str(limit))
         .option("filters", filters)
+        .option("landed_at", datetime.now(timezone.utc).isoformat())
         .load()
     )

@@ -37,3 +37,15 @@ def test_landing_round_trip(spark):
     landing.land(raw, path)
     back = landing.read_landing(spark, path)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, raw.collect()))
+
+
+def test_bare_response_files(spark):
+    import os
+
+    folder = tempfile.mkdtemp(prefix="responses-")
+    for skip, text in PAGES.items():
+        with open(os.path.join(folder, f"9-{skip}.json"), "w") as f:
+            f.write(text)
+    df = landing.read_response_files(spark, folder)
+    assert sorted((r.snapshot_id, r.skip, r.body) for r in df.collect()) == [(9, s, PAGES[s]) for s in sorted(PAGES)]
+    assert {(r.skip, r.total) for r in landed.snapshot_pages(df).collect()} == {(0, 5), (2, 5), (4, 5)}
