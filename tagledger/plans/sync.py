@@ -17,6 +17,7 @@ snapshot (apart from timestamps), while Spark partitions every step.
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -104,6 +105,15 @@ def plan_load(
         # lineage survives the loss of an executor.
         return df.checkpoint(eager=True) if persist else df
 
+    # Independent checkpoints run as concurrent Spark jobs.
+    pool = ThreadPoolExecutor(max_workers=3)
+
+    def keep_async(df: DataFrame) -> Future:
+        return pool.submit(keep, df)
+
+    base_link_f = pool.submit(_base, catalog.questions_tags, persist)
+    base_rec_f = pool.submit(_base, catalog.records, persist)
+
     pages = keep(pages)
     health = landed.snapshot_health(pages)
     good = health.filter("good").select("snapshot_id", "total", "last_landed")
@@ -134,9 +144,9 @@ def plan_load(
         F.col("checked_slug").alias("slug"),
         F.col("checked_difficulty").alias("difficulty"),
     )
-    new_questions = keys.insert_if_absent(
+    new_questions_f = keep_async(keys.insert_if_absent(
         catalog.questions, q_cands, ["id"], "pos", ["snapshot_id", "seq", "title", "slug", "difficulty"]
-    ).select("id", "title", "slug", "difficulty", stamp.alias("created_at"), stamp.alias("updated_at"), "snapshot_id", "seq", "pos")
+    ).select("id", "title", "slug", "difficulty", stamp.alias("created_at"), stamp.alias("updated_at"), "snapshot_id", "seq", "pos"))
 
     # Tags and links come from elements whose id is a strict 64-bit integer.
     strict = el.numeric_id_filter(items.drop("id", "reason", "pos"))
@@ -148,8 +158,8 @@ def plan_load(
     new_tags = keys.insert_if_absent(catalog.tags, t_cands, ["id"], "pos", ["snapshot_id", "seq", "name"]).select(
         "id", "name", stamp.alias("created_at"), stamp.alias("updated_at"), "snapshot_id", "seq", "pos"
     )
-    new_questions = keep(new_questions)
     new_tags = keep(new_tags)
+    new_questions = new_questions_f.result()
 
     # Link candidates: column checks, then foreign keys at the moment of writing.
     candidates = mentions.filter(F.col("link_reason").isNull()).select(
@@ -179,15 +189,14 @@ def plan_load(
         stored_pairs = catalog.questions_tags.select("question_id", "tag_id").dropna()
         accepted = first.join(stored_pairs, ["question_id", "tag_id"], "left_anti")
 
-    base_link = _base(catalog.questions_tags, persist)
+    base_link = base_link_f.result()
     bucketed = accepted.withColumn("_bucket", F.floor(F.col("q_pos") / F.lit(ID_BUCKET)))
     new_links = keys.surrogate_ids(bucketed, base_link, ["q_pos", "t_pos"], ["seq", "_bucket"]).select(
         "id", "question_id", "tag_id", stamp.alias("created_at"), stamp.alias("updated_at"),
         "snapshot_id", "q_pos", "t_pos", "seq",
     )
-    new_links = keep(new_links)
-
-    base_rec = _base(catalog.records, persist)
+    new_links_f = keep_async(new_links)
+    base_rec = base_rec_f.result()
     new_records = passing.crossJoin(F.broadcast(base_rec)).select(
         (F.col("base") + F.col("seq")).alias("id"),
         (F.col("total") - 1).cast("int").alias("total"),
@@ -197,6 +206,8 @@ def plan_load(
     )
 
     rejects = keep(_rejects(health, items, mentions, fk))
+    new_links = new_links_f.result()
+    pool.shutdown()
     summary = _summary(health, gate, new_questions, new_tags, new_links, rejects)
     return LoadPlan(
         health=health, gate=gate, passing=passing, items=items, mentions=mentions,

@@ -18,6 +18,7 @@ instead of anti-joining against it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,22 +147,25 @@ class ParquetCatalogStore:
         run = clock.run_tag(now)
         first = self.next_load_id(run)
         load_id = (F.lit(first - 1) + F.col("seq")).cast("long").alias("load_id")
-        written = {
-            "questions": plan.questions,
-            "tags": plan.tags,
-            "questions_tags": plan.links,
-        }
-        for name in TABLE_ORDER:
-            df = written[name]
-            self._write(df.select(*conform(df, name).columns, load_id), name)
-            if on_written:
-                on_written(name)
         rejects = plan.rejects.withColumn("run", F.lit(run))
-        rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(
-            self.path("rejects")
-        )
-        if on_written:
-            on_written("rejects")
+
+        def write_table(name: str) -> str:
+            if name == "rejects":
+                rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(
+                    self.path("rejects")
+                )
+            else:
+                df = {"questions": plan.questions, "tags": plan.tags, "questions_tags": plan.links}[name]
+                self._write(df.select(*conform(df, name).columns, load_id), name)
+            return name
+
+        # The four writes are independent Spark jobs: submit them together so
+        # they share the cluster, then commit with records once all succeeded.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            for done in as_completed([pool.submit(write_table, n) for n in (*TABLE_ORDER, "rejects")]):
+                name = done.result()
+                if on_written:
+                    on_written(name)
         records = plan.records.select(*schemas.RECORDS.fieldNames(), F.lit(run).alias("run"), load_id)
         self._write(records, "records")
         if on_written:
