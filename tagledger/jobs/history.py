@@ -14,7 +14,7 @@ from tagledger.sources import landed
 
 
 def _decoded(spark: SparkSession, folder: str):
-    pages, health = landed.decoded_snapshots(read_landed(spark, folder))
+    pages, health = landed.decoded_snapshots(read_landed(spark, folder), materialize=True)
     return landed.good_pages(pages, health), health
 
 

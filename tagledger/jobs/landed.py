@@ -14,7 +14,7 @@ from tagledger.sources import landed
 
 
 def _good_pages(spark: SparkSession, folder: str) -> DataFrame:
-    pages, health = landed.decoded_snapshots(read_landed(spark, folder))
+    pages, health = landed.decoded_snapshots(read_landed(spark, folder), materialize=True)
     return landed.good_pages(pages, health)
 
 
@@ -25,7 +25,7 @@ def good_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Pages of good snapshots: snapshot_id, skip, total and the number of questions."""
-    return landed.snapshot_pages(read_landed(spark, folder))
+    return landed.snapshot_pages(read_landed(spark, folder), materialize=True)
 
 
 def bad_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,15 +131,26 @@ def good_pages(pages: DataFrame, health: DataFrame) -> DataFrame:
     return sized_join(pages, good_ids, ["snapshot_id"], "left_semi", salt_by=F.col("skip"))
 
 
-def decoded_snapshots(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(pages, health) of landed rows: the decoded distinct pages and the verdicts."""
+def decoded_snapshots(raw: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(pages, health) of landed rows: the decoded distinct pages and the verdicts.
+
+    Verdicts and good pages both need the decoded pages, and column pruning
+    gives the two branches different plans, so each would parse the JSON again.
+    ``materialize`` decodes once into a reliable checkpoint in the shared folder
+    that both branches read.
+    """
     pages = landed_pages(raw)
+    if materialize:
+        from tagledger.session import shared_root
+
+        shared_root(raw.sparkSession)
+        pages = pages.checkpoint(eager=True)
     return pages, snapshot_health(pages)
 
 
-def snapshot_pages(raw: DataFrame) -> DataFrame:
+def snapshot_pages(raw: DataFrame, materialize: bool = False) -> DataFrame:
     """Per page of a good snapshot: snapshot_id, skip, total and n_questions."""
-    pages, health = decoded_snapshots(raw)
+    pages, health = decoded_snapshots(raw, materialize)
     return good_pages(pages, health).select(
         "snapshot_id",
         "skip",
