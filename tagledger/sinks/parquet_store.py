@@ -69,6 +69,8 @@ class ParquetCatalogStore:
         else:
             extra = ",run string" if name == "records" else ""
             ddl = schemas.TABLES[name].simpleString()[7:-1].replace(":", " ") + extra + ",load_id bigint"
+        if not self._exists(name):
+            return self.spark.createDataFrame([], ddl)
         return self.spark.read.schema(ddl).parquet(self.path(name))
 
     def attach(self, catalog: Catalog) -> None:
@@ -78,14 +80,13 @@ class ParquetCatalogStore:
         copied.
         """
         self.base = catalog
-        for name in (*TABLE_ORDER, "records"):
-            empty = self._read_empty(name)
-            empty.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(self.path(name))
 
-    def _read_empty(self, name: str) -> DataFrame:
-        extra = ",run string" if name == "records" else ""
-        ddl = schemas.TABLES[name].simpleString()[7:-1].replace(":", " ") + extra + ",load_id bigint"
-        return self.spark.createDataFrame([], ddl)
+    def _exists(self, name: str) -> bool:
+        """Whether a table folder exists (a metadata call on the driver, no job)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        conf = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return bool(path.getFileSystem(conf).exists(path))
 
     def _records(self) -> DataFrame:
         return self._read("records")
