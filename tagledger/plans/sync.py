@@ -57,11 +57,10 @@ class LoadPlan:
     records: DataFrame  # added checkpoint rows (+ snapshot_id, seq)
     rejects: DataFrame
     summary: DataFrame
-    cached: tuple[DataFrame, ...] = ()
 
     def release(self) -> None:
-        for df in self.cached:
-            df.unpersist()
+        """Nothing is held in executor memory: intermediates are reliable checkpoints
+        in the shared folder, which Spark's cleaner can remove once unreferenced."""
 
 
 def _order_cols(order: str) -> list:
@@ -94,7 +93,6 @@ def plan_load(
         raise ValueError(f"links must be {APPEND!r} or {DISTINCT!r}")
     stamp = clock.stamp(now)
     pages = landed.landed_pages(raw)
-    cached: list[DataFrame] = []
 
     if persist:
         shared_root(raw.sparkSession)
@@ -212,7 +210,7 @@ def plan_load(
     return LoadPlan(
         health=health, gate=gate, passing=passing, items=items, mentions=mentions,
         questions=new_questions, tags=new_tags, link_checks=fk, links=new_links,
-        records=new_records, rejects=rejects, summary=summary, cached=tuple(cached),
+        records=new_records, rejects=rejects, summary=summary
     )
 
 
