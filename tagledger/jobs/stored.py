@@ -178,6 +178,6 @@ def tag_heavy_hitters_approx(spark: SparkSession, folder: str, share: float = 0.
     links = _cat(spark, folder).questions_tags.filter(F.col("tag_id").isNotNull())
     counts = links.groupBy("tag_id").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n").alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).filter(F.col("n") >= F.lit(share) * F.col("_total")).select(
+    return counts.filter(F.col("n") >= F.lit(share) * total.scalar()).select(
         "tag_id", F.col("n").cast("double").alias("estimated_rows")
     )

@@ -60,13 +60,11 @@ def change_gate(good: DataFrame, records: DataFrame, checkpoint: str = OLDEST, o
     total differs from the previous snapshot's, and the first compares with the
     newest stored row.  That walk is a ``lag`` over one row per snapshot.
     """
-    cp = F.broadcast(checkpoint_read(records, checkpoint))  # exactly one row
-    with_cp = good.crossJoin(cp)
+    value = checkpoint_read(records, checkpoint).scalar().cast("long")  # a one-row aggregate
     if checkpoint == LATEST:
         w = Window.orderBy(*(order or ["snapshot_id"]))
-        prev_total = F.lag(F.col("total") - 1).over(w)
-        prev = F.coalesce(prev_total, F.col("checkpoint").cast("long"))
+        prev = F.coalesce(F.lag(F.col("total") - 1).over(w), value)
         passes = (F.col("total") - 1) != prev
     else:
-        passes = (F.col("total") - 1) != F.col("checkpoint").cast("long")
-    return with_cp.withColumn("passes", passes).drop("checkpoint")
+        passes = (F.col("total") - 1) != value
+    return good.withColumn("passes", passes)

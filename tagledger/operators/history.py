@@ -172,8 +172,8 @@ def tag_trend(listings: DataFrame, days: DataFrame) -> DataFrame:
     )
     first_day = days.agg(F.min("day").alias("_first"))
     prev = per.select("tag_id", F.date_add("day", 1).alias("day"), F.col("questions").alias("_prev"))
-    out = per.join(prev, ["tag_id", "day"], "left").crossJoin(F.broadcast(first_day))
-    change = F.when(F.col("day") == F.col("_first"), F.lit(None)).otherwise(F.col("questions") - F.coalesce("_prev", F.lit(0)))
+    out = per.join(prev, ["tag_id", "day"], "left")
+    change = F.when(F.col("day") == first_day.scalar(), F.lit(None)).otherwise(F.col("questions") - F.coalesce("_prev", F.lit(0)))
     return out.select("tag_id", "day", "questions", change.cast("long").alias("change"))
 
 

@@ -77,8 +77,8 @@ def surrogate_ids(rows: DataFrame, base: DataFrame, order: list[str], bucket_col
     """
     counts = rows.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.crossJoin(F.broadcast(base)).select(
-        *bucket_cols, (F.col("base") + F.coalesce(F.sum("_n").over(w), F.lit(0))).alias("_offset")
+    offsets = counts.select(
+        *bucket_cols, (base.scalar() + F.coalesce(F.sum("_n").over(w), F.lit(0))).alias("_offset")
     )
     within = Window.partitionBy(*bucket_cols).orderBy(*order)
     numbered = sized_join(rows, offsets, bucket_cols, "inner")

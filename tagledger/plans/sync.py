@@ -195,8 +195,8 @@ def plan_load(
     )
     new_links_f = keep_async(new_links)
     base_rec = base_rec_f.result()
-    new_records = passing.crossJoin(F.broadcast(base_rec)).select(
-        (F.col("base") + F.col("seq")).alias("id"),
+    new_records = passing.select(
+        (base_rec.scalar() + F.col("seq")).alias("id"),
         (F.col("total") - 1).cast("int").alias("total"),
         stamp.alias("created_at"),
         "snapshot_id",

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tagledger import schemas
 from tagledger.functions import clock
+from tagledger.operators.joins import sized_join
 from tagledger.session import Catalog, conform
 
 TABLE_ORDER = ("questions", "tags", "questions_tags")
@@ -105,7 +106,7 @@ class ParquetCatalogStore:
         df = self._read(name)
         if name == "records" and exclude_run is not None:
             df = df.filter(F.col("run") != F.lit(exclude_run))
-        df = df.join(F.broadcast(loads), "load_id", "left_semi")
+        df = sized_join(df, loads, ["load_id"], "left_semi")
         if self.base is not None:
             df = conform(self.base.table(name), name).withColumn("load_id", F.lit(0).cast("long")).unionByName(
                 df.select(*conform(df, name).columns, "load_id"))
