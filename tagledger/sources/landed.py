@@ -8,7 +8,7 @@ questions and has total 0).  Only good snapshots are loaded; a bad one is
 rejected whole.
 
 Scale: pages are deduplicated by an aggregate keyed on (snapshot_id, skip,
-body), which spreads evenly because a page is bounded in size; the per-snapshot
+SHA-256 of the body), which spreads evenly because a page is bounded in size; the per-snapshot
 verdict is an aggregate over one small row per page, so a snapshot holding a
 large share of all pages is combined map-side and never lands in one task.
 """
@@ -56,17 +56,26 @@ def decode_bodies(df: DataFrame, body: str = "body") -> DataFrame:
 def landed_pages(raw: DataFrame) -> DataFrame:
     """One row per distinct page (snapshot_id, skip, body) of the landed rows, decoded.
 
+    Pages are keyed by the SHA-256 of their body, a fixed-size key for the
+    aggregate; one body per key is kept.
+
     Columns: snapshot_id, skip, first_landed, last_landed, rows (distinct landed
     rows of the page), copies (all landed rows), problem, total (the claimed
     total of any page that is JSON), questions (of a page without problem),
     body_hash.
     """
-    pages = raw.groupBy("snapshot_id", "skip", "body").agg(
+    keyed = raw.withColumn("body_hash", F.sha2(F.col("body"), 256))
+    keys = ["snapshot_id", "skip", "body_hash"]
+    # Distinct landed rows per page, counted on a light table of keys and
+    # landing times (no bodies): exact, and each aggregate keeps a bounded buffer
+    # however often one page was landed.
+    rows = keyed.select(*keys, "landed_at").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    pages = keyed.groupBy(*keys).agg(
+        F.first("body").alias("body"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
-        F.size(F.collect_set("landed_at")).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("copies"),
-    )
+    ).join(rows, keys)
     decoded = decode_bodies(pages)
     qlist = F.col("doc.data.problemsetQuestionList")
     # The total a page claims, for every page that is JSON: a mistyped page is
@@ -87,7 +96,7 @@ def landed_pages(raw: DataFrame) -> DataFrame:
         "problem",
         claimed.alias("total"),
         F.when(F.col("problem").isNull(), qlist.getField("questions")).alias("questions"),
-        F.xxhash64("body").alias("body_hash"),
+        "body_hash",
     )
 
 
