@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagledger.functions import ids
@@ -57,8 +57,14 @@ def apply_requests(questions: DataFrame, tags: DataFrame, links: DataFrame, requ
     t = targets(requests).withColumn(
         "_target", F.coalesce(F.col("question_target").cast("string"), F.col("tag_target"))
     )
-    w = Window.partitionBy("kind", "_target").orderBy("requested_at", "request_id")
-    t = t.withColumn("_rank", F.when(F.col("_target").isNotNull(), F.row_number().over(w)))
+    # The first request per (kind, target) is an aggregate, combined map-side,
+    # so a target requested very often does not gather its requests in one task.
+    first = t.filter(F.col("_target").isNotNull()).groupBy("kind", "_target").agg(
+        F.min(F.struct("requested_at", "request_id")).getField("request_id").alias("_first_id")
+    )
+    t = sized_join(t, first, ["kind", "_target"], "left", salt_by=F.col("request_id"))
+    t = t.withColumn("_rank", F.when(F.col("_first_id").isNull(), F.lit(None)).when(
+        F.col("_first_id") == F.col("request_id"), F.lit(1)).otherwise(F.lit(2)))
     q_exists = questions.select(F.col("id").cast("string").alias("_target"), F.lit("question").alias("kind"), F.lit(True).alias("_exists"))
     t_exists = tags.select(F.col("id").alias("_target"), F.lit("tag").alias("kind"), F.lit(True).alias("_exists"))
     found = t.join(q_exists.unionByName(t_exists), ["kind", "_target"], "left")
