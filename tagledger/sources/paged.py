@@ -11,14 +11,14 @@ first page once to learn ``total`` and plan the partitions.
 from __future__ import annotations
 
 import json
-import sys
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from tagledger.functions import shipping
+
 FetchPage = Callable[[str, int, int, str], str]
 
 
@@ -91,9 +91,7 @@ def fetch_snapshot(
     """Landed rows of one snapshot fetched page by page (``limit`` -1: the whole listing)."""
     # Ship this module and the fetcher's by value: executors need not have
     # the package installed to run the reader.
-    for module in {sys.modules[__name__], sys.modules.get(getattr(fetch_page, "__module__", "") or "")} - {None}:
-        if module.__name__ != "__main__":
-            cloudpickle.register_pickle_by_value(module)
+    shipping.by_value(__name__, getattr(fetch_page, "__module__", None))
     source = paged_source(fetch_page)
     spark.dataSource.register(source)
     return (
