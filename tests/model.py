@@ -152,7 +152,7 @@ def _fit(s, n):
     return s[:n] if len(s) > n else s
 
 
-def run(folder, order="snapshot_id"):
+def run(folder, order="snapshot_id", checkpoint="oldest", links_mode="append"):
     """Model one default load of the folder's landed pages onto its stored tables.
 
     ``order``: apply snapshots by snapshot_id, or ("landed") by their last
@@ -165,8 +165,15 @@ def run(folder, order="snapshot_id"):
     q_ids = {r["id"] for r in pq.read_table(f"{folder}/questions.parquet", columns=["id"]).to_pylist()}
     t_ids = {r["id"] for r in pq.read_table(f"{folder}/tags.parquet", columns=["id"]).to_pylist()}
     recs = pq.read_table(f"{folder}/records.parquet").to_pylist()
-    oldest = sorted(recs, key=lambda r: (r["created_at"] is None, r["created_at"], r["id"]))
-    checkpoint = oldest[0]["total"] if oldest else 0
+    if checkpoint == "oldest":
+        ordered = sorted(recs, key=lambda r: (r["created_at"] is None, r["created_at"], r["id"]))
+    else:
+        dated = [r for r in recs if r["created_at"] is not None]
+        ordered = sorted(dated, key=lambda r: (r["created_at"], r["id"]), reverse=True) + [
+            r for r in sorted(recs, key=lambda r: -r["id"]) if r["created_at"] is None]
+    gate_value = ordered[0]["total"] if ordered else 0
+    pairs = {(r["question_id"], r["tag_id"]) for r in pq.read_table(
+        f"{folder}/questions_tags.parquet", columns=["question_id", "tag_id"]).to_pylist()}
 
     summary, questions, tags, links, rejects, records = {}, [], [], [], [], []
     if order == "landed":
@@ -193,9 +200,11 @@ def run(folder, order="snapshot_id"):
             rejects.append((sid, None, None, "document", str(sid), "bad_document"))
             continue
         total = totals.pop()
-        if total - 1 == checkpoint:
+        if total - 1 == gate_value:
             summary[sid] = ("skipped", 0, 0, 0, 0)
             continue
+        if checkpoint == "latest":
+            gate_value = total - 1
         counts = [0, 0, 0, 0]
         for skip in sorted(decoded):
             for i, q in enumerate(decoded[skip][1] or []):
@@ -250,7 +259,8 @@ def run(folder, order="snapshot_id"):
                     if lreason:
                         rejects.append((sid, q_pos, t_pos, "questions_tags", f"{sid64}/{tid}", lreason))
                         counts[3] += 1
-                    else:
+                    elif links_mode == "append" or (sid64, _fit(tid, 255)) not in pairs:
+                        pairs.add((sid64, _fit(tid, 255)))
                         links.append((sid, q_pos, t_pos, sid64, _fit(tid, 255)))
                         counts[2] += 1
         records.append((sid, total - 1))

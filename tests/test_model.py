@@ -38,3 +38,15 @@ def test_stream_equals_model_in_landing_order(spark, data_root, name):
     want = model.run(folder, order="landed")["summary"]
     got = {r.snapshot_id: tuple(r)[1:] for r in streams.catalog_sync_stream(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("checkpoint,links", [("latest", "append"), ("oldest", "distinct"), ("latest", "distinct")])
+def test_options_equal_model(spark, data_root, name, checkpoint, links):
+    folder = os.path.join(data_root, name)
+    want = model.run(folder, checkpoint=checkpoint, links_mode=links)
+    plan = plan_load(read_catalog(spark, folder), read_landed(spark, folder), DEFAULT_NOW, checkpoint=checkpoint, links=links)
+    assert {r.snapshot_id: tuple(r)[1:] for r in plan.summary.collect()} == want["summary"]
+    got_links = plan.links.select("snapshot_id", "q_pos", "t_pos", "question_id", "tag_id").collect()
+    assert sorted(tuple(r) for r in got_links) == sorted(want["links"])
+    assert sorted(map(tuple, plan.records.select("snapshot_id", "total").collect())) == sorted(want["records"])
