@@ -1,4 +1,4 @@
-"""Reference SQL for queries over the stored tables and landed rows.
+"""The queries over the stored tables and landed rows, stated in plain SQL.
 
 Each statement states what a query returns in plain SQL (standard enough for
 DuckDB), over views named after the tables.  The test suite runs them in an

@@ -1,4 +1,4 @@
-"""Stored-table queries against their reference SQL, run in DuckDB over the same files."""
+"""Stored-table queries against the same queries in plain SQL, run in DuckDB over the same files."""
 
 import math
 import os
@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from tagledger.jobs import landed, stored
-from tagledger.operators import reference_sql as sql
+from tagledger.operators import plain_sql as sql
 
 CASES = [
     ("question_tag_report", stored.question_tag_report, sql.QUESTION_TAG_REPORT_SQL),
@@ -51,7 +51,7 @@ def _rows(rows):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,statement", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, name, job, statement):
+def test_matches_plain_sql(spark, data_root, folder, name, job, statement):
     path = os.path.join(data_root, folder)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
