@@ -197,3 +197,89 @@ def stream_tag_counts(good, lst):
                     qs[t["id"]].add(qid)
                     last[t["id"]] = sid
     return {(t, len(v), last[t]) for t, v in qs.items()}
+
+
+def paid_share(lst):
+    per = defaultdict(lambda: [0, 0])
+    for e in latest(lst).values():
+        per[e["difficulty"]][0] += 1
+        per[e["difficulty"]][1] += e["paid_only"]
+    return {(d, n, p, p / n) for d, (n, p) in per.items()}
+
+
+def acceptance_by_tag(lst):
+    per = defaultdict(list)
+    for e in latest(lst).values():
+        for t in {t["id"] for t in e["tags"] if t["id"]}:
+            per[t].append(e["ac_rate"])
+    return {t: (len(v), sum(v) / len(v)) for t, v in per.items()}
+
+
+def acceptance_trend(lst):
+    return {q: (v[0][1]["ac_rate"], v[-1][1]["ac_rate"], v[-1][1]["ac_rate"] - v[0][1]["ac_rate"], len(v))
+            for q, v in by_question(lst).items()}
+
+
+def new_per_day(good, lst, stored_ids):
+    first = {}
+    for (sid, q) in lst:
+        if q not in first or sid < first[q]:
+            first[q] = sid
+    per = defaultdict(int)
+    for q, sid in first.items():
+        if q not in stored_ids:
+            per[day_of(good[sid]["first"])] += 1
+    return set(per.items())
+
+
+def name_changes(good):
+    names = {}
+    for sid, q_pos, e in elements(good):
+        for t_pos, t in enumerate(e["tags"]):
+            key = (t["id"] or "", sid)
+            if key not in names or (q_pos, t_pos) < names[key][0]:
+                names[key] = ((q_pos, t_pos), t["name"] or "")
+    per = defaultdict(list)
+    for (tid, sid), (_, name) in names.items():
+        per[tid].append((sid, name))
+    out = set()
+    for tid, v in per.items():
+        v.sort()
+        for (_, a), (sid, b) in zip(v, v[1:]):
+            if a != b:
+                out.add((tid, sid, a, b))
+    return out
+
+
+def total_drift(good):
+    out = set()
+    for sid, g in good.items():
+        elems = [q for qs in g["pages"].values() for q in (qs or [])]
+        ids = {(q or {}).get("frontendQuestionId") or "" for q in elems} - {""}
+        out.add((sid, g["total"], len(g["pages"]), len(elems), len(ids), g["total"] - len(elems)))
+    return out
+
+
+def long_values(good):
+    out = set()
+    for sid, q_pos, e in elements(good):
+        for field, value, lim in (("title", e["title"], 255), ("slug", e["slug"], 255), ("difficulty", e["difficulty"], 20)):
+            if model._len(value) > lim:
+                out.add((sid, q_pos, -1, field, model._len(value)))
+        for t_pos, t in enumerate(e["tags"]):
+            for field, value, lim in (("tag_id", t["id"] or "", 255), ("tag_name", t["name"] or "", 50)):
+                if model._len(value) > lim:
+                    out.add((sid, q_pos, t_pos, field, model._len(value)))
+    return out
+
+
+def id_mismatch(good):
+    counts = defaultdict(int)
+    for _, _, e in elements(good):
+        counts[e["id"]] += 1
+    out = set()
+    for text, n in counts.items():
+        q, link = model.loose32(text), model.strict64(text)
+        if q != link:
+            out.add((text, q, link, n))
+    return out

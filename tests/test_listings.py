@@ -1,6 +1,7 @@
 """Landed-page and listing-history jobs against plain-Python versions."""
 
 import os
+from collections import defaultdict
 
 import pytest
 
@@ -108,3 +109,66 @@ def test_snapshot_page_gaps(spark, case):
             if end != b:
                 want.add((sid, a, len(g["pages"][a] or []), b, "gap" if b > end else "overlap"))
     assert rows(landed.snapshot_page_gaps(spark, folder)) == want
+
+
+def _close(a, b):
+    return abs(a - b) < 1e-9
+
+
+def test_paid_share_and_acceptance(spark, case):
+    folder, _, _, lst = case
+    got = rows(history.paid_share_by_difficulty(spark, folder))
+    want = lm.paid_share(lst)
+    assert {r[:3] for r in got} == {r[:3] for r in want}
+    assert all(_close(a[3], b[3]) for a in sorted(got) for b in sorted(want) if a[:3] == b[:3])
+    by_tag = {r.tag_id: (r.questions, r.mean_ac_rate) for r in history.acceptance_by_tag(spark, folder).collect()}
+    want_tag = lm.acceptance_by_tag(lst)
+    assert by_tag.keys() == want_tag.keys()
+    assert all(by_tag[t][0] == want_tag[t][0] and _close(by_tag[t][1], want_tag[t][1]) for t in want_tag)
+    trend = {r.question_id: tuple(r)[1:] for r in history.acceptance_trend(spark, folder).collect()}
+    want_trend = lm.acceptance_trend(lst)
+    assert trend.keys() == want_trend.keys()
+    assert all(_close(trend[q][i], want_trend[q][i]) for q in want_trend for i in range(4))
+
+
+def test_new_questions_and_name_changes(spark, case):
+    import pyarrow.parquet as pq
+
+    folder, good, _, lst = case
+    stored = {r["id"] for r in pq.read_table(f"{folder}/questions.parquet", columns=["id"]).to_pylist()}
+    assert rows(history.new_questions_per_day(spark, folder)) == lm.new_per_day(good, lst, stored)
+    assert rows(history.tag_name_changes(spark, folder)) == lm.name_changes(good)
+
+
+def test_landed_audits(spark, case):
+    folder, good, _, _ = case
+    assert rows(landed.snapshot_total_drift(spark, folder)) == lm.total_drift(good)
+    assert rows(landed.long_value_audit(spark, folder)) == lm.long_values(good)
+    assert rows(landed.id_parse_mismatch(spark, folder)) == lm.id_mismatch(good)
+
+
+def test_approximate_jobs_within_their_bounds(spark, case):
+    folder, _, _, lst = case
+    exact = len({q for (_, q) in lst})
+    est = history.distinct_questions_approx(spark, folder).first().estimate
+    assert abs(est - exact) <= 0.03 * exact
+    values = defaultdict(list)
+    for e in lm.latest(lst).values():
+        values[e["difficulty"]].append(e["ac_rate"])
+    for r in history.acceptance_quantiles_approx(spark, folder).collect():
+        v = sorted(values[r.difficulty])
+        n = len(v)
+        for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            ranks = [i + 1 for i, x in enumerate(v) if x == q]
+            assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_classifier_beats_the_majority_label(spark, data_root):
+    from collections import Counter
+
+    rows_ = history.difficulty_classifier(spark, os.path.join(data_root, "sf0.1")).collect()
+    n = len(rows_)
+    accuracy = sum(r.actual == r.predicted for r in rows_) / n
+    majority = Counter(r.actual for r in rows_).most_common(1)[0][1] / n
+    assert all(r.question_id % 5 == 0 for r in rows_)
+    assert accuracy >= majority + 0.05
