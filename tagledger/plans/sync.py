@@ -91,6 +91,22 @@ def plan_load(
     """Plan one load of the landed rows ``raw`` onto ``catalog``."""
     if links not in (APPEND, DISTINCT):
         raise ValueError(f"links must be {APPEND!r} or {DISTINCT!r}")
+    # Independent checkpoints run as concurrent Spark jobs; the pool is always
+    # drained, also when a step fails.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        return _plan(pool, catalog, raw, now, checkpoint, links, order, persist)
+
+
+def _plan(
+    pool: ThreadPoolExecutor,
+    catalog: Catalog,
+    raw: DataFrame,
+    now: datetime,
+    checkpoint: str,
+    links: str,
+    order: str,
+    persist: bool,
+) -> LoadPlan:
     stamp = clock.stamp(now)
     pages = landed.landed_pages(raw)
 
@@ -103,9 +119,6 @@ def plan_load(
         # lineage survives the loss of an executor.
         return df.checkpoint(eager=True) if persist else df
 
-    # Independent checkpoints run as concurrent Spark jobs.
-    pool = ThreadPoolExecutor(max_workers=3)
-
     def keep_async(df: DataFrame) -> Future:
         return pool.submit(keep, df)
 
@@ -205,7 +218,6 @@ def plan_load(
 
     rejects = _rejects(health, items, mentions, fk)
     new_links = new_links_f.result()
-    pool.shutdown()
     summary = _summary(health, gate, new_questions, new_tags, new_links, rejects)
     return LoadPlan(
         health=health, gate=gate, passing=passing, items=items, mentions=mentions,
