@@ -172,3 +172,34 @@ def test_classifier_beats_the_majority_label(spark, data_root):
     majority = Counter(r.actual for r in rows_).most_common(1)[0][1] / n
     assert all(r.question_id % 5 == 0 for r in rows_)
     assert accuracy >= majority + 0.05
+
+
+def test_question_upsert_latest(spark, case):
+    import pyarrow.parquet as pq
+
+    from tagledger.functions import clock
+    from tagledger.jobs import DEFAULT_NOW
+    from tests import model
+
+    folder, good, _, _ = case
+    winners = {}
+    for sid, q_pos, e in lm.elements(good):
+        qid = model.loose32(e["id"])
+        fields = (e["title"], e["slug"], e["difficulty"])
+        if qid is None or any("\x00" in f for f in fields):
+            continue
+        if model._len(fields[0]) > 255 or model._len(fields[1]) > 255 or model._len(fields[2]) > 20:
+            continue
+        if qid not in winners or (sid, q_pos) > winners[qid][0]:
+            winners[qid] = ((sid, q_pos), (model._fit(fields[0], 255), model._fit(fields[1], 255), model._fit(fields[2], 20)))
+    now = clock.wall_clock(DEFAULT_NOW)
+    want = {}
+    for r in pq.read_table(f"{folder}/questions.parquet").to_pylist():
+        stored = (r["title"], r["slug"], r["difficulty"])
+        new = winners.get(r["id"], (None, stored))[1]
+        want[r["id"]] = (*new, r["created_at"], r["updated_at"] if new == stored else now)
+    for qid, (_, new) in winners.items():
+        if qid not in want:
+            want[qid] = (*new, now, now)
+    got = {r.id: tuple(r)[1:] for r in history.question_upsert_latest(spark, folder).collect()}
+    assert got == want
