@@ -1,6 +1,6 @@
 """Parsing question ids from text.
 
-Two readings of an id exist side by side, as in the original load:
+Two readings of an id exist side by side in the load:
 
 * the stored question id, read like the database's integer input: white space
   around it is allowed, then an optional sign and ASCII digits, within signed

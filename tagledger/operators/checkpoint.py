@@ -1,9 +1,10 @@
 """The checkpoint log and the change gate.
 
 The load compares each snapshot's ``total - 1`` with a checkpoint read from
-``records``.  The original job meant to read the newest row but sorted
-ascending, so by default the checkpoint is the *oldest* row (``"oldest"``), and
-the gate passes nearly every snapshot.  ``"latest"`` is the opt-in correction.
+``records``.  By default the checkpoint is the *oldest* row (``"oldest"``),
+which keeps the stored catalogs' established behaviour: the gate passes nearly
+every snapshot.  ``"latest"`` is the opt-in correction that skips a snapshot
+whose total did not change since the last loaded one.
 """
 
 from __future__ import annotations

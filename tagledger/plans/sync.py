@@ -1,7 +1,7 @@
 """The daily load as one set-based plan over any number of landed snapshots.
 
-The original job applies snapshots one at a time and rows one at a time; its
-results depend only on which occurrence of a key comes first.  Every element
+Loading snapshots one at a time and rows one at a time gives results that
+depend only on which occurrence of a key comes first.  Every element
 therefore carries a position ``pos = (seq, q_pos, t_pos)`` where ``seq`` is the
 snapshot's rank in apply order.  Then:
 
