@@ -3,8 +3,9 @@
 A dimension such as the tag table is small today but is not guaranteed to
 stay small, and the link rows that join to it are heavily skewed (one tag id can
 hold a large share of all links).  ``sized_join`` broadcasts the small side only
-after counting it against a row bound; beyond the bound it salts the skewed key
-so that no single task receives a hot key's rows.
+when the optimizer's size estimate or a bounded row count proves it small;
+beyond the bound it salts the skewed key so that no single task receives a hot
+key's rows.
 """
 
 from __future__ import annotations
