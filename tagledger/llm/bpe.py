@@ -136,39 +136,37 @@ class Codec:
         kept = np.flatnonzero(ids >= 0)
         return ids[kept], kept
 
-    def learn(self, units: list[str]) -> None:
-        """Remember the ids of strings that follow a space and hold none."""
-        ids, starts = self.merge(" " + " ".join(units))
+    def learn(self, units: list[str], first: bool) -> None:
+        """Remember the ids of strings that follow a space and hold none, or that come first in a text.
+
+        First strings are parted by line ends instead, which are pre-tokens of their own.
+        """
+        if not units:
+            return
+        gap = "\n" if first else " "
+        ids, starts = self.merge(gap + gap.join(units))
         sizes = np.fromiter((len(u.encode()) + 1 for u in units), np.int64, len(units))
         ends = (np.searchsorted(starts, np.cumsum(sizes)) * 4).tolist()
-        raw = ids.astype("<u4").tobytes()
-        self.known.update(zip(units, (raw[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+        raw, skipped = ids.astype("<u4").tobytes(), 4 * first
+        keys = [" " + u for u in units] if first else units  # no string after a space holds one
+        self.known.update(zip(keys, (raw[a + skipped : b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
 
     def encode_group(self, texts: list[str]) -> list[bytes]:
         split = [t.split(" ") for t in texts]
-        missing = set().union(*(u[1:] for u in split)).difference(self.known)
-        if len(self.known) + len(missing) > REMEMBERED:
+        if len(self.known) > REMEMBERED:
             self.known.clear()
-            missing = set().union(*(u[1:] for u in split))
-        if units := [u for u in missing if not outer_space(u)]:
-            self.learn(units)
+        missing = set().union(*(u[1:] for u in split)).difference(self.known)
+        self.learn([u for u in missing if not outer_space(u)], False)
+        self.learn([u for u in {s[0] for s in split} if " " + u not in self.known and not outer_space(u)], True)
+        self.known[" "] = b""  # of a text that starts with a space
         out = []
         for text, (first, *rest) in zip(texts, split, strict=True):
             try:
-                out.append(b"".join([self.alone(first), *map(self.known.__getitem__, rest)]))
+                out.append(b"".join([self.known[" " + first], *map(self.known.__getitem__, rest)]))
             except KeyError:  # runs of white space, which split by what stands around them
                 out.append(self.merge(text)[0].astype("<u4").tobytes())
         return out
 
-    def alone(self, first: str) -> bytes:
-        """Ids of a text's first string, which no space precedes."""
-        if first and outer_space(first):
-            raise KeyError(first)
-        key = " " + first  # no other key holds a space
-        if key not in self.known:
-            self.known[key] = self.merge(first)[0].astype("<u4").tobytes()
-        return self.known[key]
-
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each whole text as little-endian unsigned 32-bit integers."""
         group, size = [], 0

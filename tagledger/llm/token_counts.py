@@ -103,27 +103,32 @@ class Counter:
         counts = {w: n for g in groups for w, n in zip(g, piece_counts(g, self.vocabulary).tolist(), strict=True)}
         return found, [counts[p.encode()] for p in found]
 
+    def learn(self, units: list[str], first: bool) -> None:
+        """Remember the counts of strings that follow a space, or that come first in a text (parted by line ends, one token each)."""
+        gap, at, sums = "\n" if first else " ", -1, [0] * len(units)
+        sizes, size = [len(u) + 1 for u in units], 0
+        for piece, n in zip(*self.pieces(gap + gap.join(units)), strict=True) if units else ():
+            if not size:
+                at, size = at + 1, sizes[at + 1]
+                n -= first
+            size -= len(piece)
+            sums[at] += n
+        self.known.update(zip([" " + u for u in units] if first else units, sums, strict=True))
+
     def count_group(self, texts: list[str]) -> list[int]:
         split = [t.split(" ") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        units = [u for u in set().union(*(s[1:] for s in split)).difference(self.known) if not outer_space(u)]
-        if units:
-            at = -1
-            sums = [0] * len(units)
-            for piece, n in zip(*self.pieces(" " + " ".join(units)), strict=True):
-                at += piece[0] == " "
-                sums[at] += n
-            self.known.update(zip(units, sums, strict=True))
+        missing = set().union(*(s[1:] for s in split)).difference(self.known)
+        self.learn([u for u in missing if not outer_space(u)], False)
+        self.learn([u for u in {s[0] for s in split} if " " + u not in self.known and not outer_space(u)], True)
+        self.known[" "] = 0  # of a text that starts with a space
         out = []
         for text, (first, *rest) in zip(texts, split, strict=True):
-            if first and outer_space(first) or not all(map(self.known.__contains__, rest)):
-                out.append(sum(self.pieces(text)[1]))  # runs of white space split by what stands around them
-                continue
-            key = " " + first
-            if key not in self.known:
-                self.known[key] = sum(self.pieces(first)[1])
-            out.append(self.known[key] + sum(map(self.known.__getitem__, rest)))
+            try:
+                out.append(self.known[" " + first] + sum(map(self.known.__getitem__, rest)))
+            except KeyError:  # runs of white space, which split by what stands around them
+                out.append(sum(self.pieces(text)[1]))
         return out
 
     def count(self, texts: list[str]) -> list[int]:
