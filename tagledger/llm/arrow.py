@@ -13,6 +13,16 @@ from pyspark.sql import types as T
 Worker = Callable[[], Callable[[pa.Array], Sequence[pa.Array]]]
 
 
+#: About as many bytes are worked on at once, if no single row has more.
+PORTION_BYTES = 8_000_000
+
+
+def portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of bounded size."""
+    rows = max(1, batch.num_rows * PORTION_BYTES // max(1, batch.nbytes))
+    yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def annotate(df: DataFrame, text: str, keep: Sequence[str], new: str, worker: Worker) -> DataFrame:
     """The ``keep`` columns of ``df`` and the columns that ``worker`` makes of each text.
 
@@ -28,9 +38,7 @@ def annotate(df: DataFrame, text: str, keep: Sequence[str], new: str, worker: Wo
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for whole in batches for part in portions(whole)):
             work = work or worker()
             fields = dict(zip(columns, batch.column(0).flatten(), strict=True))
             outputs = work(fields[text])

@@ -63,11 +63,13 @@ def piece_counts(words: list[bytes], vocabulary: Vocabulary) -> np.ndarray:
     word before it, and shares that word's node elsewhere.  All nodes of a depth
     are scored together, from those above them.
     """
+    if not words:
+        return np.zeros(0, np.int32)
     sizes = np.fromiter(map(len, words), np.int64, len(words))
-    deepest = int(sizes.max(initial=0))
-    letters = np.array(words, f"S{max(1, deepest)}").view(np.uint8).reshape(len(words), -1)
+    deepest = int(sizes.max())
+    letters = np.array(words, f"S{deepest}").view(np.uint8).reshape(len(words), -1)
     same = letters[1:] == letters[:-1]
-    shared = np.append(0, np.minimum(np.where(same.all(1), deepest, np.argmin(same, 1)), sizes[:-1])) if len(words) else sizes
+    shared = np.append(0, np.minimum(np.where(same.all(1), deepest, np.argmin(same, 1)), sizes[:-1]))
     best, pieces = np.zeros((deepest + 1, len(words))), np.zeros((deepest + 1, len(words)), np.int32)
     for depth in range(1, deepest + 1):
         nodes = np.flatnonzero((shared < depth) & (sizes >= depth))
