@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TILE_ROWS = 4096
+#: Queries whose nearest so far a task holds, before it passes them on.
+MOST_HEAPS = 100_000
 TILE = "size int, ids binary, vectors binary"
 
 
@@ -108,10 +110,21 @@ def nearest_neighbours(df: DataFrame, is_query: str, k: int = 20, vec_id: str =
     right = rows.mapInArrow(tiles, TILE).select(F.struct("size", "ids", "vectors").alias("c"), F.pmod(F.xxhash64("ids"), F.lit(deals)).cast("int").alias("deal"))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        heaps: dict[int, list[tuple[float, int]]] = {}
+
+        def merged() -> pa.RecordBatch:
+            found = [(q, -v, s) for q, heap in heaps.items() for s, v in heap]
+            heaps.clear()
+            return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
+
         for batch in batches:
             for row in batch.to_pylist():
-                found = list(nearest(Tile(**row["q"]), Tile(**row["c"]), k))
-                yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
+                for query, other, score in nearest(Tile(**row["q"]), Tile(**row["c"]), k):
+                    heap = heaps.setdefault(query, [])
+                    (heapq.heappush if len(heap) < k else heapq.heappushpop)(heap, (score, -other))
+                if len(heaps) > MOST_HEAPS:
+                    yield merged()
+        yield merged()
 
     pairs = left.join(right, (left.deal == right.deal) & (left.q.size == right.c.size)).select("q", "c")
     found = pairs.mapInArrow(multiply, "query_id long, vec_id long, score double")
