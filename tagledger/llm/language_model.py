@@ -17,7 +17,7 @@ from tagledger.llm.words import Hasher, Words, chunks
 from tagledger.session import new_work_dir
 
 #: Tokens counted at once in a task.
-RUN_TOKENS = 4_000_000
+RUN_TOKENS = 1_500_000
 
 
 def mounted(path: str) -> str:
