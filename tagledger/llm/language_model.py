@@ -17,7 +17,7 @@ from tagledger.llm.words import Hasher, Words, chunks
 from tagledger.session import new_work_dir
 
 #: Tokens counted at once in a task.
-RUN_TOKENS = 1_500_000
+RUN_TOKENS = 1_000_000
 
 
 def mounted(path: str) -> str:
@@ -45,28 +45,28 @@ def train(df: DataFrame, text: str = "text", least: int = 2) -> Callable[[], tri
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = mounted(new_work_dir(spark, "ngrams"))
     os.makedirs(folder)
-    names = list(trie._LEVELS)
+    names = list(trie.KINDS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, runs, size = Hasher(), [], 0
 
-        def flush() -> pa.RecordBatch:
-            found = trie.count_tokens(np.concatenate([np.array([trie.END]), *runs]), shards)
-            cells = [pa.array([f[k].astype(trie._KINDS[k]).tobytes() for _, f in found], pa.binary()) for k in names]
-            return pa.RecordBatch.from_arrays([pa.array([s for s, _ in found], pa.int32()), *cells], ["shard", *names])
+        def flush() -> Iterator[pa.RecordBatch]:
+            for shard, found in trie.count_tokens(np.concatenate([np.array([trie.END]), *runs]), shards):
+                cells = [pa.array([found[k].astype(trie.KINDS[k]).tobytes()], pa.binary()) for k in names]
+                yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), *cells], ["shard", *names])
 
         for batch in batches:
             for words in chunks(batch.column(0), hasher):
                 runs.append(with_ends(words))
                 size += len(runs[-1])
                 if size >= RUN_TOKENS:
-                    yield flush()
+                    yield from flush()
                     runs, size = [], 0
         if runs:
-            yield flush()
+            yield from flush()
 
     def build(table: pa.Table) -> pa.Table:
-        parts = [{k: np.frombuffer(row[k], trie._KINDS[k]) for k in names} for row in table.to_pylist()]
+        parts = [{k: np.frombuffer(row[k], trie.KINDS[k]) for k in names} for row in table.to_pylist()]
         counts = trie.merge_counts(parts)
         shard = table["shard"][0].as_py()
         trie.save(f"{folder}/{shard}", trie.build(counts, least))

@@ -27,7 +27,8 @@ END = np.uint64(0xE2D0F7E870000001)
 DISCOUNT = 0.75
 _STEPS = 2048.0
 _LEVELS = ("words", "counts", "fans2", "labels2", "counts2", "fans3", "labels3", "counts3")
-_KINDS = dict(zip(_LEVELS, (np.uint64, np.int64, np.uint32, np.uint32, np.int64, np.uint32, np.uint32, np.int64), strict=True))
+#: The levels of a run's counts, which fit 32 bits, and how they are stored.
+KINDS = dict.fromkeys(_LEVELS, np.uint32) | {"words": np.uint64}
 
 
 def quantise(share: np.ndarray) -> np.ndarray:
