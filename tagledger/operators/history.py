@@ -85,8 +85,8 @@ def history_scd2(listings: DataFrame) -> DataFrame:
 
 def snapshot_days(health: DataFrame) -> DataFrame:
     """A snapshot's day: the catalog-zone (UTC+8) date of its earliest landing."""
-    local = F.from_utc_timestamp(F.col("first_landed"), f"+{clock.CATALOG_OFFSET_HOURS:02d}:00")
-    return health.select("snapshot_id", F.to_date(local).alias("day"))
+    hours = F.floor(F.unix_micros("first_landed") / 3_600_000_000) + clock.CATALOG_OFFSET_HOURS
+    return health.select("snapshot_id", F.date_from_unix_date(F.floor(hours / 24).cast("int")).alias("day"))
 
 
 def new_per_day(listings: DataFrame, days: DataFrame, stored_questions: DataFrame) -> DataFrame:
@@ -164,9 +164,9 @@ def hardest_per_tag(latest: DataFrame, k: int = 3) -> DataFrame:
 
 
 def tag_trend(listings: DataFrame, days: DataFrame) -> DataFrame:
-    """Distinct questions per (tag, day), with the change from the previous calendar day."""
+    """Distinct questions per (tag, day), with the change from the previous calendar day; null tag ids read as empty."""
     tagged = listings.select("question_id", "snapshot_id", F.explode(F.col("topic_tags.id")).alias("tag_id"))
-    tagged = sized_join(tagged.filter(F.col("tag_id").isNotNull()), days, ["snapshot_id"], "inner")
+    tagged = sized_join(tagged.fillna("", ["tag_id"]), days, ["snapshot_id"], "inner")
     per = tagged.select("tag_id", "day", "question_id").distinct().groupBy("tag_id", "day").agg(
         F.count(F.lit(1)).alias("questions")
     )

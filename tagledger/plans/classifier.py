@@ -1,19 +1,22 @@
 """Predicting a question's difficulty from its acceptance rate, flags and tags.
 
-Training and scoring run on Spark ML: tag ids become a sparse multi-hot vector
-(CountVectorizer), joined with the numeric features, and a random forest is fit
-on the training questions.
+Training and scoring run on Spark ML: tag ids are hashed into a sparse vector, so
+no vocabulary is gathered or cut, and joined with the numeric features and with
+bands of the acceptance rate; a multinomial logistic regression is fit on the
+training questions.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import Bucketizer, HashingTF, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LABELS = ["Easy", "Medium", "Hard"]
+# Slots that tag ids are hashed into; ids that share one count as the same tag.
+TAG_SLOTS = 1 << 18
 
 
 def examples(latest: DataFrame) -> DataFrame:
@@ -28,16 +31,18 @@ def examples(latest: DataFrame) -> DataFrame:
     )
 
 
-def train_and_score(data: DataFrame, is_test, seed: int = 17) -> DataFrame:
+def train_and_score(data: DataFrame, is_test) -> DataFrame:
     """Fit on rows where ``is_test`` is false; predict the others: question_id, actual, predicted."""
     train, test = data.filter(~is_test), data.filter(is_test)
     label = StringIndexer(inputCol="actual", outputCol="label", stringOrderType="alphabetAsc")
-    tags = CountVectorizer(inputCol="tag_ids", outputCol="tag_vec", binary=True, minDF=1.0)
+    tags = HashingTF(inputCol="tag_ids", outputCol="tag_vec", binary=True, numFeatures=TAG_SLOTS)
+    band = Bucketizer(inputCol="ac_rate", outputCol="band", splits=[-float("inf"), *range(5, 100, 5), float("inf")], handleInvalid="keep")
+    bands = OneHotEncoder(inputCol="band", outputCol="bands", handleInvalid="keep")
     features = VectorAssembler(
-        inputCols=["ac_rate", "paid_only", "has_solution", "has_video_solution", "tag_vec"], outputCol="features"
+        inputCols=["ac_rate", "paid_only", "has_solution", "has_video_solution", "bands", "tag_vec"], outputCol="features"
     )
-    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=60, maxDepth=8, seed=seed)
-    model = Pipeline(stages=[label, tags, features, forest]).fit(train)
+    regression = LogisticRegression(labelCol="label", featuresCol="features", family="multinomial", regParam=0.001)
+    model = Pipeline(stages=[label, tags, band, bands, features, regression]).fit(train)
     scored = model.transform(test)
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=model.stages[0].labels)
     return names.transform(scored).select("question_id", "actual", "predicted")

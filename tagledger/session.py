@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -44,10 +45,12 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and job outputs.
 
     On a cluster this is ``spark.checkpoint.dir``, which every executor can
-    reach.  Only when it is unset (a local run) is a fresh local folder made and
+    reach.  Only in a local run in which it is unset is a fresh local folder made and
     registered as the checkpoint folder.
     """
     root = _conf(spark, "spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
+    if not root and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="tagledger-")
         spark.sparkContext.setCheckpointDir(root)
@@ -60,16 +63,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def table_path(folder: str, name: str) -> str:
-    """Path of a one-file table ``<folder>/<name>.parquet`` or a table folder."""
-    single = os.path.join(folder, f"{name}.parquet")
-    if folder.startswith(("/", "file:")) and not os.path.exists(single.replace("file:", "")):
-        return os.path.join(folder, name)
-    return single
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Path of a table ``<folder>/<name>.parquet`` or else ``<folder>/<name>``, on any file system that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, f"{name}.parquet"))
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    return os.path.join(folder, f"{name}.parquet" if found else name)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.parquet(table_path(spark, folder, name))
 
 
 @dataclass(frozen=True)

@@ -2,14 +2,14 @@
 
 Layout under ``root``::
 
-    questions/load_id=<n>/      tags/load_id=<n>/      questions_tags/load_id=<n>/
-    records/load_id=<n>/        rejects/run=<tag>/     runs/run=<tag>/
+    {questions,tags,questions_tags,records}/run=<tag>/load_id=<n>/
+    {rejects,runs}/run=<tag>/
 
 Load 0 holds the tables a store starts from; load n holds what the n-th loaded
 snapshot added.  Parquet has no transactions, so the ``records`` row of a load
 is its commit: it is written after every other table, and readers ignore load
-folders that have no records row.  Each records row also keeps the tag of the
-run that wrote it.  A run reads only loads of *other* runs and numbers its own
+folders without a records row of the same run and load.  So what a failed run
+left behind stays hidden, also when a later run uses its load id.  A run reads only loads of *other* runs and numbers its own
 loads after them, so a retry of a failed run (same ``now``) recomputes the same
 load ids and overwrites its own partial output (dynamic partition overwrite)
 instead of anti-joining against it.
@@ -44,20 +44,23 @@ class ParquetCatalogStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _write(self, df: DataFrame, name: str, partition: str = "load_id") -> None:
+    def _write(self, df: DataFrame, name: str) -> None:
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
+            .partitionBy("run", "load_id")
             .parquet(self.path(name))
         )
 
     def initialize(self, catalog: Catalog) -> None:
         """Write ``catalog`` as load 0, records last."""
         for name in TABLE_ORDER:
-            self._write(conform(catalog.table(name), name).withColumn("load_id", F.lit(0).cast("long")), name)
-        records = conform(catalog.records, "records").withColumn("run", F.lit(INITIAL_RUN))
-        self._write(records.withColumn("load_id", F.lit(0).cast("long")), "records")
+            self._write_initial(catalog, name)
+        self._write_initial(catalog, "records")
+
+    def _write_initial(self, catalog: Catalog, name: str) -> None:
+        rows = conform(catalog.table(name), name)
+        self._write(rows.withColumns({"run": F.lit(INITIAL_RUN), "load_id": F.lit(0).cast("long")}), name)
 
     def _read(self, name: str) -> DataFrame:
         """Read a stored table with its schema, so that an empty table reads as no rows."""
@@ -68,8 +71,7 @@ class ParquetCatalogStore:
         if name in fields:
             ddl = fields[name].replace(":", " ")
         else:
-            extra = ",run string" if name == "records" else ""
-            ddl = schemas.TABLES[name].simpleString()[7:-1].replace(":", " ") + extra + ",load_id bigint"
+            ddl = schemas.TABLES[name].simpleString()[7:-1].replace(":", " ") + ",run string,load_id bigint"
         if not self._exists(name):
             return self.spark.createDataFrame([], ddl)
         return self.spark.read.schema(ddl).parquet(self.path(name))
@@ -93,20 +95,20 @@ class ParquetCatalogStore:
         return self._read("records")
 
     def committed(self, exclude_run: str | None = None) -> DataFrame:
-        """Load ids that have a records row (optionally not written by ``exclude_run``).
+        """Runs and load ids that have a records row (optionally not written by ``exclude_run``).
 
         One row per load: a small table, broadcast into the semi-joins below.
         """
         rec = self._records()
         if exclude_run is not None:
             rec = rec.filter(F.col("run") != F.lit(exclude_run))
-        return rec.select("load_id").distinct()
+        return rec.select("run", "load_id").distinct()
 
     def _committed_table(self, name: str, loads: DataFrame, exclude_run: str | None = None) -> DataFrame:
         df = self._read(name)
         if name == "records" and exclude_run is not None:
             df = df.filter(F.col("run") != F.lit(exclude_run))
-        df = sized_join(df, loads, ["load_id"], "left_semi")
+        df = sized_join(df, loads, ["run", "load_id"], "left_semi")
         if self.base is not None:
             df = conform(self.base.table(name), name).withColumn("load_id", F.lit(0).cast("long")).unionByName(
                 df.select(*conform(df, name).columns, "load_id"))
@@ -158,7 +160,7 @@ class ParquetCatalogStore:
                 )
             else:
                 df = {"questions": plan.questions, "tags": plan.tags, "questions_tags": plan.links}[name]
-                self._write(df.select(*conform(df, name).columns, load_id), name)
+                self._write(df.select(*conform(df, name).columns, F.lit(run).alias("run"), load_id), name)
             return name
 
         # The four writes are independent Spark jobs: submit them together so

@@ -136,8 +136,7 @@ def tag_trend(good, lst):
     for (sid, qid), (_, e) in lst.items():
         day = day_of(good[sid]["first"])
         for t in e["tags"]:
-            if t["id"] is not None:
-                per[(t["id"], day)].add(qid)
+            per[(t["id"] or "", day)].add(qid)
     first_day = min(day_of(g["first"]) for g in good.values())
     out = set()
     for (t, d), qs in per.items():

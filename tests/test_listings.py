@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from tagledger.jobs import history, landed
+from tagledger.operators import history as history_ops
 from tests import listing_model as lm
 
 
@@ -203,3 +204,14 @@ def test_question_upsert_latest(spark, case):
             want[qid] = (*new, now, now)
     got = {r.id: tuple(r)[1:] for r in history.question_upsert_latest(spark, folder).collect()}
     assert got == want
+
+
+def test_days_do_not_depend_on_the_session_zone(spark):
+    health = spark.sql("select 1L as snapshot_id, timestamp_micros(1767283200000000) as first_landed")  # 2026-01-01 16:00 UTC
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("America/New_York", "UTC", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert str(history_ops.snapshot_days(health).first().day) == "2026-01-02"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -1,6 +1,6 @@
 """The load's semantics on small hand-made snapshots (all content made up)."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -172,3 +172,21 @@ def test_retry_after_any_write_equals_clean_run(spark):
         assert cat.records.count() == 4
         assert summary == clean_summary
         assert store.rejects().count() == clean.rejects().count()
+
+
+def test_rows_of_a_failed_load_stay_hidden_from_the_next_days_load(spark):
+    raw = three_snapshots(spark)
+    clean, _ = load(spark, raw)
+    store = loading.new_store(spark, empty_seeded(spark))
+
+    def fail(name):
+        if name == "rejects":
+            raise RuntimeError("stop")
+
+    with pytest.raises(RuntimeError):
+        loading.sync_store(store, raw, NOW, on_written=fail)
+    seeded = store.read()
+    assert seeded.questions.count() == seeded.questions_tags.count() == 0
+    loading.sync_store(store, raw, NOW + timedelta(days=1))
+    assert tags_by_question(store.read()) == tags_by_question(clean.read())
+    assert store.read().questions_tags.count() == clean.read().questions_tags.count()
