@@ -16,6 +16,8 @@ from tagledger.llm.words import _LOWER, Words, mix
 WINDOW, STRIDE = 32, 24
 WORD_SLOTS, TRIPLE_SLOTS = 1 << 15, 1 << 13
 INPUTS, HIDDEN = 12, 8
+#: Steps that fitting takes at least; few texts are gone through more often.
+LEAST_STEPS = 240
 
 
 def distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -179,7 +181,8 @@ class Network:
             return place[np.where(inside, start[rows] + at, len(place) - 1)], inside
 
         rise = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
-        for n in range(passes):
+        each = max(1, (len(labels) + int((labels == 0).sum())) // batch)
+        for n in range(max(passes, -(-LEAST_STEPS // each))):
             inputs = self.vectors(slots, triples, sizes)
             margin = np.concatenate([self.margins(inputs, *cells(np.arange(a, min(a + 4096, len(text))))) for a in range(0, len(text), 4096)])
             margin += random.gumbel(0, 1.0 / (n + 1) ** 2, len(text))  # tries out other windows at first
