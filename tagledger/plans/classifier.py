@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 LABELS = ["Easy", "Medium", "Hard"]
 # Slots that tag ids are hashed into; ids that share one count as the same tag.
-TAG_SLOTS = 1 << 18
+TAG_SLOTS = 1 << 14
 
 
 def examples(latest: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def train_and_score(data: DataFrame, is_test) -> DataFrame:
     features = VectorAssembler(
         inputCols=["ac_rate", "paid_only", "has_solution", "has_video_solution", "bands", "tag_vec"], outputCol="features"
     )
-    regression = LogisticRegression(labelCol="label", featuresCol="features", family="multinomial", regParam=0.001)
+    regression = LogisticRegression(labelCol="label", featuresCol="features", family="multinomial", regParam=0.001, maxIter=50)
     model = Pipeline(stages=[label, tags, band, bands, features, regression]).fit(train)
     scored = model.transform(test)
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=model.stages[0].labels)
