@@ -52,6 +52,11 @@ RESPONSE = T.StructType(
     ]
 )
 
+# The fields that must hold text, with the type that each value was sent in.
+TEXT_TYPES = """data STRUCT<problemsetQuestionList: STRUCT<questions: ARRAY<STRUCT<
+    difficulty: VARIANT, frontendQuestionId: VARIANT, title: VARIANT, titleSlug: VARIANT,
+    topicTags: ARRAY<STRUCT<name: VARIANT, id: VARIANT, slug: VARIANT>>>>>>"""
+
 # One landed page: a raw response body with the snapshot it belongs to.
 LANDED = T.StructType(
     [

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tagledger import schemas
 from tagledger.operators.joins import sized_join
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT, "allowNonNumericNumbers": "false"}
 
 UNPARSABLE = "unparsable"
 ERRORS = "errors"
@@ -33,19 +33,44 @@ def array_length(arr) -> "F.Column":
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("int")
 
 
+def _mistyped_texts(body) -> "F.Column":
+    """Whether a text field holds another JSON type.
+
+    A string field of ``from_json`` takes any value as text, so the text fields
+    are read again as variants, which keep their type.  A question id may also
+    be a number.
+    """
+    def is_other(value, allowed):
+        return F.coalesce(~F.schema_of_variant(value).rlike(f"^({allowed}|VOID)"), F.lit(False))
+
+    def tag_is_bad(tag):
+        return is_other(tag["name"], "STRING") | is_other(tag["id"], "STRING") | is_other(tag["slug"], "STRING")
+
+    def question_is_bad(q):
+        texts = is_other(q["title"], "STRING") | is_other(q["titleSlug"], "STRING") | is_other(q["difficulty"], "STRING")
+        ids = is_other(q["frontendQuestionId"], "STRING|BIGINT|DECIMAL|DOUBLE")
+        return texts | ids | F.coalesce(F.exists(q["topicTags"], tag_is_bad), F.lit(False))
+
+    questions = F.from_json(body, schemas.TEXT_TYPES)["data"]["problemsetQuestionList"]["questions"]
+    return F.coalesce(F.exists(questions, question_is_bad), F.lit(False))
+
+
 def decode_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``doc`` (the decoded response) and ``problem`` to rows holding a body.
 
-    ``problem`` is the first of ``unparsable`` (not JSON), ``errors`` (a
+    ``problem`` is the first of ``unparsable`` (not one JSON document), ``errors`` (a
     non-empty errors array) and ``mistyped`` (a field of the wrong type), or null.
     """
     doc = F.from_json(F.col(body), schemas.RESPONSE, _JSON_OPTIONS)
     out = df.withColumn("doc", doc)
     corrupt = F.col("doc").isNull() | F.col(f"doc.{schemas.CORRUPT}").isNotNull()
     raw_errors = F.json_array_length(F.get_json_object(F.col(body), "$.errors"))
+    # from_json stops after the first document; as an array, the body must hold exactly one.
+    one_document = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1, F.lit(False))
     problem = (
-        F.when(~corrupt & (F.coalesce(F.size("doc.errors"), F.lit(0)) > 0), F.lit(ERRORS))
-        .when(~corrupt, F.lit(None).cast("string"))
+        F.when(~one_document, F.lit(UNPARSABLE))
+        .when(~corrupt & (F.coalesce(F.size("doc.errors"), F.lit(0)) > 0), F.lit(ERRORS))
+        .when(~corrupt, F.when(_mistyped_texts(F.col(body)), F.lit(MISTYPED)))
         .when(F.try_parse_json(F.col(body)).isNull(), F.lit(UNPARSABLE))
         .when(F.coalesce(raw_errors, F.lit(0)) > 0, F.lit(ERRORS))
         .otherwise(F.lit(MISTYPED))
