@@ -2,25 +2,55 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagledger.functions.clock import CATALOG_OFFSET_HOURS
 from tagledger.jobs import DEFAULT_NOW
 from tagledger.operators import checkpoint as cp
 from tagledger.operators import report
 from tagledger.plans import loading
 from tagledger.plans.sync import APPEND, DISTINCT, plan_load
-from tagledger.session import read_catalog, read_landed
+from tagledger.session import new_work_dir, read_catalog, read_landed
 from tagledger.sources import landed
 
-
+CATALOG_ZONE = timezone(timedelta(hours=CATALOG_OFFSET_HOURS))
+RUN_TIMES = tuple(datetime(2026, month, day, tzinfo=CATALOG_ZONE) for month, day in ((6, 21), (7, 11), (8, 10)))
 
 def _plan(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW, **options):
     return plan_load(read_catalog(spark, folder), read_landed(spark, folder), now, **options)
 
 
+def daily_sync(spark: SparkSession, folder: str, store_root: str, now: datetime) -> DataFrame:
+    """One scheduled load into the lasting store at ``store_root``: what landed since its last run.
+
+    The first run makes the store and attaches the folder's stored tables.
+    Returns one row per snapshot taken by this run.
+    """
+    store = loading.open_store(spark, store_root, read_catalog(spark, folder))
+    return loading.sync_new(store, read_landed(spark, folder), now)
+
+
+def catalog_sync_next_runs(spark: SparkSession, folder: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
+    """Repeat the scheduled load on one store, as on several days.
+
+    Each run opens the store anew and takes the snapshots that had landed by its
+    time and that no earlier run took; the last run takes all the rest.  Returns
+    one row per snapshot: the number of its run, its status and what it added.
+    """
+    root, raw = new_work_dir(spark, "next-runs"), read_landed(spark, folder)
+    summaries = []
+    for n, now in enumerate(run_times, start=1):
+        store = loading.open_store(spark, root, read_catalog(spark, folder))
+        summary = loading.sync_new(store, raw, now, before=now if n < len(run_times) else None)
+        summaries.append(summary.select("snapshot_id", F.lit(n).alias("run"), *summary.columns[1:]))
+    return reduce(DataFrame.unionByName, summaries)
+
+
 def catalog_sync(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Apply every landed snapshot to the stored catalog and write the additions.
 

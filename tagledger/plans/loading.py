@@ -6,8 +6,12 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tagledger import schemas
+from tagledger.functions import clock
 from tagledger.operators import checkpoint as cp
+from tagledger.operators.joins import sized_join
 from tagledger.plans.sync import APPEND, BY_SNAPSHOT, plan_load
 from tagledger.session import Catalog, new_work_dir
 from tagledger.sinks.parquet_store import ParquetCatalogStore
@@ -24,8 +28,8 @@ def sync_store(
 ) -> DataFrame:
     """Apply the landed rows ``raw`` to ``store``; returns the per-snapshot summary.
 
-    Running it again with the same ``now`` after a failure rewrites the same
-    load folders, so the store ends as after one clean run.
+    Running it again with the same ``now`` after a failure takes the place of the
+    failed attempt, so the store ends as after one clean run.
     """
     plan = plan_load(store.base_for(now), raw, now, checkpoint=checkpoint, links=links, order=order)
     try:
@@ -34,6 +38,30 @@ def sync_store(
         plan.release()
 
 
+def sync_new(
+    store: ParquetCatalogStore, raw: DataFrame, now: datetime, before: datetime | None = None, **options
+) -> DataFrame:
+    """Apply the snapshots of ``raw`` that no other run of the store took; returns their summary.
+
+    With ``before``, only snapshots whose last page had landed by then are taken,
+    and the rest is left for a later run.
+    """
+    taken = store.runs(exclude_run=clock.run_tag(now)).select("snapshot_id").distinct()
+    new = raw.groupBy("snapshot_id").agg(F.unix_micros(F.max("landed_at")).alias("last"))
+    if before is not None:
+        new = new.where(F.col("last") < round(clock.as_utc(before).timestamp() * 1_000_000))
+    new = new.join(taken, "snapshot_id", "left_anti").select("snapshot_id")
+    return sync_store(store, sized_join(raw, new, ["snapshot_id"], "left_semi"), now, **options)
+
+
+def open_store(spark: SparkSession, root: str, catalog: Catalog) -> ParquetCatalogStore:
+    """The store at ``root`` as earlier runs left it; a new one starts from ``catalog``."""
+    store = ParquetCatalogStore(spark, root)
+    if store.is_new():
+        store.attach(catalog)
+    return store
+
+
 def new_store(
     spark: SparkSession, catalog: Catalog, name: str = "catalog", root: str | None = None, copy: bool = True
 ) -> ParquetCatalogStore:
@@ -52,11 +80,6 @@ def new_store(
 
 def empty_catalog(spark: SparkSession, now: datetime) -> Catalog:
     """Freshly created tables: no rows, and records seeded with one row of total 0."""
-    from pyspark.sql import functions as F
-
-    from tagledger import schemas
-    from tagledger.functions import clock
-
     empty = {n: spark.createDataFrame([], schemas.TABLES[n]) for n in ("questions", "tags", "questions_tags")}
     seed = spark.range(1).select(
         F.lit(1).cast("long").alias("id"), F.lit(0).alias("total"), clock.stamp(now).alias("created_at")

@@ -76,12 +76,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Catalog:
-    """The four stored tables."""
+    """The four stored tables, and the folder they were read from, if any."""
 
     questions: DataFrame
     tags: DataFrame
     questions_tags: DataFrame
     records: DataFrame
+    folder: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -95,7 +96,7 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 def read_catalog(spark: SparkSession, folder: str) -> Catalog:
     """The stored catalog of a folder holding questions, tags, questions_tags and records."""
-    return Catalog(*(conform(read_table(spark, folder, n), n) for n in schemas.TABLES))
+    return Catalog(*(conform(read_table(spark, folder, n), n) for n in schemas.TABLES), folder=folder)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:

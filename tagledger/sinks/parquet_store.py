@@ -2,21 +2,23 @@
 
 Layout under ``root``::
 
-    {questions,tags,questions_tags,records}/run=<tag>/load_id=<n>/
-    {rejects,runs}/run=<tag>/
+    {questions,tags,questions_tags,records}/run=<tag>/attempt=<id>/load_id=<n>/
+    {rejects,runs}/run=<tag>/attempt=<id>/
+    base/                                     where attached tables lie, if any
 
 Load 0 holds the tables a store starts from; load n holds what the n-th loaded
-snapshot added.  Parquet has no transactions, so the ``records`` row of a load
-is its commit: it is written after every other table, and readers ignore load
-folders without a records row of the same run and load.  So what a failed run
-left behind stays hidden, also when a later run uses its load id.  A run reads only loads of *other* runs and numbers its own
-loads after them, so a retry of a failed run (same ``now``) recomputes the same
-load ids and overwrites its own partial output (dynamic partition overwrite)
-instead of anti-joining against it.
+snapshot added.  Nothing is ever overwritten: each attempt at writing a run has
+its own folders.  Parquet has no transactions, so the ``records`` rows of an
+attempt are its commit: they are written after everything else, and readers
+take of each run only the newest attempt that has them (an attempt that loaded
+no snapshot has none and counts once its summary in ``runs`` is written).  A
+run reads only loads of *other* runs and numbers its own after them, so a retry
+with the same ``now`` takes the place of the attempt before it.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from datetime import datetime
@@ -26,159 +28,149 @@ from pyspark.sql import functions as F
 
 from tagledger import schemas
 from tagledger.functions import clock
-from tagledger.operators.joins import sized_join
-from tagledger.session import Catalog, conform
+from tagledger.session import Catalog, conform, read_catalog
 
 TABLE_ORDER = ("questions", "tags", "questions_tags")
 INITIAL_RUN = "initial"
 
 
+def _new_attempt() -> str:
+    """A name that sorts after those of earlier attempts."""
+    return f"t{time.time_ns():020d}"
+
+
 class ParquetCatalogStore:
-    """``base``: stored tables attached as load 0 in place, instead of copied into the store."""
+    """The store at ``root``, new or written by earlier sessions."""
 
-    def __init__(self, spark: SparkSession, root: str, base: Catalog | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.base = base
+        self.base = None
+        if self._exists("base"):
+            self.base = read_catalog(spark, spark.read.parquet(self.path("base")).first().folder)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _write(self, df: DataFrame, name: str) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run", "load_id")
-            .parquet(self.path(name))
-        )
+    def _exists(self, name: str) -> bool:
+        """Whether a table folder exists (a metadata call on the driver, no job)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        conf = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return bool(path.getFileSystem(conf).exists(path))
 
-    def initialize(self, catalog: Catalog) -> None:
-        """Write ``catalog`` as load 0, records last."""
-        for name in TABLE_ORDER:
-            self._write_initial(catalog, name)
-        self._write_initial(catalog, "records")
+    def is_new(self) -> bool:
+        return self.base is None and not self._exists("records")
 
-    def _write_initial(self, catalog: Catalog, name: str) -> None:
-        rows = conform(catalog.table(name), name)
-        self._write(rows.withColumns({"run": F.lit(INITIAL_RUN), "load_id": F.lit(0).cast("long")}), name)
+    def _write(self, df: DataFrame, name: str, run: str, attempt: str) -> None:
+        parts = ["run", "attempt"] + (["load_id"] if name in schemas.TABLES else [])
+        tagged = df.withColumns({"run": F.lit(run), "attempt": F.lit(attempt)})
+        tagged.write.mode("append").partitionBy(*parts).parquet(self.path(name))
 
     def _read(self, name: str) -> DataFrame:
-        """Read a stored table with its schema, so that an empty table reads as no rows."""
-        fields = {
-            "rejects": schemas.REJECTS.simpleString()[7:-1] + ",run:string",
-            "runs": schemas.SUMMARY + ", run STRING",
-        }
-        if name in fields:
-            ddl = fields[name].replace(":", " ")
+        """Every attempt's rows, read with the table's schema, so that an empty table reads as no rows."""
+        if name == "runs":
+            ddl = schemas.SUMMARY
         else:
-            ddl = schemas.TABLES[name].simpleString()[7:-1].replace(":", " ") + ",run string,load_id bigint"
+            ddl = (schemas.REJECTS if name == "rejects" else schemas.TABLES[name]).simpleString()[7:-1].replace(":", " ")
+        ddl += ", run STRING, attempt STRING" + (", load_id BIGINT" if name in schemas.TABLES else "")
         if not self._exists(name):
             return self.spark.createDataFrame([], ddl)
         return self.spark.read.schema(ddl).parquet(self.path(name))
 
+    def initialize(self, catalog: Catalog) -> None:
+        """Write ``catalog`` as load 0, records last."""
+        attempt = _new_attempt()
+        for name in (*TABLE_ORDER, "records"):
+            rows = conform(catalog.table(name), name).withColumn("load_id", F.lit(0).cast("long"))
+            self._write(rows, name, INITIAL_RUN, attempt)
+
     def attach(self, catalog: Catalog) -> None:
-        """Use ``catalog`` as load 0 where it is, and create the store's empty tables.
+        """Use stored tables as load 0 where they are, and remember their folder.
 
         A daily load then writes only its additions; the stored history is never
-        copied.
+        copied.  Tables without a folder of their own are copied after all.
         """
+        if catalog.folder is None:
+            self.initialize(catalog)
+            return
+        place = self.spark.range(1).select(F.lit(catalog.folder).alias("folder"))
+        place.write.parquet(self.path("base"))
         self.base = catalog
 
-    def _exists(self, name: str) -> bool:
-        """Whether a table folder exists (a metadata call on the driver, no job)."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        conf = self.spark._jsparkSession.sessionState().newHadoopConf()
-        return bool(path.getFileSystem(conf).exists(path))
+    def committed(self, exclude_run: str | None = None) -> list[str]:
+        """The attempt that counts of each run (optionally of all runs but one).
 
-    def _records(self) -> DataFrame:
-        return self._read("records")
-
-    def committed(self, exclude_run: str | None = None) -> DataFrame:
-        """Runs and load ids that have a records row (optionally not written by ``exclude_run``).
-
-        One row per load: a small table, broadcast into the semi-joins below.
+        One short name per run: as a list it prunes folders before a scan starts.
         """
-        rec = self._records()
+        with_records = self._read("records").select("run", "attempt").distinct()
+        loaded = F.bool_or(F.col("status") == "loaded").alias("loaded")
+        without = self._read("runs").groupBy("run", "attempt").agg(loaded).where("NOT loaded").drop("loaded")
+        done = with_records.unionByName(without)
         if exclude_run is not None:
-            rec = rec.filter(F.col("run") != F.lit(exclude_run))
-        return rec.select("run", "load_id").distinct()
-
-    def _committed_table(self, name: str, loads: DataFrame, exclude_run: str | None = None) -> DataFrame:
-        df = self._read(name)
-        if name == "records" and exclude_run is not None:
-            df = df.filter(F.col("run") != F.lit(exclude_run))
-        df = sized_join(df, loads, ["run", "load_id"], "left_semi")
-        if self.base is not None:
-            df = conform(self.base.table(name), name).withColumn("load_id", F.lit(0).cast("long")).unionByName(
-                df.select(*conform(df, name).columns, "load_id"))
-        return df
+            done = done.where(F.col("run") != exclude_run)
+        return [r.attempt for r in done.groupBy("run").agg(F.max("attempt").alias("attempt")).collect()]
+
+    def _of(self, name: str, attempts: list[str]) -> DataFrame:
+        return self._read(name).where(F.col("attempt").isin(attempts)).drop("attempt")
+
+    def _table(self, name: str, attempts: list[str]) -> DataFrame:
+        """A stored table with its ``load_id``."""
+        added = self._of(name, attempts).drop("run")
+        if self.base is None:
+            return added
+        return conform(self.base.table(name), name).withColumn("load_id", F.lit(0).cast("long")).unionByName(added)
 
     def read(self, exclude_run: str | None = None) -> Catalog:
         """The catalog of committed loads (with the attached base as load 0)."""
-        loads = self.committed(exclude_run)
-        return Catalog(**{n: conform(self._committed_table(n, loads, exclude_run), n) for n in (*TABLE_ORDER, "records")})
+        attempts = self.committed(exclude_run)
+        return Catalog(**{n: conform(self._table(n, attempts), n) for n in schemas.TABLES})
 
     def load_counts(self) -> DataFrame:
         """Rows per (table, load_id) of committed loads."""
-        loads = self.committed()
-        parts = []
-        for name in (*TABLE_ORDER, "records"):
-            df = self._committed_table(name, loads)
-            parts.append(df.groupBy("load_id").agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table"), F.col("load_id").cast("long"), "row_count"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        out, attempts = None, self.committed()
+        for name in schemas.TABLES:
+            counts = self._table(name, attempts).groupBy("load_id").agg(F.count(F.lit(1)).alias("row_count"))
+            part = counts.select(F.lit(name).alias("table"), "load_id", "row_count")
+            out = part if out is None else out.unionByName(part)
         return out
 
     def rejects(self) -> DataFrame:
-        return self._read("rejects")
-
-    def runs(self) -> DataFrame:
-        return self._read("runs")
+        return self._of("rejects", self.committed())
 
-    def next_load_id(self, run: str) -> int:
-        """The first load id free for ``run``: after every load of other runs."""
-        top = self._records().filter(F.col("run") != F.lit(run)).agg(F.max("load_id")).first()[0]
-        return int(top or 0) + 1
+    def runs(self, exclude_run: str | None = None) -> DataFrame:
+        """The per-snapshot summaries of committed runs, with their ``run``."""
+        return self._of("runs", self.committed(exclude_run))
 
     def write_load(self, plan, now: datetime, on_written: Callable[[str], None] | None = None) -> DataFrame:
-        """Write a planned load: tables, rejects, records (the commit), then the run summary.
+        """Write a planned load: tables, rejects and the run summary, then records (the commit).
 
         Returns the run's per-snapshot summary as written.
         """
-        run = clock.run_tag(now)
-        first = self.next_load_id(run)
-        load_id = (F.lit(first - 1) + F.col("seq")).cast("long").alias("load_id")
-        rejects = plan.rejects.withColumn("run", F.lit(run))
+        run, attempt = clock.run_tag(now), _new_attempt()
+        earlier = self._of("records", self.committed(exclude_run=run))
+        first = int(earlier.agg(F.max("load_id")).first()[0] or 0)
+        load_id = (F.lit(first) + F.col("seq")).cast("long").alias("load_id")
+        tables = {"questions": plan.questions, "tags": plan.tags, "questions_tags": plan.links, "records": plan.records}
+        frames = {n: df.select(*schemas.TABLES[n].fieldNames(), load_id) for n, df in tables.items()}
+        frames |= {"rejects": plan.rejects, "runs": plan.summary}
 
         def write_table(name: str) -> str:
-            if name == "rejects":
-                rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(
-                    self.path("rejects")
-                )
-            else:
-                df = {"questions": plan.questions, "tags": plan.tags, "questions_tags": plan.links}[name]
-                self._write(df.select(*conform(df, name).columns, F.lit(run).alias("run"), load_id), name)
+            self._write(frames[name], name, run, attempt)
             return name
 
-        # The four writes are independent Spark jobs: submit them together so
-        # they share the cluster, then commit with records once all succeeded.
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            for done in as_completed([pool.submit(write_table, n) for n in (*TABLE_ORDER, "rejects")]):
+        # Independent Spark jobs: submit them together so they share the
+        # cluster, then commit with records once all succeeded.
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            for done in as_completed([pool.submit(write_table, n) for n in (*TABLE_ORDER, "rejects", "runs")]):
                 name = done.result()
                 if on_written:
                     on_written(name)
-        records = plan.records.select(*schemas.RECORDS.fieldNames(), F.lit(run).alias("run"), load_id)
-        self._write(records, "records")
+        write_table("records")
         if on_written:
             on_written("records")
-        summary = plan.summary.withColumn("run", F.lit(run))
-        summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(
-            self.path("runs")
-        )
-        return self.runs().filter(F.col("run") == F.lit(run)).drop("run")
+        mine = (F.col("run") == run) & (F.col("attempt") == attempt)
+        return self._read("runs").where(mine).drop("run", "attempt")
 
     def base_for(self, now: datetime) -> Catalog:
         """The catalog a run at ``now`` starts from: committed loads of other runs."""

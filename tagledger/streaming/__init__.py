@@ -1,9 +1,9 @@
 """Structured Streaming jobs over landed pages.
 
-Landing delivers a snapshot's pages together (one file per snapshot), so a
-micro-batch holds whole snapshots; within a batch snapshots are applied in
-order of their last landing, then snapshot_id.  Each job writes its results
-with ``foreachBatch`` into folders keyed by batch id: a replayed batch
-overwrites its own output, and results read back every batch but skip those
-of the batch being rewritten.
+A snapshot's pages may arrive in several micro-batches.  Jobs that judge whole
+snapshots keep the pages until the last one has landed, then handle snapshots
+in order of their last landing, then snapshot_id (``whole_snapshots``).  Each
+job writes its results into folders keyed by a number that stays the same when
+work is repeated: the repetition replaces its own output, and results read
+back skip those of the step being rewritten.
 """

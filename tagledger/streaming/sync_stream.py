@@ -6,50 +6,42 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tagledger.functions import clock
 from tagledger.operators import checkpoint as cp
-from tagledger.plans.loading import sync_store
+from tagledger.plans.loading import sync_new
 from tagledger.plans.sync import APPEND, BY_LANDING
 from tagledger.sinks.parquet_store import ParquetCatalogStore
-from tagledger.streaming.common import run_available
+from tagledger.streaming.whole_snapshots import DELAY, run_whole_snapshots
 
 
-def batch_time(now: datetime, batch_id: int) -> datetime:
-    """The load time of a micro-batch: fixed per batch id, so a replay stamps the same rows."""
-    return clock.as_utc(now) + timedelta(seconds=batch_id)
+def step_time(now: datetime, step: int) -> datetime:
+    """The load time of a step: fixed per step, so that a repeated step stamps the same rows."""
+    return clock.as_utc(now) + timedelta(seconds=step)
 
 
 def sync_stream(
     stream: DataFrame,
     store: ParquetCatalogStore,
-    checkpoint_dir: str,
+    state: str,
     now: datetime,
     checkpoint: str = cp.OLDEST,
     links: str = APPEND,
     on_written: Callable[[str], None] | None = None,
+    delay: timedelta = DELAY,
+    finished: bool = True,
 ) -> DataFrame:
-    """Apply landed snapshots to ``store`` batch by batch until everything landed is applied.
+    """Apply landed snapshots to ``store`` once their last page has landed.
 
-    A snapshot whose id an earlier batch already judged (say, a page that landed
-    again) is not applied again.  If the job dies inside a batch, the restarted
-    stream replays that batch with the same batch id, hence the same load time
-    and run tag, and rewrites the batch's partial output.  ``on_written`` is
-    called after each table write.  Returns the per-snapshot summary of all runs.
+    See ``run_whole_snapshots`` for ``state``, ``delay`` and ``finished``.  If
+    the job dies while it loads, the restarted stream loads the same snapshots
+    with the same load time, which takes the place of the attempt cut short.
+    ``on_written`` is called after each table write.  Returns the per-snapshot
+    summary of all runs.
     """
-    spark = stream.sparkSession
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        at = batch_time(now, batch_id)
-        run = clock.run_tag(at)
-        try:
-            seen = store.runs().filter(F.col("run") != F.lit(run)).select("snapshot_id").distinct()
-            batch = batch.join(seen, "snapshot_id", "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-        sync_store(store, batch, at, checkpoint=checkpoint, links=links, order=BY_LANDING, on_written=on_written)
-
-    run_available(stream, apply, checkpoint_dir)
-    return spark.read.parquet(store.path("runs")).drop("run")
+
+    def apply(pages: DataFrame, step: int) -> None:
+        sync_new(store, pages, step_time(now, step), checkpoint=checkpoint, links=links, order=BY_LANDING, on_written=on_written)
+
+    run_whole_snapshots(stream, state, apply, delay, finished)
+    return store.runs().drop("run")

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from tagledger.jobs.load import daily_sync
 from tagledger.operators import report
 from tagledger.plans import loading
 from tagledger.plans.sync import plan_load
@@ -190,3 +191,47 @@ def test_rows_of_a_failed_load_stay_hidden_from_the_next_days_load(spark):
     loading.sync_store(store, raw, NOW + timedelta(days=1))
     assert tags_by_question(store.read()) == tags_by_question(clean.read())
     assert store.read().questions_tags.count() == clean.read().questions_tags.count()
+
+
+def test_only_some_tables_written_then_retried(spark):
+    raw = three_snapshots(spark)
+    clean, clean_summary = load(spark, raw)
+    store = loading.new_store(spark, empty_seeded(spark))
+    whole = store._write
+
+    def stop_at_links(df, name, run, attempt):
+        if name == "questions_tags":
+            raise RuntimeError("stop")
+        whole(df, name, run, attempt)
+
+    store._write = stop_at_links
+    with pytest.raises(RuntimeError):
+        loading.sync_store(store, raw, NOW)
+    store._write = whole
+    assert store.read().questions.count() == store.runs().count() == 0
+    # More has landed by the time of the retry: nothing of the first attempt may show.
+    summary = loading.sync_store(store, raw.filter("snapshot_id > 1"), NOW)
+    assert {r.snapshot_id for r in summary.collect()} == {2, 3}
+    assert store.read().records.count() == 3
+    loading.sync_new(store, raw, NOW + timedelta(days=1))
+    assert {r.snapshot_id for r in store.runs().collect()} == set(clean_summary)
+    assert store.read().questions_tags.count() == clean.read().questions_tags.count()
+
+
+def test_daily_runs_add_up_in_a_store_that_is_opened_again(spark, tmp_path):
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "store")
+    seeded = empty_seeded(spark)
+    for name in ("questions", "tags", "questions_tags", "records"):
+        seeded.table(name).write.parquet(f"{folder}/{name}")
+    raw = three_snapshots(spark)
+    clean, clean_summary = load(spark, raw)
+    taken = []
+    for day, landed in enumerate(("snapshot_id = 1", "snapshot_id > 1", "snapshot_id = 9")):
+        raw.filter(landed).write.mode("append").parquet(f"{folder}/api_responses")
+        taken.append({r.snapshot_id: r for r in daily_sync(spark, folder, root, NOW + timedelta(days=day)).collect()})
+    assert [set(t) for t in taken] == [{1}, {2, 3}, set()]
+    assert taken[0] | taken[1] == clean_summary
+    cat = loading.open_store(spark, root, seeded).read()
+    assert tags_by_question(cat) == tags_by_question(clean.read())
+    assert cat.questions_tags.count() == clean.read().questions_tags.count()
+    assert sorted(r.total for r in cat.records.collect()) == [0, 2, 3, 3]
