@@ -15,6 +15,7 @@ from tagledger.operators.joins import sized_join
 from tagledger.plans.sync import APPEND, BY_SNAPSHOT, plan_load
 from tagledger.session import Catalog, new_work_dir
 from tagledger.sinks.parquet_store import ParquetCatalogStore
+from tagledger.sources.paged import FetchPage, fetch_snapshot
 
 
 def sync_store(
@@ -54,6 +55,17 @@ def sync_new(
     return sync_store(store, sized_join(raw, new, ["snapshot_id"], "left_semi"), now, **options)
 
 
+def fetch_and_sync(
+    store: ParquetCatalogStore, fetch_page: FetchPage, snapshot_id: int, now: datetime, **options
+) -> DataFrame:
+    """Fetch the whole catalog from the paged API, then gate it and load it into ``store``.
+
+    ``options`` are those of ``sources.paged.read_pages``.  If a page can't be
+    fetched, an error is raised and nothing is stored.
+    """
+    return sync_store(store, fetch_snapshot(store.spark, fetch_page, snapshot_id, **options), now)
+
+
 def open_store(spark: SparkSession, root: str, catalog: Catalog) -> ParquetCatalogStore:
     """The store at ``root`` as earlier runs left it; a new one starts from ``catalog``."""
     store = ParquetCatalogStore(spark, root)
