@@ -195,3 +195,30 @@ def upsert_latest(candidates: DataFrame, stored: DataFrame, stamp: Column) -> Da
         F.when(is_new, stamp).otherwise(F.col("created_at")).alias("created_at"),
         F.when(is_new | (has_new & ~same), stamp).otherwise(F.col("updated_at")).alias("updated_at"),
     )
+
+
+def category_changes(fetches: DataFrame, listed: DataFrame) -> DataFrame:
+    """Questions listed, added, removed and first listed by each fetch of a category.
+
+    ``fetches`` has one row per (category, snapshot_id), ``listed`` one per
+    question_id in it.  Fetches are numbered within their category, so a
+    question was there before if its row before carries the number before.
+    """
+    by_category = Window.partitionBy("category").orderBy("snapshot_id")
+    numbered = fetches.withColumn("n", F.row_number().over(by_category))
+    in_category = Window.partitionBy("category", "question_id").orderBy("n")
+    first = listed.groupBy("question_id").agg(F.min("snapshot_id").alias("first_id"))
+    seen = sized_join(listed, numbered, ["category", "snapshot_id"], "inner", salt_by=F.col("question_id")).join(first, "question_id")
+    seen = seen.select(
+        "category", "n",
+        (~F.lag("n").over(in_category).eqNullSafe(F.col("n") - 1)).alias("is_added"),
+        (~F.lead("n").over(in_category).eqNullSafe(F.col("n") + 1)).alias("is_last"),
+        (F.col("snapshot_id") == F.col("first_id")).alias("is_first"),
+    )
+    counts = seen.groupBy("category", "n").agg(
+        F.count(F.lit(1)).alias("listed"), F.count_if("is_added").alias("added"),
+        F.count_if("is_last").alias("lost_next"), F.count_if("is_first").alias("first_listed"),
+    )
+    per_fetch = numbered.join(counts, ["category", "n"], "left").fillna(0)
+    removed = F.coalesce(F.lag("lost_next").over(by_category), F.lit(0)).alias("removed")
+    return per_fetch.select("category", "snapshot_id", "listed", "added", removed, "first_listed")
