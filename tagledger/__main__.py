@@ -16,10 +16,10 @@ import sys
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from tagledger.jobs import history, landed, load, stored, streams
+from tagledger.jobs import categories, history, landed, load, stored, streams
 from tagledger.session import build_session
 
-MODULES = (load, landed, stored, history, streams)
+MODULES = (load, landed, stored, history, streams, categories)
 
 
 def jobs() -> dict[str, Callable]:
