@@ -24,7 +24,7 @@ def changes_between_fetches(raw: DataFrame) -> DataFrame:
     """``category_changes`` of landed rows (category, snapshot_id, skip, body, landed_at)."""
     # The pair of category and id stands for the snapshot while pages are judged.
     fetch = F.struct("category", F.col("snapshot_id").cast("long").alias("snapshot_id"))
-    pages, health = landed.decoded_snapshots(raw.withColumn("snapshot_id", fetch).drop("category"), materialize=True)
-    listed = el.listings(el.explode_questions(landed.good_pages(pages, health)), fields=[])
+    pages, health = landed.good_snapshots(raw.withColumn("snapshot_id", fetch).drop("category"))
+    listed = el.listings(el.explode_questions(pages), fields=[])
     return history.category_changes(
         health.where("good").select("snapshot_id.*"), listed.select("snapshot_id.*", "question_id"))

@@ -14,8 +14,7 @@ from tagledger.sources import landed
 
 
 def _decoded(spark: SparkSession, folder: str):
-    pages, health = landed.decoded_snapshots(read_landed(spark, folder), materialize=True)
-    return landed.good_pages(pages, health), health
+    return landed.good_snapshots(read_landed(spark, folder))
 
 
 def listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,12 +93,9 @@ def tag_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_questions_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct question ids over all listings, by a HyperLogLog++ sketch (1% error).
-
-    The pages are decoded for the verdicts and again for the ids, which writes nothing.
-    """
-    pages, health = landed.decoded_snapshots(read_landed(spark, folder))
-    items = el.explode_questions(landed.good_pages(pages, health)).select(
+    """Distinct question ids over all listings, by a HyperLogLog++ sketch (1% error)."""
+    pages, _ = _decoded(spark, folder)
+    items = el.explode_questions(pages).select(
         ids.loose_int32(F.col("question_id_text")).alias("question_id")
     )
     return items.agg(F.approx_count_distinct("question_id", rsd=0.01).cast("double").alias("estimate"))

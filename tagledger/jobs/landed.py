@@ -9,13 +9,12 @@ from tagledger import schemas
 from tagledger.functions import ids, text
 from tagledger.operators import elements as el
 from tagledger.operators.joins import fits
-from tagledger.session import new_work_dir, read_landed
+from tagledger.session import kept, new_work_dir, read_landed
 from tagledger.sources import landed
 
 
 def _good_pages(spark: SparkSession, folder: str) -> DataFrame:
-    pages, health = landed.decoded_snapshots(read_landed(spark, folder), materialize=True)
-    return landed.good_pages(pages, health)
+    return landed.good_snapshots(read_landed(spark, folder))[0]
 
 
 def good_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,13 +24,12 @@ def good_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Pages of good snapshots: snapshot_id, skip, total and the number of questions."""
-    return landed.snapshot_pages(read_landed(spark, folder), materialize=True)
+    return landed.snapshot_pages(read_landed(spark, folder))
 
 
 def bad_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots rejected whole, and why; each is also written as a bad_document reject."""
-    _, health = landed.decoded_snapshots(read_landed(spark, folder))
-    bad = landed.bad_snapshots(health)
+    bad = landed.bad_snapshots(landed.snapshot_health(read_landed(spark, folder)))
     path = new_work_dir(spark, "bad-documents")
     bad.select(
         "snapshot_id", F.lit(None).cast("long").alias("q_pos"), F.lit(None).cast("int").alias("t_pos"),
@@ -123,19 +121,15 @@ def long_value_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_total_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per good snapshot: claimed total against the elements it lists."""
-    pages = _good_pages(spark, folder)
-    per_page = pages.select("snapshot_id", "total", F.posexplode_outer("questions").alias("i", "q")).select(
-        "snapshot_id", "total", "i",
-        F.when(F.col("i").isNotNull(), text.zero_text(F.col("q.frontendQuestionId"))).alias("id_text"),
-    )
-    counts = pages.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("pages"), F.first("total").alias("total"))
-    elems = per_page.groupBy("snapshot_id").agg(
-        F.count("i").alias("elements"),
-        F.countDistinct(F.when(F.col("id_text") != "", F.col("id_text"))).alias("distinct_ids"),
-    )
-    return counts.join(elems, "snapshot_id").select(
-        "snapshot_id", "total", "pages", "elements", "distinct_ids", (F.col("total") - F.col("elements")).alias("drift")
-    )
+    pages = _good_pages(spark, folder).select("snapshot_id", "skip", "total", F.posexplode_outer("questions").alias("i", "q"))
+    id_text = F.when(F.col("i").isNotNull(), text.zero_text(F.col("q.frontendQuestionId")))
+    # Per id text first, so that a snapshot's distinct ids are counted without gathering them.
+    per_id = pages.groupBy("snapshot_id", "total", id_text.alias("id_text")).agg(
+        F.count("i").alias("elements"), F.count_if(F.coalesce(F.col("i"), F.lit(0)) == 0).alias("pages"))
+    counts = per_id.groupBy("snapshot_id", "total").agg(
+        F.sum("pages").alias("pages"), F.sum("elements").alias("elements"), F.count_if(F.col("id_text") != "").alias("distinct_ids"))
+    return counts.select(
+        "snapshot_id", "total", "pages", "elements", "distinct_ids", (F.col("total") - F.col("elements")).alias("drift"))
 
 
 def duplicate_page_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +171,7 @@ def snapshot_page_gaps(spark: SparkSession, folder: str) -> DataFrame:
     Columns: snapshot_id, skip, n_questions, next_skip (null if none follows), issue
     ('gap' or 'overlap').
     """
-    pages = landed.snapshot_pages(read_landed(spark, folder)).select("snapshot_id", "skip", "n_questions")
+    pages = kept(landed.snapshot_pages(read_landed(spark, folder)).select("snapshot_id", "skip", "n_questions"), "page-sizes")
     pages = pages.withColumn("end", F.col("skip") + F.col("n_questions"))
     last = pages.groupBy("snapshot_id").agg(F.max("skip").alias("_last"))
     starts = pages.select("snapshot_id", F.col("skip").alias("next_skip"))

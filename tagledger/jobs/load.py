@@ -14,15 +14,14 @@ from tagledger.jobs import DEFAULT_NOW
 from tagledger.operators import checkpoint as cp
 from tagledger.operators import report
 from tagledger.plans import loading
-from tagledger.plans.sync import APPEND, DISTINCT, plan_load
+from tagledger.plans.sync import APPEND, DISTINCT, LoadPlan
 from tagledger.session import new_work_dir, read_catalog, read_landed
-from tagledger.sources import landed
 
 CATALOG_ZONE = timezone(timedelta(hours=CATALOG_OFFSET_HOURS))
 RUN_TIMES = tuple(datetime(2026, month, day, tzinfo=CATALOG_ZONE) for month, day in ((6, 21), (7, 11), (8, 10)))
 
 def _plan(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW, **options):
-    return plan_load(read_catalog(spark, folder), read_landed(spark, folder), now, **options)
+    return LoadPlan(read_catalog(spark, folder), read_landed(spark, folder), now, **options)
 
 
 def daily_sync(spark: SparkSession, folder: str, store_root: str, now: datetime) -> DataFrame:
@@ -136,10 +135,7 @@ def catalog_load_retry(spark: SparkSession, folder: str, now: datetime = DEFAULT
 
 
 def _gate(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
-    _, health = landed.decoded_snapshots(read_landed(spark, folder))
-    good = health.filter("good").select("snapshot_id", "total")
-    gate = cp.change_gate(good, read_catalog(spark, folder).records, checkpoint, [F.col("snapshot_id")])
-    return gate.select("snapshot_id", "total", "passes")
+    return _plan(spark, folder, checkpoint=checkpoint).gate.select("snapshot_id", "total", "passes")
 
 
 def change_gate(spark: SparkSession, folder: str) -> DataFrame:

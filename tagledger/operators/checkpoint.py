@@ -9,9 +9,11 @@ whose total did not change since the last loaded one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagledger.operators.numbering import with_previous
+
 OLDEST = "oldest"
 LATEST = "latest"
 
@@ -37,17 +39,11 @@ def checkpoint_read(records: DataFrame, checkpoint: str = OLDEST) -> DataFrame:
 def checkpoint_history(records: DataFrame) -> DataFrame:
     """The log in the order the gate reads it, with the change from the previous row.
 
-    The log holds one row per load; it is ordered with a single-partition
-    window, which is fine for a log of that size.
+    Rows without created_at come last.
     """
-    w = Window.orderBy(F.col("created_at").asc_nulls_last(), F.col("id"))
-    return records.select(
-        "id",
-        "total",
-        "created_at",
-        F.row_number().over(w).cast("long").alias("seq"),
-        (F.col("total") - F.lag("total").over(w)).cast("int").alias("change"),
-    )
+    log = records.select("id", "total", "created_at", F.col("created_at").isNull().alias("_undated"))
+    ordered = with_previous(log, ["_undated", "created_at", "id"], {"total": "_before"}, name="seq")
+    return ordered.select("id", "total", "created_at", "seq", (F.col("total") - F.col("_before")).cast("int").alias("change"))
 
 
 def change_gate(good: DataFrame, records: DataFrame, checkpoint: str = OLDEST, order: list[str] | None = None) -> DataFrame:
@@ -59,13 +55,11 @@ def change_gate(good: DataFrame, records: DataFrame, checkpoint: str = OLDEST, o
     the checkpoint after any snapshot equals its total - 1 (a passing snapshot
     sets it, a skipped one already equals it), so a snapshot passes when its
     total differs from the previous snapshot's, and the first compares with the
-    newest stored row.  That walk is a ``lag`` over one row per snapshot.
+    newest stored row.
     """
-    value = checkpoint_read(records, checkpoint).scalar().cast("long")  # a one-row aggregate
+    value = F.lit(checkpoint_read(records, checkpoint).first()[0]).cast("long")
     if checkpoint == LATEST:
-        w = Window.orderBy(*(order or ["snapshot_id"]))
-        prev = F.coalesce(F.lag(F.col("total") - 1).over(w), value)
-        passes = (F.col("total") - 1) != prev
-    else:
-        passes = (F.col("total") - 1) != value
-    return good.withColumn("passes", passes)
+        walked = with_previous(good, order or ["snapshot_id"], {"total": "_before"})
+        passes = (F.col("total") - 1) != F.coalesce(F.col("_before") - 1, value)
+        return walked.withColumn("passes", passes).select(*good.columns, "passes")
+    return good.withColumn("passes", (F.col("total") - 1) != value)

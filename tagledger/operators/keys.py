@@ -1,5 +1,5 @@
 """Key operations that the stored tables' constraints performed: insert if
-absent, foreign keys checked at insert time, serial ids, cascading deletes.
+absent, foreign keys checked at insert time, cascading deletes.
 
 Parquet tables carry no constraints, so each is expressed with joins and
 aggregates over explicit positions.  A position is a struct that compares field
@@ -8,7 +8,7 @@ by field, so ``min`` over it picks the first occurrence in load order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagledger.operators.joins import sized_join
@@ -67,24 +67,6 @@ def parent_exists(
     return joined.withColumn(flag, found).drop("_pk", "_hit", "_ppos")
 
 
-def surrogate_ids(rows: DataFrame, base: DataFrame, order: list[str], bucket_cols: list[str], id_col: str = "id") -> DataFrame:
-    """Number rows 1, 2, ... after ``base`` (one row, column ``base``) in ``order``.
-
-    A global row_number would send every row to one task.  Instead rows are
-    cut into buckets (``bucket_cols``, a prefix of the order), each bucket's
-    offset is a running sum over the small table of bucket counts, and rows are
-    numbered within their bucket by a partitioned window.
-    """
-    counts = rows.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(*bucket_cols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *bucket_cols, (base.scalar() + F.coalesce(F.sum("_n").over(w), F.lit(0))).alias("_offset")
-    )
-    within = Window.partitionBy(*bucket_cols).orderBy(*order)
-    numbered = sized_join(rows, offsets, bucket_cols, "inner")
-    return numbered.withColumn(id_col, (F.col("_offset") + F.row_number().over(within)).cast("long")).drop("_offset")
-
-
 def cascade_delete(children: DataFrame, removed: DataFrame, child_key: str, key: str = "id") -> DataFrame:
     """Children left after deleting the ``removed`` parents; a null child key stays."""
     gone = removed.select(F.col(key).alias("_gone")).dropna().distinct()

@@ -68,18 +68,19 @@ def apply_requests(questions: DataFrame, tags: DataFrame, links: DataFrame, requ
     q_exists = questions.select(F.col("id").cast("string").alias("_target"), F.lit("question").alias("kind"), F.lit(True).alias("_exists"))
     t_exists = tags.select(F.col("id").alias("_target"), F.lit("tag").alias("kind"), F.lit(True).alias("_exists"))
     found = t.join(q_exists.unionByName(t_exists), ["kind", "_target"], "left")
-    q_links = links.filter(F.col("question_id").isNotNull()).groupBy(F.col("question_id").cast("string").alias("_target")).agg(
-        F.count(F.lit(1)).alias("_n")).withColumn("kind", F.lit("question"))
-    t_links = links.filter(F.col("tag_id").isNotNull()).groupBy(F.col("tag_id").alias("_target")).agg(
-        F.count(F.lit(1)).alias("_n")).withColumn("kind", F.lit("tag"))
-    counted = sized_join(found, q_links.unionByName(t_links), ["kind", "_target"], "left")
     status = (
         F.when(F.col("_rank") > 1, F.lit("duplicate"))
         .when(F.col("_exists"), F.lit("applied"))
         .otherwise(F.lit("not_found"))
     )
-    return counted.select(
-        "request_id",
-        status.alias("status"),
-        F.when(status == "applied", F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("links_removed"),
-    )
+    judged = found.select("request_id", "kind", "_target", status.alias("status"))
+    # Only links of applied requests are counted, and each target has at most one such request.
+    ends = links.select("id", F.explode(F.array(
+        F.struct(F.lit("question").alias("kind"), F.col("question_id").cast("string").alias("_target")),
+        F.struct(F.lit("tag").alias("kind"), F.col("tag_id").alias("_target")),
+    )).alias("end")).select("id", "end.*")
+    applied = judged.filter("status = 'applied'").drop("status")
+    removed = sized_join(ends, applied, ["kind", "_target"], "inner", salt_by=F.col("id")).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("_n"))
+    return judged.join(removed, "request_id", "left").select(
+        "request_id", "status", F.coalesce("_n", F.lit(0)).cast("long").alias("links_removed"))

@@ -12,7 +12,7 @@ from tagledger import schemas
 from tagledger.functions import clock
 from tagledger.operators import checkpoint as cp
 from tagledger.operators.joins import sized_join
-from tagledger.plans.sync import APPEND, BY_SNAPSHOT, plan_load
+from tagledger.plans.sync import APPEND, BY_SNAPSHOT, LoadPlan
 from tagledger.session import Catalog, new_work_dir
 from tagledger.sinks.parquet_store import ParquetCatalogStore
 from tagledger.sources.paged import FetchPage, fetch_snapshot
@@ -32,7 +32,7 @@ def sync_store(
     Running it again with the same ``now`` after a failure takes the place of the
     failed attempt, so the store ends as after one clean run.
     """
-    plan = plan_load(store.base_for(now), raw, now, checkpoint=checkpoint, links=links, order=order)
+    plan = LoadPlan(store.base_for(now), raw, now, checkpoint=checkpoint, links=links, order=order)
     try:
         return store.write_load(plan, now, on_written)
     finally:

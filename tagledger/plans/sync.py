@@ -17,58 +17,26 @@ snapshot (apart from timestamps), while Spark partitions every step.
 
 from __future__ import annotations
 
-from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagledger.functions import clock
 from tagledger.operators import checkpoint as cp
 from tagledger.operators import elements as el
 from tagledger.operators import keys
-from tagledger.operators.joins import sized_join
-from tagledger.session import Catalog, shared_root
+from tagledger.operators.numbering import number_rows
+from tagledger.session import Catalog, delete_work_dir, kept, new_work_dir
 from tagledger.sources import landed
 
 APPEND = "append"
 DISTINCT = "distinct"
 BY_SNAPSHOT = "snapshot_id"
 BY_LANDING = "landed"
-
-# Question positions per numbering bucket of the link ids.
-ID_BUCKET = 4096
-
-
-@dataclass
-class LoadPlan:
-    """The additions, rejects and verdicts of one load, as lazy DataFrames."""
-
-    health: DataFrame  # one row per snapshot_id: verdict and totals
-    gate: DataFrame  # one row per good snapshot: total, passes
-    passing: DataFrame  # one row per applied snapshot: snapshot_id, seq
-    items: DataFrame  # question elements of passing snapshots, checked
-    mentions: DataFrame  # tag mentions of strict-id questions, checked
-    questions: DataFrame  # added questions (stored columns + snapshot_id, seq, pos)
-    tags: DataFrame  # added tags
-    link_checks: DataFrame  # every link candidate with its reason
-    links: DataFrame  # added links with positions and ids
-    records: DataFrame  # added checkpoint rows (+ snapshot_id, seq)
-    rejects: DataFrame
-    summary: DataFrame
-
-    def release(self) -> None:
-        """Nothing is held in executor memory: intermediates are reliable checkpoints
-        in the shared folder, which Spark's cleaner can remove once unreferenced."""
-
-
-def _order_cols(order: str) -> list:
-    if order == BY_SNAPSHOT:
-        return [F.col("snapshot_id")]
-    if order == BY_LANDING:
-        return [F.col("last_landed"), F.col("snapshot_id")]
-    raise ValueError(f"order must be {BY_SNAPSHOT!r} or {BY_LANDING!r}")
+ORDERS = {BY_SNAPSHOT: ["snapshot_id"], BY_LANDING: ["last_landed", "snapshot_id"]}
 
 
 def _pos(t_pos=None):
@@ -79,164 +47,148 @@ def _pos(t_pos=None):
     )
 
 
-def plan_load(
-    catalog: Catalog,
-    raw: DataFrame,
-    now: datetime,
-    checkpoint: str = cp.OLDEST,
-    links: str = APPEND,
-    order: str = BY_SNAPSHOT,
-    persist: bool = True,
-) -> LoadPlan:
-    """Plan one load of the landed rows ``raw`` onto ``catalog``."""
-    if links not in (APPEND, DISTINCT):
-        raise ValueError(f"links must be {APPEND!r} or {DISTINCT!r}")
-    # Independent checkpoints run as concurrent Spark jobs; the pool is always
-    # drained, also when a step fails.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        return _plan(pool, catalog, raw, now, checkpoint, links, order, persist)
-
-
-def _plan(
-    pool: ThreadPoolExecutor,
-    catalog: Catalog,
-    raw: DataFrame,
-    now: datetime,
-    checkpoint: str,
-    links: str,
-    order: str,
-    persist: bool,
-) -> LoadPlan:
-    stamp = clock.stamp(now)
-    pages = landed.landed_pages(raw)
-
-    if persist:
-        shared_root(raw.sparkSession)
-
-    def keep(df: DataFrame) -> DataFrame:
-        # A reliable checkpoint in the shared folder: later steps and every
-        # table write reuse it instead of recomputing the decode, and its short
-        # lineage survives the loss of an executor.
-        return df.checkpoint(eager=True) if persist else df
-
-    def keep_async(df: DataFrame) -> Future:
-        return pool.submit(keep, df)
-
-    base_link_f = pool.submit(_base, catalog.questions_tags, persist)
-    base_rec_f = pool.submit(_base, catalog.records, persist)
-
-    pages = keep(pages)
-    health = landed.snapshot_health(pages)
-    good = health.filter("good").select("snapshot_id", "total", "last_landed")
-    order_cols = _order_cols(order)
-    gate = cp.change_gate(good, catalog.records, checkpoint, order_cols)
-    # One row per snapshot with its verdict, gate and apply rank (a window over
-    # that small table), kept as a single checkpoint.
-    ranked = gate.filter("passes").select(
-        "snapshot_id", F.row_number().over(Window.orderBy(*order_cols)).cast("long").alias("seq")
-    )
-    snapshots = keep(
-        health.join(gate.select("snapshot_id", "passes"), "snapshot_id", "left").join(ranked, "snapshot_id", "left")
-    )
-    health = snapshots.select(*(c for c in snapshots.columns if c not in ("passes", "seq")))
-    gate = snapshots.filter("good").select("snapshot_id", "total", "last_landed", "passes")
-    passing = snapshots.filter(F.col("seq").isNotNull()).select("snapshot_id", "total", "seq")
+def _largest_id(table: DataFrame) -> int:
+    return table.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).first()[0]
 
-    applied = sized_join(pages, passing.select("snapshot_id", "seq"), ["snapshot_id"], "inner", salt_by=F.col("skip"))
-    items = keep(el.question_checks(el.explode_questions(applied, keep=("seq",))).withColumn("pos", _pos(-1)))
 
-    # Questions: the first valid element per converted id, if the id is not stored.
-    q_cands = items.filter(F.col("reason").isNull()).select(
-        F.col("id").cast("long").alias("id"),
-        "pos",
-        "snapshot_id",
-        "seq",
-        F.col("checked_title").alias("title"),
-        F.col("checked_slug").alias("slug"),
-        F.col("checked_difficulty").alias("difficulty"),
-    )
-    new_questions_f = keep_async(keys.insert_if_absent(
-        catalog.questions, q_cands, ["id"], "pos", ["snapshot_id", "seq", "title", "slug", "difficulty"]
-    ).select("id", "title", "slug", "difficulty", stamp.alias("created_at"), stamp.alias("updated_at"), "snapshot_id", "seq", "pos"))
-
-    # Tags and links come from elements whose id is a strict 64-bit integer.
-    strict = el.numeric_id_filter(items.drop("id", "reason", "pos"))
-    mentions = keep(el.link_checks(el.tag_checks(el.explode_tags(strict, keep=("seq", "question_id")))).withColumn("pos", _pos()))
-
-    t_cands = mentions.filter(F.col("reason").isNull()).select(
-        F.col("checked_id").alias("id"), "pos", "snapshot_id", "seq", F.col("checked_name").alias("name")
-    )
-    new_tags = keys.insert_if_absent(catalog.tags, t_cands, ["id"], "pos", ["snapshot_id", "seq", "name"]).select(
-        "id", "name", stamp.alias("created_at"), stamp.alias("updated_at"), "snapshot_id", "seq", "pos"
-    )
-    new_tags = keep(new_tags)
-    new_questions = new_questions_f.result()
-
-    # Link candidates: column checks, then foreign keys at the moment of writing.
-    candidates = mentions.filter(F.col("link_reason").isNull()).select(
-        "snapshot_id", "q_pos", "t_pos", "seq", "pos", "question_id", "tag_id",
-        F.col("link_question_id").cast("long").alias("link_question_id"),
-        F.col("checked_tag_id").alias("link_tag_id"),
-    )
-    with_q = keys.parent_exists(
-        candidates, catalog.questions.select("id"), new_questions.select("id", "pos"),
-        "id", "link_question_id", "pos", strictly_before=True, flag="question_ok",
-    )
-    with_t = keys.parent_exists(
-        with_q, catalog.tags.select("id"), new_tags.select("id", "pos"),
-        "id", "link_tag_id", "pos", strictly_before=False, flag="tag_ok",
-        skewed=True, salt_by=F.col("q_pos"),
-    )
-    fk = keep(with_t.withColumn(
-        "fk_reason",
-        F.when(~F.col("question_ok"), F.lit("missing_question")).when(~F.col("tag_ok"), F.lit("missing_tag")),
-    ))
-    accepted = fk.filter(F.col("fk_reason").isNull()).select(
-        "snapshot_id", "q_pos", "t_pos", "seq", "pos",
-        F.col("link_question_id").alias("question_id"), F.col("link_tag_id").alias("tag_id"),
-    )
-    if links == DISTINCT:
-        first = keys.first_by_position(accepted, ["question_id", "tag_id"], "pos", ["snapshot_id", "q_pos", "t_pos", "seq"])
-        stored_pairs = catalog.questions_tags.select("question_id", "tag_id").dropna()
-        accepted = first.join(stored_pairs, ["question_id", "tag_id"], "left_anti")
-
-    base_link = base_link_f.result()
-    bucketed = accepted.withColumn("_bucket", F.floor(F.col("q_pos") / F.lit(ID_BUCKET)))
-    new_links = keys.surrogate_ids(bucketed, base_link, ["q_pos", "t_pos"], ["seq", "_bucket"]).select(
-        "id", "question_id", "tag_id", stamp.alias("created_at"), stamp.alias("updated_at"),
-        "snapshot_id", "q_pos", "t_pos", "seq",
-    )
-    new_links_f = keep_async(new_links)
-    base_rec = base_rec_f.result()
-    new_records = passing.select(
-        (base_rec.scalar() + F.col("seq")).alias("id"),
-        (F.col("total") - 1).cast("int").alias("total"),
-        stamp.alias("created_at"),
-        "snapshot_id",
-        "seq",
-    )
+class LoadPlan:
+    """One load of the landed rows ``raw`` onto ``catalog``, step by step.
 
-    rejects = _rejects(health, items, mentions, fk)
-    new_links = new_links_f.result()
-    summary = _summary(health, gate, new_questions, new_tags, new_links, rejects)
-    return LoadPlan(
-        health=health, gate=gate, passing=passing, items=items, mentions=mentions,
-        questions=new_questions, tags=new_tags, link_checks=fk, links=new_links,
-        records=new_records, rejects=rejects, summary=summary
-    )
+    Each step runs when it is first asked for, and only after the steps that it
+    needs.  A step that others use again is kept as Parquet in the shared folder.
+    """
 
+    def __init__(
+        self,
+        catalog: Catalog,
+        raw: DataFrame,
+        now: datetime,
+        checkpoint: str = cp.OLDEST,
+        links: str = APPEND,
+        order: str = BY_SNAPSHOT,
+    ):
+        if links not in (APPEND, DISTINCT):
+            raise ValueError(f"links must be {APPEND!r} or {DISTINCT!r}")
+        if order not in ORDERS:
+            raise ValueError(f"order must be one of {list(ORDERS)}")
+        self.catalog, self.raw, self.stamp = catalog, raw, clock.stamp(now)
+        self.checkpoint, self.link_mode, self.order = checkpoint, links, ORDERS[order]
+        self.work = new_work_dir(raw.sparkSession, "load")
 
-def _base(table: DataFrame, eager: bool) -> DataFrame:
-    """One row, ``base``: the largest stored id, 0 if none.
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return kept(df, name, self.work)
 
-    Taken before anything is written (``eager``), so that a load rewriting its
-    own folders never reads a table it is overwriting.
-    """
-    base = table.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("base"))
-    if eager:
-        value = base.first()[0]
-        return table.sparkSession.range(1).select(F.lit(value).cast("long").alias("base"))
-    return base
+    def release(self) -> None:
+        """Delete the kept steps; the plan's DataFrames can't be read any more."""
+        delete_work_dir(self.raw.sparkSession, self.work)
+
+    @cached_property
+    def health(self) -> DataFrame:
+        """One row per snapshot_id: its verdict and total."""
+        return landed.snapshot_health(self.raw)
+
+    @cached_property
+    def gate(self) -> DataFrame:
+        """One row per good snapshot: total, last_landed and whether it passes."""
+        good = self.health.filter("good").select("snapshot_id", "total", "last_landed")
+        return cp.change_gate(good, self.catalog.records, self.checkpoint, self.order)
+
+    @cached_property
+    def passing(self) -> DataFrame:
+        """One row per applied snapshot: snapshot_id, total and ``seq``, its rank in apply order."""
+        passing = self.gate.filter("passes").drop("passes")
+        return self._keep(number_rows(passing, self.order, "seq", self.work).drop("last_landed"), "passing")
+
+    @cached_property
+    def items(self) -> DataFrame:
+        """The checked question elements of applied snapshots."""
+        pages = landed.good_pages(self.raw, self.passing, keep=("seq",))
+        checked = el.question_checks(el.explode_questions(pages, keep=("seq",))).withColumn("pos", _pos(-1))
+        return self._keep(checked.select(
+            "snapshot_id", "seq", "q_pos", "pos", "question_id_text", "title", "title_slug", "difficulty", "topic_tags",
+            "id", "checked_title", "checked_slug", "checked_difficulty", "reason",
+        ), "items")
+
+    @cached_property
+    def questions(self) -> DataFrame:
+        """Added questions: the first valid element per converted id, if the id is not stored."""
+        candidates = self.items.filter(F.col("reason").isNull()).select(
+            F.col("id").cast("long").alias("id"), "pos", "snapshot_id", "seq",
+            F.col("checked_title").alias("title"), F.col("checked_slug").alias("slug"),
+            F.col("checked_difficulty").alias("difficulty"),
+        )
+        new = keys.insert_if_absent(
+            self.catalog.questions, candidates, ["id"], "pos", ["snapshot_id", "seq", "title", "slug", "difficulty"])
+        return self._keep(new.withColumns({"created_at": self.stamp, "updated_at": self.stamp}), "questions")
+
+    @cached_property
+    def mentions(self) -> DataFrame:
+        """The checked tag mentions of elements whose id is a strict 64-bit integer."""
+        strict = el.numeric_id_filter(self.items.drop("id", "reason", "pos"))
+        mentions = el.explode_tags(strict, keep=("seq", "question_id"))
+        return el.link_checks(el.tag_checks(mentions)).withColumn("pos", _pos())
+
+    @cached_property
+    def tags(self) -> DataFrame:
+        """Added tags: the first valid mention per tag id, if the id is not stored."""
+        candidates = self.mentions.filter(F.col("reason").isNull()).select(
+            F.col("checked_id").alias("id"), "pos", "snapshot_id", "seq", F.col("checked_name").alias("name"))
+        new = keys.insert_if_absent(self.catalog.tags, candidates, ["id"], "pos", ["snapshot_id", "seq", "name"])
+        return self._keep(new.withColumns({"created_at": self.stamp, "updated_at": self.stamp}), "tags")
+
+    @cached_property
+    def link_checks(self) -> DataFrame:
+        """Every link candidate, with the parent it misses at the moment it is written."""
+        candidates = self.mentions.filter(F.col("link_reason").isNull()).select(
+            "snapshot_id", "q_pos", "t_pos", "seq", "pos", "question_id", "tag_id",
+            F.col("link_question_id").cast("long").alias("link_question_id"),
+            F.col("checked_tag_id").alias("link_tag_id"),
+        )
+        with ThreadPoolExecutor(2) as pool:  # two independent Spark jobs
+            list(pool.map(lambda step: getattr(self, step), ("questions", "tags")))
+        with_q = keys.parent_exists(
+            candidates, self.catalog.questions.select("id"), self.questions.select("id", "pos"),
+            "id", "link_question_id", "pos", strictly_before=True, flag="question_ok",
+        )
+        with_t = keys.parent_exists(
+            with_q, self.catalog.tags.select("id"), self.tags.select("id", "pos"),
+            "id", "link_tag_id", "pos", strictly_before=False, flag="tag_ok", skewed=True, salt_by=F.col("q_pos"),
+        )
+        missing = F.when(~F.col("question_ok"), F.lit("missing_question")).when(~F.col("tag_ok"), F.lit("missing_tag"))
+        return self._keep(with_t.withColumn("fk_reason", missing).drop("pos", "question_ok", "tag_ok"), "link-checks")
+
+    @cached_property
+    def links(self) -> DataFrame:
+        """Added links with their positions and serial ids, which rise after the stored ones."""
+        accepted = self.link_checks.filter(F.col("fk_reason").isNull()).select(
+            "snapshot_id", "q_pos", "t_pos", "seq",
+            F.col("link_question_id").alias("question_id"), F.col("link_tag_id").alias("tag_id"),
+        )
+        if self.link_mode == DISTINCT:
+            first = keys.first_by_position(
+                accepted.withColumn("pos", _pos()), ["question_id", "tag_id"], "pos", ["snapshot_id", "q_pos", "t_pos", "seq"])
+            stored = self.catalog.questions_tags.select("question_id", "tag_id").dropna().distinct()
+            accepted = first.drop("pos").join(stored, ["question_id", "tag_id"], "left_anti")
+        numbered = number_rows(accepted, ["seq", "q_pos", "t_pos"], "id", self.work)
+        largest = _largest_id(self.catalog.questions_tags)
+        return numbered.withColumns({"id": F.col("id") + largest, "created_at": self.stamp, "updated_at": self.stamp})
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """Added checkpoint rows: total - 1 of each applied snapshot."""
+        return self.passing.select(
+            (F.col("seq") + _largest_id(self.catalog.records)).alias("id"),
+            (F.col("total") - 1).cast("int").alias("total"),
+            self.stamp.alias("created_at"), "snapshot_id", "seq",
+        )
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        return _rejects(self.health, self.items, self.mentions, self.link_checks)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return _summary(self.health, self.gate, self.questions, self.tags, self.links, self.rejects)
 
 
 def _rejects(health: DataFrame, items: DataFrame, mentions: DataFrame, fk: DataFrame) -> DataFrame:

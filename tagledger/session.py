@@ -63,6 +63,23 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def delete_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_work_dir`` named in this run, if anything was written to it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def kept(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """``df`` written once as Parquet under the shared root (or ``root``) and read back.
+
+    Steps used more than once read the columns they need from there, and an
+    executor's loss repeats nothing that came before.
+    """
+    path = f"{root}/{name}" if root else new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Path of a table ``<folder>/<name>.parquet`` or else ``<folder>/<name>``, on any file system that Spark reads."""
     path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, f"{name}.parquet"))

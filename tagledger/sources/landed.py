@@ -7,10 +7,9 @@ bodies, and all pages agree on ``total`` (a page whose data is null lists no
 questions and has total 0).  Only good snapshots are loaded; a bad one is
 rejected whole.
 
-Scale: pages are deduplicated by an aggregate keyed on (snapshot_id, skip,
-SHA-256 of the body), which spreads evenly because a page is bounded in size; the per-snapshot
-verdict is an aggregate over one small row per page, so a snapshot holding a
-large share of all pages is combined map-side and never lands in one task.
+Scale: each landed row is judged where it is read and leaves only a few small
+columns for the verdicts, which combine map-side.  Bodies are read a second time
+for the pages of good snapshots, so no decoded copy of the table is ever written.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tagledger import schemas
 from tagledger.operators.joins import sized_join
+from tagledger.session import kept
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT, "allowNonNumericNumbers": "false"}
 
@@ -78,80 +78,45 @@ def decode_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     return out.withColumn("problem", problem)
 
 
-def landed_pages(raw: DataFrame) -> DataFrame:
-    """One row per distinct page (snapshot_id, skip, body) of the landed rows, decoded.
+def snapshot_health(raw: DataFrame) -> DataFrame:
+    """One row per snapshot_id of the landed rows with its verdict, kept in the shared folder.
 
-    Pages are keyed by the SHA-256 of their body, a fixed-size key for the
-    aggregate; one body per key is kept.
-
-    Columns: snapshot_id, skip, first_landed, last_landed, rows (distinct landed
-    rows of the page), copies (all landed rows), problem, total (the claimed
-    total of any page that is JSON), questions (of a page without problem),
-    body_hash.
+    Columns: snapshot_id, bad_pages (distinct landed rows with a problem),
+    totals_disagree, two_bodies, good, total (the agreed total of a good
+    snapshot), pages, first_landed, last_landed.
     """
-    keyed = raw.withColumn("body_hash", F.sha2(F.col("body"), 256))
-    keys = ["snapshot_id", "skip", "body_hash"]
-    # Distinct landed rows per page, counted on a light table of keys and
-    # landing times (no bodies): exact, and each aggregate keeps a bounded buffer
-    # however often one page was landed.
-    rows = keyed.select(*keys, "landed_at").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-    pages = keyed.groupBy(*keys).agg(
-        F.first("body").alias("body"),
-        F.min("landed_at").alias("first_landed"),
-        F.max("landed_at").alias("last_landed"),
-        F.count(F.lit(1)).alias("copies"),
-    ).join(rows, keys)
-    decoded = decode_bodies(pages)
-    qlist = F.col("doc.data.problemsetQuestionList")
+    decoded = decode_bodies(raw)
     # The total a page claims, for every page that is JSON: a mistyped page is
     # read field by field so that its total still counts in the agreement check.
     raw_total = F.get_json_object(F.col("body"), "$.data.problemsetQuestionList.total").try_cast("bigint")
     claimed = (
         F.when(F.col("problem") == F.lit(UNPARSABLE), F.lit(None).cast("long"))
         .when(F.col("problem") == F.lit(MISTYPED), F.coalesce(raw_total, F.lit(0).cast("long")))
-        .otherwise(F.coalesce(qlist.getField("total"), F.lit(0).cast("long")))
+        .otherwise(F.coalesce(F.col("doc.data.problemsetQuestionList.total"), F.lit(0).cast("long")))
     )
-    return decoded.select(
-        "snapshot_id",
-        "skip",
-        "first_landed",
-        "last_landed",
-        "rows",
-        "copies",
-        "problem",
-        claimed.alias("total"),
-        F.when(F.col("problem").isNull(), qlist.getField("questions")).alias("questions"),
-        "body_hash",
-    )
-
-
-def snapshot_health(pages: DataFrame) -> DataFrame:
-    """One row per snapshot_id with its verdict.
-
-    Columns: snapshot_id, bad_pages (distinct landed rows with a problem),
-    totals_disagree, two_bodies, good, total (the agreed total of a good
-    snapshot), pages, first_landed, last_landed.
-    """
-    per_skip = pages.groupBy("snapshot_id", "skip").agg(
-        F.count(F.lit(1)).alias("bodies"),
-        F.sum(F.when(F.col("problem").isNotNull(), F.col("rows")).otherwise(0)).alias("bad_rows"),
+    rows = decoded.select(
+        "snapshot_id", "skip", "landed_at", F.coalesce(F.sha2("body", 256), F.lit("")).alias("body_hash"),
+        F.col("problem").isNotNull().alias("bad"), claimed.alias("total"),
+    ).distinct()
+    per_skip = rows.groupBy("snapshot_id", "skip").agg(
+        (F.min("body_hash") != F.max("body_hash")).alias("two_bodies"),
+        F.count_if("bad").alias("bad_rows"),
         F.min("total").alias("min_total"),
         F.max("total").alias("max_total"),
-        F.min("first_landed").alias("first_landed"),
-        F.max("last_landed").alias("last_landed"),
+        F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"),
     )
     snap = per_skip.groupBy("snapshot_id").agg(
         F.sum("bad_rows").cast("long").alias("bad_pages"),
-        (F.min("min_total") != F.max("max_total")).alias("totals_disagree"),
-        F.max(F.col("bodies") > 1).alias("two_bodies"),
+        F.coalesce(F.min("min_total") != F.max("max_total"), F.lit(False)).alias("totals_disagree"),
+        F.max("two_bodies").alias("two_bodies"),
         F.min("min_total").alias("total"),
         F.count(F.lit(1)).alias("pages"),
         F.min("first_landed").alias("first_landed"),
         F.max("last_landed").alias("last_landed"),
     )
-    snap = snap.withColumn("totals_disagree", F.coalesce("totals_disagree", F.lit(False)))
     good = (F.col("bad_pages") == 0) & ~F.col("totals_disagree") & ~F.col("two_bodies")
-    return snap.withColumn("good", good).withColumn("total", F.when(good, F.col("total")))
+    return kept(snap.withColumn("good", good).withColumn("total", F.when(good, F.col("total"))), "snapshots")
 
 
 def bad_snapshots(health: DataFrame) -> DataFrame:
@@ -159,35 +124,26 @@ def bad_snapshots(health: DataFrame) -> DataFrame:
     return health.filter(~F.col("good")).select("snapshot_id", "bad_pages", "totals_disagree", "two_bodies")
 
 
-def good_pages(pages: DataFrame, health: DataFrame) -> DataFrame:
-    """The pages of good snapshots: snapshot_id, skip, total, questions, landing times."""
-    good_ids = health.filter("good").select("snapshot_id")
-    return sized_join(pages, good_ids, ["snapshot_id"], "left_semi", salt_by=F.col("skip"))
-
-
-def decoded_snapshots(raw: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(pages, health) of landed rows: the decoded distinct pages and the verdicts.
+def good_pages(raw: DataFrame, snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The distinct pages of the given good ``snapshots``: snapshot_id, skip, total, questions and ``keep``.
 
-    Verdicts and good pages both need the decoded pages, and column pruning
-    gives the two branches different plans, so each would parse the JSON again.
-    ``materialize`` decodes once into a reliable checkpoint in the shared folder
-    that both branches read.
+    ``keep`` names further columns of ``snapshots``.  All copies of a page of a
+    good snapshot have the same body, so any one of them serves.
     """
-    pages = landed_pages(raw)
-    if materialize:
-        from tagledger.session import shared_root
+    wanted = snapshots.select("snapshot_id", "total", *keep)
+    copies = sized_join(raw.select("snapshot_id", "skip", "body"), wanted, ["snapshot_id"], "inner", salt_by=F.col("skip"))
+    pages = copies.groupBy("snapshot_id", "skip", "total", *keep).agg(F.any_value("body").alias("body"))
+    doc = F.from_json("body", schemas.RESPONSE, _JSON_OPTIONS)
+    return pages.select("snapshot_id", "skip", "total", *keep, doc["data"]["problemsetQuestionList"]["questions"].alias("questions"))
 
-        shared_root(raw.sparkSession)
-        pages = pages.checkpoint(eager=True)
-    return pages, snapshot_health(pages)
 
+def good_snapshots(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(pages, health) of landed rows: the pages of good snapshots, and all verdicts."""
+    health = snapshot_health(raw)
+    return good_pages(raw, health.filter("good")), health
 
-def snapshot_pages(raw: DataFrame, materialize: bool = False) -> DataFrame:
+
+def snapshot_pages(raw: DataFrame) -> DataFrame:
     """Per page of a good snapshot: snapshot_id, skip, total and n_questions."""
-    pages, health = decoded_snapshots(raw, materialize)
-    return good_pages(pages, health).select(
-        "snapshot_id",
-        "skip",
-        "total",
-        array_length(F.col("questions")).alias("n_questions"),
-    )
+    pages, _ = good_snapshots(raw)
+    return pages.select("snapshot_id", "skip", "total", array_length(F.col("questions")).alias("n_questions"))

@@ -44,8 +44,8 @@ def test_sample_tables(spark, data_root):
     fetches = {}
     raw = read_table(spark, folder, "category_responses")
     for category in [r.category for r in raw.select("category").distinct().collect()]:
-        pages, health = landed.decoded_snapshots(raw.where(raw.category == category), materialize=True)
+        pages, health = landed.good_snapshots(raw.where(raw.category == category))
         fetches |= {(category, r.snapshot_id): set() for r in health.where("good").collect()}
-        for r in el.listings(el.explode_questions(landed.good_pages(pages, health)), fields=[]).collect():
+        for r in el.listings(el.explode_questions(pages), fields=[]).collect():
             fetches[category, r.snapshot_id].add(r.question_id)
     assert found(category_changes(spark, folder)) == expected(fetches)

@@ -4,7 +4,7 @@ import uuid
 from datetime import datetime, timezone
 
 from tagledger.operators import report
-from tagledger.plans.sync import plan_load
+from tagledger.plans.sync import LoadPlan
 from tagledger.sinks import jdbc
 from tests.builders import body, empty_seeded, landed_rows, question
 
@@ -17,7 +17,7 @@ def test_load_round_trip(spark):
     jdbc.write_catalog(base, url, DRIVER, mode="overwrite")
     raw = landed_rows(spark, [(1, 0, body(2, [question("1", "One", tags=[("t1", "Array")]),
                                                question("2", "Two", tags=[("t1", "Array"), ("t2", "Hash")])]))])
-    plan = plan_load(jdbc.read_catalog(spark, url, DRIVER), raw, datetime(2026, 8, 1, tzinfo=timezone.utc))
+    plan = LoadPlan(jdbc.read_catalog(spark, url, DRIVER), raw, datetime(2026, 8, 1, tzinfo=timezone.utc))
     jdbc.append_load(plan, url, DRIVER)
     cat = jdbc.read_catalog(spark, url, DRIVER)
     assert cat.questions.count() == 2 and cat.tags.count() == 2 and cat.questions_tags.count() == 3

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagledger.jobs.load import daily_sync
 from tagledger.operators import report
 from tagledger.plans import loading
-from tagledger.plans.sync import plan_load
+from tagledger.plans.sync import LoadPlan
 from tests.builders import body, empty_seeded, landed_rows, question
 
 NOW = datetime(2026, 8, 1, tzinfo=timezone.utc)
@@ -147,7 +147,7 @@ def test_many_snapshots_in_one_run_equal_one_run_each(spark):
 
 
 def test_link_ids_follow_positions(spark):
-    plan = plan_load(empty_seeded(spark), three_snapshots(spark), NOW, persist=False)
+    plan = LoadPlan(empty_seeded(spark), three_snapshots(spark), NOW)
     rows = plan.links.select("id", "snapshot_id", "q_pos", "t_pos").collect()
     by_id = [(r.snapshot_id, r.q_pos, r.t_pos) for r in sorted(rows, key=lambda r: r.id)]
     assert by_id == sorted(by_id)

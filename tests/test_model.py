@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tagledger.jobs import DEFAULT_NOW
-from tagledger.plans.sync import plan_load
+from tagledger.plans.sync import LoadPlan
 from tagledger.session import read_catalog, read_landed
 from tests import model
 
@@ -14,7 +14,7 @@ from tests import model
 def test_plan_equals_row_at_a_time_model(spark, data_root, name):
     folder = os.path.join(data_root, name)
     want = model.run(folder)
-    plan = plan_load(read_catalog(spark, folder), read_landed(spark, folder), DEFAULT_NOW)
+    plan = LoadPlan(read_catalog(spark, folder), read_landed(spark, folder), DEFAULT_NOW)
     try:
         summary = {r.snapshot_id: tuple(r)[1:] for r in plan.summary.collect()}
         assert summary == want["summary"]
@@ -45,7 +45,7 @@ def test_stream_equals_model_in_landing_order(spark, data_root, name):
 def test_options_equal_model(spark, data_root, name, checkpoint, links):
     folder = os.path.join(data_root, name)
     want = model.run(folder, checkpoint=checkpoint, links_mode=links)
-    plan = plan_load(read_catalog(spark, folder), read_landed(spark, folder), DEFAULT_NOW, checkpoint=checkpoint, links=links)
+    plan = LoadPlan(read_catalog(spark, folder), read_landed(spark, folder), DEFAULT_NOW, checkpoint=checkpoint, links=links)
     assert {r.snapshot_id: tuple(r)[1:] for r in plan.summary.collect()} == want["summary"]
     got_links = plan.links.select("snapshot_id", "q_pos", "t_pos", "question_id", "tag_id").collect()
     assert sorted(tuple(r) for r in got_links) == sorted(want["links"])

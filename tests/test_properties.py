@@ -14,7 +14,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tagledger import schemas
-from tagledger.plans.sync import plan_load
+from tagledger.plans.sync import LoadPlan
 from tagledger.session import read_catalog, read_landed
 from tests import model
 from tests.builders import body, question
@@ -51,7 +51,7 @@ def test_plan_equals_model_on_random_snapshots(spark, snapshots, totals):
     folder = tempfile.mkdtemp(prefix="prop-")
     _write(folder, snapshots, totals)
     want = model.run(folder)
-    plan = plan_load(read_catalog(spark, folder), read_landed(spark, folder), datetime(2026, 8, 1, tzinfo=timezone.utc))
+    plan = LoadPlan(read_catalog(spark, folder), read_landed(spark, folder), datetime(2026, 8, 1, tzinfo=timezone.utc))
     assert {r.snapshot_id: tuple(r)[1:] for r in plan.summary.collect()} == want["summary"]
     assert sorted(tuple(r) for r in plan.links.select("snapshot_id", "q_pos", "t_pos", "question_id", "tag_id").collect()) == sorted(want["links"])
     assert sorted(tuple(r) for r in plan.tags.select("id", "name").collect()) == sorted(want["tags"])
