@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagledger import schemas
 from tagledger.functions import ids, text
+from tagledger.jobs import DEFAULT_NOW
 from tagledger.operators import elements as el
+from tagledger.operators import graph
 from tagledger.operators.joins import fits
-from tagledger.session import kept, new_work_dir, read_landed
+from tagledger.plans import refresh
+from tagledger.session import kept, new_work_dir, read_catalog, read_landed
 from tagledger.sources import landed
 
 
@@ -184,3 +189,31 @@ def snapshot_page_gaps(spark: SparkSession, folder: str) -> DataFrame:
                        F.col("p.n_questions").alias("n_questions"), F.col("p.end").alias("end")).agg(F.min("s.next_skip").alias("next_skip"))
     issue = F.when(F.col("next_skip") > F.col("end"), F.lit("gap")).otherwise(F.lit("overlap"))
     return nxt.select("snapshot_id", "skip", "n_questions", "next_skip", issue.alias("issue"))
+
+
+def catalog_refresh(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Refresh the stored questions, tags and links from the landed pages; each question with its tag names."""
+    return refresh.question_tags(refresh.refreshed_catalog(read_catalog(spark, folder), good_items(spark, folder), now))
+
+
+def listing_id_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Per good snapshot: its listing, and the range and number of its question ids."""
+    return id_ranges(good_items(spark, folder))
+
+
+def id_ranges(items: DataFrame) -> DataFrame:
+    """``listing_id_ranges`` of question elements.
+
+    Snapshots that share a question belong to one listing, named after its
+    smallest snapshot_id.  Linking each snapshot to the first one that lists the
+    same question connects them all without pairing them up.
+    """
+    listed = kept(el.listings(items, fields=[]).select("snapshot_id", "question_id"), "listed")
+    first = listed.groupBy("question_id").agg(F.min("snapshot_id").alias("tag_a"))
+    edges = listed.join(first, "question_id").select("tag_a", F.col("snapshot_id").alias("tag_b")).filter("tag_a < tag_b").distinct()
+    ranges = listed.groupBy("snapshot_id").agg(
+        F.min("question_id").alias("min_question_id"), F.max("question_id").alias("max_question_id"),
+        F.count(F.lit(1)).alias("questions"))
+    groups = graph.components(ranges.select(F.col("snapshot_id").alias("tag_id")), edges)
+    groups = groups.select(F.col("tag_id").alias("snapshot_id"), F.col("component").alias("listing"))
+    return groups.join(ranges, "snapshot_id")
