@@ -13,6 +13,7 @@ from tagledger.jobs import DEFAULT_NOW
 from tagledger.operators import elements as el
 from tagledger.operators import graph
 from tagledger.operators.joins import fits
+from tagledger.operators.numbering import in_ranges
 from tagledger.plans import refresh
 from tagledger.session import kept, new_work_dir, read_catalog, read_landed
 from tagledger.sources import landed
@@ -153,10 +154,13 @@ def late_landed_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = read_landed(spark, folder)
     per = raw.groupBy("snapshot_id").agg(F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"))
-    after = Window.orderBy(F.col("snapshot_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    late = per.withColumn("_next_first", F.min("first_landed").over(after)).filter(
-        F.col("last_landed") > F.col("_next_first")
-    ).drop("_next_first")
+    per = in_ranges(per, ["snapshot_id"])
+    after = Window.orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    later = per.groupBy("_range").agg(F.min("first_landed").alias("_first")).select("_range", F.min("_first").over(after).alias("_later"))
+    within = Window.partitionBy("_range").orderBy(F.col("snapshot_id").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    late = per.join(F.broadcast(later), "_range").withColumn(
+        "_next_first", F.least("_later", F.min("first_landed").over(within))
+    ).filter(F.col("last_landed") > F.col("_next_first")).select("snapshot_id", "first_landed", "last_landed")
     others = per.select(F.col("snapshot_id").alias("b_id"), F.col("first_landed").alias("b_first"))
     cond = (F.col("b_id") > F.col("snapshot_id")) & (F.col("b_first") < F.col("last_landed"))
     joined = others.join(F.broadcast(late), cond, "inner") if fits(late, 100_000) else late.join(others, cond, "inner")
