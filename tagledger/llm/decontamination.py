@@ -1,6 +1,7 @@
 """Finding passages of benchmark items in texts.
 
-Windows as long as an item get SimHash fingerprints over their word shingles.
+Windows as long as an item get SimHash fingerprints over their word shingles; a
+text that is a little shorter than an item is one window.
 An index over blocks of the items' fingerprints returns every item within the
 radius; the shared share of shingles, repeats included, then decides exactly.
 A window of which too few shingles occur in any item can't reach that share, so
@@ -71,11 +72,12 @@ class Items:
         best: dict[int | None, tuple[float, int, int]] = {}
         before = np.append(0, np.cumsum(known))
         for size, (ids, prints, counts) in self.by_size.items():
-            if len(shingles) < size:
+            if before[-1] < LEAST_SIMILARITY * size:  # too few for this item and all longer ones
                 break
-            starts = np.flatnonzero(before[size:] - before[:-size] >= LEAST_SIMILARITY * size)
+            wide = min(size, len(shingles))
+            starts = np.flatnonzero(before[wide:] - before[:-wide] >= LEAST_SIMILARITY * size)
             for part in np.array_split(starts, -(-len(starts) // 1024)) if len(starts) else ():
-                own = simhash(shingles[part[:, None] + np.arange(size)])
+                own = simhash(shingles[part[:, None] + np.arange(wide)])
                 near = np.zeros((len(part), len(ids)), bool)
                 for block in range(_BLOCKS):  # within the radius, some block differs in at most an eighth of it
                     near |= _NEAR[own[:, block, None], prints[None, :, block]]
@@ -83,9 +85,9 @@ class Items:
                 close = np.bitwise_count(own[window] ^ prints[item]).sum(1) <= RADIUS
                 for w, i in zip(window[close].tolist(), item[close].tolist(), strict=True):
                     first = int(part[w])
-                    share = similarity(Counter(shingles[first : first + size].tolist()), counts[i])
+                    share = similarity(Counter(shingles[first : first + wide].tolist()), counts[i])
                     if share >= LEAST_SIMILARITY and share > best.get(ids[i], (0.0,))[0]:
-                        best[ids[i]] = share, first, size
+                        best[ids[i]] = share, first, wide
         return [{"item_id": i, "similarity": s, "first_word": f, "words": n + SHINGLE_WORDS - 1} for i, (s, f, n) in best.items()]
 
 
