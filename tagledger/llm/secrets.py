@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -41,6 +43,9 @@ _PAIR = re.compile(
     rf"""((?:{_TERM})(?:[ \t]*\+[ \t]*(?:{_TERM}))*)""", re.A
 )
 _TERMS = re.compile(_TERM, re.A)
+#: What may follow the beginning of a value: up to the closing quote, or as far as an unquoted value goes.
+_REST = {q: re.compile(rf"(?:[^{q}\\\n]|\\.)*+(?={q})") for q in "\"'"}
+_BARE_REST = re.compile(r"[A-Za-z0-9\u00C0-\u024F_!@#$%^*~?:+/=.-]*+")
 _CAMEL = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 
 
@@ -86,6 +91,19 @@ def assigned_literals(text: str) -> list[tuple[str, str, tuple[tuple[int, int],
     return found
 
 
+def whole_value(text: str, start: int, end: int) -> tuple[int, int]:
+    """The value that begins at ``start`` and goes on to its closing quote, if ``end`` is only as far as a pattern reads."""
+    rest = _REST[text[start - 1]].match(text, end) if text[start - 1] in _REST else None
+    return start, (rest or _BARE_REST.match(text, end)).end()
+
+
+def not_covered(places: set[tuple[int, int]], covers: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The places that no single cover holds whole."""
+    covers = sorted(covers)
+    starts, ends = [a for a, _ in covers], list(accumulate((b for _, b in covers), max))
+    return [(a, b) for a, b in places if not (n := bisect_right(starts, a)) or ends[n - 1] < b]
+
+
 def find_secrets(text: str) -> list[Span]:
     """All findings in a text, by start, then by the order of ``KINDS``."""
     lowered = text.lower()
@@ -93,13 +111,12 @@ def find_secrets(text: str) -> list[Span]:
     found += [Span("hex", *m.span(), *m.span()) for m in HEX.finditer(text)]
     if any(w in lowered for w in ("password", "passwd", "secret", "token", "apikey", "api_key")):
         found += [Span("assign", *m.span(), *m.span(2)) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
+    places = {whole_value(text, s.value_start, s.value_end) for s in found if s.kind == "assign"}
     if ("=" in text or ":" in text) and any(w in lowered for w in ("pass", "pwd", "secret", "token", "key", "credential", "auth", "bearer")):
-        covered = [(s.start, s.end) for s in found]
-        places = set()
         for name, value, spans in assigned_literals(text):
             if (s := name_score(name)) and (v := value_score(value)) and s + v >= LEAST_SCORE:
                 places.update(spans)
-        found += [Span("literal", a, b, a, b) for a, b in places if b > a and not any(x < b and a < y for x, y in covered)]
+    found += [Span("literal", a, b, a, b) for a, b in not_covered(places, [(s.value_start, s.value_end) for s in found]) if b > a]
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
 
