@@ -38,8 +38,22 @@ PLACEHOLDER = re.compile(r"(?i)(change|replace|your|example|dummy|sample|test|to
 LEAST_SCORE = 5.0
 
 _TERM = r""""(?:[^"\\\n]|\\.){0,4096}"|'(?:[^'\\\n]|\\.){0,4096}'|[A-Za-z0-9_$][A-Za-z0-9_$+/.=-]*"""
+
+
+def _declared_type() -> str:
+    """What stands between a declared name and its ``=``: ``: str | None``, ``: &'static str``, ``: Map<String, String>?``, Go's `` string``, C's ``[]``."""
+    inside = r"[^<>\[\]=:;\n]|::"
+    group = rf"[<\[](?:{inside})*+[>\]]"
+    for _ in range(3):  # type arguments within type arguments
+        group = rf"[<\[](?:{inside}|{group})*+[>\]]"
+    one = rf"(?:[&*][ \t]*+)*+(?:'\w++[ \t]++)?(?:(?:mut|const|dyn|readonly)[ \t]++)?(?:[A-Za-z_][\w.]*+(?:::[\w.]++)*+(?:{group})*+|{group})[?!*]*+(?:\[\])*+"
+    return rf"(?:[?!]?[ \t]*+:(?!:)[ \t]*+{one}(?:[ \t]*+[|&][ \t]*+{one})*+|[ \t]++(?:string|\[\]byte)|[ \t]*+\[\w*+\])[ \t]*+(?==(?![=>]))"
+
+
+_TYPE = _declared_type()
+_DECLARED = re.compile(rf"""{_TYPE}(=)[ \t]*+["']""", re.A)
 _PAIR = re.compile(
-    r"""(?<![A-Za-z0-9_$.-])["']?([A-Za-z_$][A-Za-z0-9_$.-]{0,127})["']?[ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*"""
+    rf"""(?<![A-Za-z0-9_$.-])["']?([A-Za-z_$][A-Za-z0-9_$.-]{{0,127}})["']?(?:{_TYPE})?[ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*"""
     rf"""((?:{_TERM})(?:[ \t]*\+[ \t]*(?:{_TERM}))*)""", re.A
 )
 _TERMS = re.compile(_TERM, re.A)
@@ -50,7 +64,7 @@ _CAMEL = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 
 
 class Span(NamedTuple):
-    """A finding at code points ``start`` to ``end`` (exclusive) and the secret value within it."""
+    """A finding at code points ``start`` to ``end`` (exclusive) and the secret value within it, which is empty if only a type stands there."""
 
     kind: str
     start: int
@@ -110,8 +124,12 @@ def find_secrets(text: str) -> list[Span]:
     found = [Span("access", *m.span(), *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [Span("hex", *m.span(), *m.span()) for m in HEX.finditer(text)]
     if any(w in lowered for w in ("password", "passwd", "secret", "token", "apikey", "api_key")):
-        found += [Span("assign", *m.span(), *m.span(2)) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
-    places = {whole_value(text, s.value_start, s.value_end) for s in found if s.kind == "assign"}
+        for m in ASSIGN.finditer(text):
+            if m.end(2) - m.start(2) >= 6:
+                declared = _DECLARED.match(text, m.end(1))
+                only_type = declared and declared.end(1) > m.end()  # else the "=" is the end of a value
+                found.append(Span("assign", *m.span(), m.end() if only_type else m.start(2), m.end()))
+    places = {whole_value(text, s.value_start, s.value_end) for s in found if s.kind == "assign" and s.value_end > s.value_start}
     if ("=" in text or ":" in text) and any(w in lowered for w in ("pass", "pwd", "secret", "token", "key", "credential", "auth", "bearer")):
         for name, value, spans in assigned_literals(text):
             if (s := name_score(name)) and (v := value_score(value)) and s + v >= LEAST_SCORE:
@@ -123,7 +141,7 @@ def find_secrets(text: str) -> list[Span]:
 def redact(text: str, spans: list[Span], mark: str = "[secret]") -> str:
     """The text with the value of every finding replaced; overlapping values count as one."""
     out, at = [], 0
-    for start, end in sorted((s.value_start, s.value_end) for s in spans):
+    for start, end in sorted((s.value_start, s.value_end) for s in spans if s.value_end > s.value_start):
         if end <= at:
             continue
         if start >= at:
