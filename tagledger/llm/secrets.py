@@ -32,12 +32,29 @@ SENSITIVE = {
     "api_key": 3, "private_key": 3, "access_key": 3, "signing_key": 3, "encryption_key": 3,
     "credential": 2, "auth": 2, "bearer": 2,
 }
-#: Values that stand in for a secret.
-PLACEHOLDER = re.compile(r"(?i)(change|replace|your|example|dummy|sample|test|todo|none|null|true|false|x{4,}|\*{3,}|\$\{|\{\{|<)")
+_STAND_INS = "change replace your example dummy sample test todo none null true false".split()
+_FILLERS = "access api app auth client enter here insert it key me my password passwd private put secret string the this token user value with".split()
+#: Values that as a whole stand in for a secret: such words alone, crossed-out characters and template fields.
+PLACEHOLDER = re.compile(
+    rf"(?is)(?=.*(?:{'|'.join(_STAND_INS)}|x{{4}}|\*{{3}}|\$\{{|\{{\{{|<))"
+    rf"(?:(?:{'|'.join(sorted(_STAND_INS + _FILLERS, key=len, reverse=True))}|x++|\*++|\$?\{{++[^{{}}]*+\}}++|<[^<>]*+>)[\s_.,:;/-]*+)++"
+)
+#: Last parts of names whose values are texts about a secret; a value with spaces is none there.
+_ABOUT = re.compile(r"(?i)(?:label|hint|message|msg|text|title|description|desc|placeholder|help|error|prompt|name)s?$")
+_SCHEME = re.compile(r"(?i)\s*(?:bearer|basic|token)\s+")
 #: Least sum of name and value scores for a literal to be reported.
 LEAST_SCORE = 5.0
 
-_TERM = r""""(?:[^"\\\n]|\\.){0,4096}"|'(?:[^'\\\n]|\\.){0,4096}'|[A-Za-z0-9_$][A-Za-z0-9_$+/.=-]*"""
+_PEM = r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z0-9 ]*PRIVATE KEY-----"
+
+
+def _term(group: str) -> str:
+    """A key block, also over several lines, a quoted literal or a bare word, each within a group."""
+    quoted = "|".join(rf"{q}{group}(?:[^{q}\\\n]|\\.)*+){q}" for q in "\"'")
+    return rf"""(?:\"{{3}}|'{{3}}|["'`]|[|>][-+]?)?\s*+{group}{_PEM})|{quoted}|{group}[A-Za-z0-9_$][A-Za-z0-9_$+/.=-]*)"""
+
+
+_TERM = _term("(?:")
 
 
 def _declared_type() -> str:
@@ -53,10 +70,10 @@ def _declared_type() -> str:
 _TYPE = _declared_type()
 _DECLARED = re.compile(rf"""{_TYPE}(=)[ \t]*+["']""", re.A)
 _PAIR = re.compile(
-    rf"""(?<![A-Za-z0-9_$.-])["']?([A-Za-z_$][A-Za-z0-9_$.-]{{0,127}})["']?(?:{_TYPE})?[ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*"""
-    rf"""((?:{_TERM})(?:[ \t]*\+[ \t]*(?:{_TERM}))*)""", re.A
+    rf"""(?<![A-Za-z0-9_$.-])["']?([A-Za-z_$][A-Za-z0-9_$.-]*+)["']?(?:{_TYPE})?[ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*"""
+    rf"""((?:{_TERM})(?:[ \t]*\+[ \t]*(?:{_TERM}))*+)""", re.A
 )
-_TERMS = re.compile(_TERM, re.A)
+_TERMS = re.compile(_term("("), re.A)
 #: What may follow the beginning of a value: up to the closing quote, or as far as an unquoted value goes.
 _REST = {q: re.compile(rf"(?:[^{q}\\\n]|\\.)*+(?={q})") for q in "\"'"}
 _BARE_REST = re.compile(r"[A-Za-z0-9\u00C0-\u024F_!@#$%^*~?:+/=.-]*+")
@@ -78,33 +95,71 @@ def name_score(name: str) -> int:
     return max((v for k, v in SENSITIVE.items() if k in plain), default=0)
 
 
-def value_score(value: str) -> float:
-    """0 for short values and placeholders; else grows with length, variety and mixed characters."""
-    if len(value) < 8 or PLACEHOLDER.search(value) or " " in value:
+def value_score(value: str, phrase: bool = False) -> float:
+    """0 for short values, placeholders and, unless a ``phrase`` may stand there, values with spaces; else grows with length, variety and mixed characters."""
+    if "PRIVATE KEY-----" in value:
+        return LEAST_SCORE
+    scheme = _SCHEME.match(value)
+    value = value[scheme.end() :] if scheme else value
+    if len(value) < 8 or PLACEHOLDER.fullmatch(value) or " " in value and not phrase:
         return 0.0
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
     classes = sum(bool(re.search(c, value)) for c in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     return min(len(value), 32) / 16 + entropy / 2 + classes / 2
 
 
-def assigned_literals(text: str) -> list[tuple[str, str, tuple[tuple[int, int], ...]]]:
-    """(name, value, spans of its literals) of every assignment, constants put in, in text order."""
-    constants: dict[str, tuple[str, tuple[tuple[int, int], ...]]] = {}
-    found = []
-    for pair in _PAIR.finditer(text):
-        value, spans = "", ()
-        for term in _TERMS.finditer(text, pair.start(2), pair.end(2)):
-            quoted = term[0][0] in "\"'"
-            if not quoted and term[0] in constants:
-                more, places = constants[term[0]]
-            else:
-                more, places = (term[0][1:-1] if quoted else term[0]), ((term.start() + quoted, term.end() - quoted),)
-            value, spans = value + more[:4096], spans + places[:16]
-        constants[pair[1]] = value[:4096], spans[:16]
-        found.append((pair[1], value, spans))
+class Value(NamedTuple):
+    """An assigned value: its text, the spans of its own literals, and the constants it is joined from."""
+
+    text: str
+    spans: tuple[tuple[int, int], ...]
+    constants: tuple["Value", ...]
+
+
+#: Characters by which a constant joined from several terms is judged; all of its literals count as found.
+JUDGED = 4096
+
+
+def assigned_values(text: str) -> list[tuple[str, Value]]:
+    """The name and value of every assignment, also of those within quoted literals."""
+    constants: dict[str, Value] = {}
+    found, ranges = [], [(0, len(text))]
+    while ranges:
+        for pair in _PAIR.finditer(text, *ranges.pop()):
+            texts, spans, joined = [], [], []
+            for term in _TERMS.finditer(text, pair.start(2), pair.end(2)):
+                kind = term.lastindex  # key block, two kinds of quotes, bare word
+                if kind == 4 and term[4] in constants:
+                    joined.append(constants[term[4]])
+                    texts.append(joined[-1].text)
+                    continue
+                texts.append(term[kind])
+                spans.append(term.span(kind))
+                if kind in (2, 3) and ("=" in term[kind] or ":" in term[kind]):
+                    ranges.append(term.span(kind))
+            value = Value("".join(texts), tuple(spans), tuple(joined))
+            found.append((pair[1], value))
+            constants[pair[1]] = value if len(texts) == 1 else value._replace(text=value.text[:JUDGED])
     return found
 
 
+def literals_of(values: list[Value]) -> set[tuple[int, int]]:
+    """The spans of all literals that reach the values, each constant followed once."""
+    places, seen, ahead = set(), set(), list(values)
+    while ahead:
+        value = ahead.pop()
+        if id(value) not in seen:
+            seen.add(id(value))
+            places.update(value.spans)
+            ahead += value.constants
+    return places
+
+
+def is_secret(name: str, value: str) -> bool:
+    s = name_score(name)
+    return s > 0 and (v := value_score(value, s >= 3 and not _ABOUT.search(name))) > 0 and s + v >= LEAST_SCORE
+
+
 def whole_value(text: str, start: int, end: int) -> tuple[int, int]:
     """The value that begins at ``start`` and goes on to its closing quote, if ``end`` is only as far as a pattern reads."""
     rest = _REST[text[start - 1]].match(text, end) if text[start - 1] in _REST else None
@@ -131,9 +186,7 @@ def find_secrets(text: str) -> list[Span]:
                 found.append(Span("assign", *m.span(), m.end() if only_type else m.start(2), m.end()))
     places = {whole_value(text, s.value_start, s.value_end) for s in found if s.kind == "assign" and s.value_end > s.value_start}
     if ("=" in text or ":" in text) and any(w in lowered for w in ("pass", "pwd", "secret", "token", "key", "credential", "auth", "bearer")):
-        for name, value, spans in assigned_literals(text):
-            if (s := name_score(name)) and (v := value_score(value)) and s + v >= LEAST_SCORE:
-                places.update(spans)
+        places |= literals_of([value for name, value in assigned_values(text) if is_secret(name, value.text)])
     found += [Span("literal", a, b, a, b) for a, b in not_covered(places, [(s.value_start, s.value_end) for s in found]) if b > a]
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
 
