@@ -18,6 +18,10 @@ from tagledger.session import new_work_dir
 
 #: Tokens counted at once in a task.
 RUN_TOKENS = 1_000_000
+#: Bytes of training text for each shard at most, so that its n-grams fit a task.
+SHARD_BYTES = 16_000_000
+#: Bytes of counts that a task gathers before it sums them.
+GATHERED_BYTES = 32_000_000
 
 
 def mounted(path: str) -> str:
@@ -37,12 +41,15 @@ def train(df: DataFrame, text: str = "text", least: int = 2) -> Callable[[], tri
     """Count all texts of ``df`` and return a function that opens the model in a task.
 
     Null and empty texts count as one end.  Tasks count their own n-grams first;
-    what they found is dealt out by the first word's hash range, so a frequent word
-    sends each task's sum and not its mentions.  Each range becomes one file in
-    the shared folder, written again as it was if a task is repeated.
+    what they found is dealt out by a hash of the first two words, so the pairs of a
+    frequent word spread over all shards, of which a larger corpus has more.  Sums
+    over each word's pairs then go to the word's hash range.  Every shard and range
+    becomes one file in the shared folder, written again as it was if a task is
+    repeated.
     """
     spark = df.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = df.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
     folder = mounted(new_work_dir(spark, "ngrams"))
     os.makedirs(folder)
     names = list(trie.KINDS)
@@ -65,19 +72,40 @@ def train(df: DataFrame, text: str = "text", least: int = 2) -> Callable[[], tri
         if runs:
             yield from flush()
 
-    def build(table: pa.Table) -> pa.Table:
-        parts = [{k: np.frombuffer(row[k], trie.KINDS[k]) for k in names} for row in table.to_pylist()]
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size, limit = [], 0, GATHERED_BYTES
+        for batch in batches:
+            shard = batch["shard"][0].as_py()
+            for row in zip(*(batch[k] for k in names), strict=True):
+                parts.append({k: np.frombuffer(v.as_py(), trie.KINDS[k]) for k, v in zip(names, row, strict=True)})
+                size += sum(v.nbytes for v in parts[-1].values())
+                if size > limit:
+                    parts = [trie.merge_counts(parts)]
+                    size = sum(v.nbytes for v in parts[0].values())
+                    limit = max(GATHERED_BYTES, 2 * size)
         counts = trie.merge_counts(parts)
-        shard = table["shard"][0].as_py()
-        trie.save(f"{folder}/{shard}", trie.build(counts, least))
-        return pa.table({"shard": pa.array([shard], pa.int32()), "tokens": [int(counts["counts"].sum())], "types": [int((counts["counts"] > 0).sum())]})
+        arrays, sums = trie.build(counts, least)
+        if len(arrays["words"]):
+            trie.save(f"{folder}/ngrams-{shard}", arrays)
+        cut = [0, *np.searchsorted(counts["words"], trie.shard_edges(shards)), len(counts["words"])]
+        rows = [(i, counts["words"][a:b].tobytes(), sums[:, a:b].tobytes()) for i, (a, b) in enumerate(zip(cut, cut[1:], strict=False)) if b > a]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["part", "words", "sums"])
+
+    def build_words(table: pa.Table) -> pa.Table:
+        part = table["part"][0].as_py()
+        words = np.concatenate([np.frombuffer(v, np.uint64) for v in table["words"].to_pylist()])
+        sums = np.concatenate([np.frombuffer(v, np.int64).reshape(3, -1) for v in table["sums"].to_pylist()], axis=1)
+        found = trie.build_words(words, sums)
+        trie.save(f"{folder}/words-{part}", found)
+        return pa.table({"tokens": [int(found["counts"].sum())], "types": [len(found["words"])]})
 
     counted = df.select(F.col(text).cast("string")).mapInArrow(count, "shard int, " + ", ".join(f"{k} binary" for k in names))
-    built = counted.groupBy("shard").applyInArrow(build, "shard int, tokens long, types long").collect()  # a row for each shard
-    whole = {r.shard for r in built}
-    paths = [f"{folder}/{s}" if s in whole else "" for s in range(shards)]
+    summed = counted.groupBy("shard").applyInArrow(build, "part int, words binary, sums binary")
+    built = summed.groupBy("part").applyInArrow(build_words, "tokens long, types long").collect()  # a row for each range of words
+    written = set(os.listdir(folder))
+    words, ngrams = ([f"{folder}/{kind}-{s}" if f"{kind}-{s}" in written else "" for s in range(shards)] for kind in ("words", "ngrams"))
     total, types = sum(r.tokens for r in built), sum(r.types for r in built)
-    return lambda: trie.Model(paths, total, types)
+    return lambda: trie.Model(words, ngrams, total, types)
 
 
 def score_texts(df: DataFrame, model: Callable[[], trie.Model], text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -1,11 +1,13 @@
 """A trigram language model in memory-mapped tries.
 
-Each shard holds the n-grams whose first word hashes into its range, in three
-levels: words, their successors, and the successors of those pairs.  A level
-stores, for each node, a 32-bit label of its word (sorted among siblings), a
-quantised smoothed probability, the quantised weight that its shorter context
-gets, and a monotone pointer to its first child.  A query searches the children
-of one context only.
+Each shard holds the n-grams whose first two words hash to it, in three levels:
+words, their successors, and the successors of those pairs.  So the successors of
+a frequent word are spread over all shards, and its count and what it leaves to
+shorter contexts stand apart, in files of words by hash range.  A level stores,
+for each node, a 32-bit label of its word (sorted among siblings), a quantised
+discounted count or share, the quantised weight that its shorter context gets,
+and a monotone pointer to its first child.  A query searches the children of one
+context only.
 
 Probabilities are interpolated: a trigram's discounted share plus its context's
 left-over weight times the bigram's, and so on down to the words, of which an
@@ -21,12 +23,13 @@ import numpy as np
 import pandas as pd
 
 from tagledger.llm import elias_fano
+from tagledger.llm.words import mix
 
 #: Stands for the end of a text, and as context for its beginning.
 END = np.uint64(0xE2D0F7E870000001)
 DISCOUNT = 0.75
 _STEPS = 2048.0
-_LEVELS = ("words", "counts", "fans2", "labels2", "counts2", "fans3", "labels3", "counts3")
+_LEVELS = ("words", "fans2", "labels2", "counts2", "fans3", "labels3", "counts3")
 #: The levels of a run's counts, which fit 32 bits, and how they are stored.
 KINDS = dict.fromkeys(_LEVELS, np.uint32) | {"words": np.uint64}
 
@@ -41,6 +44,16 @@ def quantise(share: np.ndarray) -> np.ndarray:
 SHARES = np.append(np.exp2(-np.arange(65535) / _STEPS), 0.0)
 
 
+_WEIGHT_STEPS = 1024.0
+#: The discounted count that each code of ``weights`` stands for, about 0.07 % apart.
+WEIGHTS = np.exp2(np.arange(65536) / _WEIGHT_STEPS) * (1 - DISCOUNT)
+
+
+def weights(counts: np.ndarray) -> np.ndarray:
+    """Discounted counts from one mention on as 16-bit codes."""
+    return np.rint(np.log2((counts - DISCOUNT) / (1 - DISCOUNT)) * _WEIGHT_STEPS).astype(np.uint16)
+
+
 def labels(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(32)).astype(np.uint32)
 
@@ -50,6 +63,11 @@ def shard_edges(shards: int) -> np.ndarray:
     return np.array([(i << 64) // shards for i in range(1, shards)], np.uint64)
 
 
+def pair_shards(words: np.ndarray, marks: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of every pair of a word and its successor's label."""
+    return ((mix(words ^ mix(marks.astype(np.uint64))) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.uint16 if shards <= 65536 else np.uint32)
+
+
 def codes_of(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each token its place among the distinct ones, and those in order."""
     codes, words = pd.factorize(tokens)
@@ -83,13 +101,17 @@ def count_tokens(tokens: np.ndarray, shards: int) -> list[tuple[int, dict[str, n
     keys2, pair, counts2 = np.unique(_key(at[:-1], marks[at[1:]]), return_inverse=True, return_counts=True)
     inside = tokens[1:-1] != END
     keys3, counts3 = np.unique(_key(pair[:-1], marks[at[2:]])[inside], return_counts=True)
-    cut1 = [0, *np.searchsorted(words, shard_edges(shards)), len(words)]
-    cut2 = np.searchsorted(keys2, np.array(cut1, np.uint64) << np.uint64(32))
-    cut3 = np.searchsorted(keys3, cut2.astype(np.uint64) << np.uint64(32))
-    counts, fans2, fans3 = np.bincount(at[1:], minlength=len(words)), _fans(keys2, len(words)), _fans(keys3, len(keys2))
-    marks2, marks3 = keys2.astype(np.uint32), keys3.astype(np.uint32)
+    first, marks2, fans3 = (keys2 >> np.uint64(32)).astype(np.int64), keys2.astype(np.uint32), _fans(keys3, len(keys2))
+    home = pair_shards(words[first], marks2, shards)
+    order2, order3 = np.argsort(home, kind="stable"), np.argsort(home[(keys3 >> np.uint64(32)).astype(np.int64)], kind="stable")
+    first, home, marks2, counts2, fans3 = first[order2], home[order2], marks2[order2], counts2[order2], fans3[order2]
+    marks3, counts3 = keys3.astype(np.uint32)[order3], counts3[order3]
+    starts = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (home[1:] != home[:-1])))
+    own, fans2 = words[first[starts]], np.diff(np.append(starts, len(first)))
+    cut2 = np.append(0, np.cumsum(np.bincount(home, minlength=shards)))
+    cut1, cut3 = np.searchsorted(starts, cut2), np.append(0, np.cumsum(fans3, dtype=np.int64))[cut2]
     return [
-        (s, dict(zip(_LEVELS, (words[a:b], counts[a:b], fans2[a:b], marks2[c:d], counts2[c:d], fans3[c:d], marks3[e:f], counts3[e:f]), strict=True)))
+        (s, dict(zip(_LEVELS, (own[a:b], fans2[a:b], marks2[c:d], counts2[c:d], fans3[c:d], marks3[e:f], counts3[e:f]), strict=True)))
         for s, (a, b, c, d, e, f) in enumerate(zip(cut1, cut1[1:], cut2, cut2[1:], cut3, cut3[1:], strict=False))
         if b > a
     ]
@@ -98,10 +120,10 @@ def count_tokens(tokens: np.ndarray, shards: int) -> list[tuple[int, dict[str, n
 def merge_counts(parts: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
     """One trie of counts from several of the same shard."""
     joined = {k: np.concatenate([p[k] for p in parts]) for k in _LEVELS}
-    words, place, counts = summed(joined["words"], joined["counts"])
+    words, place = np.unique(joined["words"], return_inverse=True)
     keys2, place2, counts2 = summed(_key(np.repeat(place, joined["fans2"]), joined["labels2"]), joined["counts2"])
     keys3, _, counts3 = summed(_key(np.repeat(place2, joined["fans3"]), joined["labels3"]), joined["counts3"])
-    values = (words, counts, _fans(keys2, len(words)), keys2.astype(np.uint32), counts2, _fans(keys3, len(keys2)), keys3.astype(np.uint32), counts3)
+    values = (words, _fans(keys2, len(words)), keys2.astype(np.uint32), counts2, _fans(keys3, len(keys2)), keys3.astype(np.uint32), counts3)
     return dict(zip(_LEVELS, values, strict=True))
 
 
@@ -113,25 +135,37 @@ def _shares(counts: np.ndarray, fans: np.ndarray, keep: np.ndarray) -> tuple[np.
     return share[keep], np.clip(1 - np.bincount(parent[keep], share[keep], len(fans)), 0, 1)
 
 
-def build(counts: dict[str, np.ndarray], least: int = 2) -> dict[str, np.ndarray]:
-    """The arrays of one shard's trie; pairs and triples seen under ``least`` times go to shorter contexts."""
+def build(counts: dict[str, np.ndarray], least: int = 2) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The arrays of one shard's trie; pairs and triples seen under ``least`` times go to shorter contexts.
+
+    Also, for every word of ``counts``: the mentions of its pairs here, those of
+    the kept pairs, and the number of kept pairs.
+    """
     keep3 = counts["counts3"] >= least
     parent3 = np.repeat(np.arange(len(counts["fans3"])), counts["fans3"])[keep3]
     keep2 = counts["counts2"] >= least
     keep2[parent3] = True
     share3, rest3 = _shares(counts["counts3"], counts["fans3"], keep3)
-    share2, rest2 = _shares(counts["counts2"], counts["fans2"], keep2)
-    parent2 = np.repeat(np.arange(len(counts["fans2"])), counts["fans2"])[keep2]
-    first2 = np.append(0, np.cumsum(np.bincount(parent2, minlength=len(counts["words"]))))
+    parent2, n = np.repeat(np.arange(len(counts["words"])), counts["fans2"]), len(counts["words"])
+    kept = np.bincount(parent2[keep2], minlength=n)
+    sums = np.stack([np.bincount(parent2, counts["counts2"], n), np.bincount(parent2[keep2], counts["counts2"][keep2], n), kept]).astype(np.int64)
+    first2 = np.append(0, np.cumsum(kept[kept > 0]))
     first3 = np.append(0, np.cumsum(np.bincount(parent3, minlength=len(keep2))[keep2]))
     out = {
-        "words": counts["words"], "counts": counts["counts"], "rest": quantise(rest2),
-        "labels2": counts["labels2"][keep2], "share2": quantise(share2), "rest2": quantise(rest3[keep2]),
+        "words": counts["words"][kept > 0],
+        "labels2": counts["labels2"][keep2], "weight2": weights(counts["counts2"][keep2]), "rest2": quantise(rest3[keep2]),
         "labels3": counts["labels3"][keep3], "share3": quantise(share3),
     }
     for name, first in (("first2", first2), ("first3", first3)):
         out |= {f"{name}.{k}": v for k, v in elias_fano.encode(first).items()}
-    return out
+    return out, sums
+
+
+def build_words(words: np.ndarray, sums: np.ndarray) -> dict[str, np.ndarray]:
+    """Words with their counts and what they leave to shorter contexts, from the sums of all shards."""
+    distinct, place = np.unique(words, return_inverse=True)
+    total, seen, kept = (np.bincount(place, row, len(distinct)) for row in sums)
+    return {"words": distinct, "counts": total.astype(np.int64), "rest": quantise(np.clip(1 - (seen - DISCOUNT * kept) / total, 0, 1))}
 
 
 def save(path: str, arrays: dict[str, np.ndarray]) -> None:
@@ -176,20 +210,19 @@ def successor(marks: np.ndarray, first: np.ndarray, last: np.ndarray, want: np.n
 
 
 class Model:
-    """All shards of a model; ``total`` and ``types`` are its training tokens and distinct ones."""
+    """All shards of a model, of words and of n-grams; ``total`` and ``types`` are its training tokens and distinct ones."""
 
-    def __init__(self, paths: list[str], total: int, types: int):
-        self.shards = [load(p) if p else None for p in paths]
-        self.edges, self.total, self.types = shard_edges(len(paths)), total, types
+    def __init__(self, words: list[str], ngrams: list[str], total: int, types: int):
+        self.shards, self.ngrams = ([load(p) if p else None for p in paths] for paths in (words, ngrams))
+        self.edges, self.total, self.types = shard_edges(len(words)), total, types
 
     def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every token but the first (a text's or run's ``END``): its training count, its share among words, its probability."""
         at, words = codes_of(tokens)
         marks = labels(words)
         n = len(words)
-        counts, rest, first, last = np.zeros(n, np.int64), np.ones(n), np.zeros(n, np.int64), np.zeros(n, np.int64)
+        counts, rest = np.zeros(n, np.int64), np.ones(n)
         cut = [0, *np.searchsorted(words, self.edges), n]
-        home = np.repeat(np.arange(len(self.shards), dtype=np.int32), np.diff(cut))
         for shard, a, b in zip(self.shards, cut, cut[1:], strict=False):
             if shard is None or a == b:
                 continue
@@ -198,21 +231,24 @@ class Model:
             known = known[shard["words"][place[known]] == words[a:b][known]]
             place, known = place[known], known + a
             counts[known], rest[known] = shard["counts"][place], SHARES[shard["rest"][place]]
-            pointers = {k[7:]: v for k, v in shard.items() if k.startswith("first2.")}
-            first[known], last[known] = elias_fano.read(pointers, place), elias_fano.read(pointers, place + 1)
         word = (counts + 0.5) / (self.total + 0.5 * (self.types + 1))
         context, token = at[:-1], at[1:]
         share2, share3, rest3 = np.zeros(len(token)), np.zeros(len(token)), np.ones(len(token))
-        able = np.flatnonzero(last[context] > first[context])
-        able = able[np.argsort(home[context[able]], kind="stable")]
-        cut = np.searchsorted(home[context[able]], np.arange(len(self.shards) + 1))
-        for shard, a, b in zip(self.shards, cut, cut[1:], strict=False):
-            if a == b:
+        able = np.flatnonzero(counts[context])
+        home = pair_shards(words[context[able]], marks[token[able]], len(self.ngrams))
+        able = able[np.argsort(home, kind="stable")]
+        cut = np.append(0, np.cumsum(np.bincount(home, minlength=len(self.ngrams))))
+        for shard, a, b in zip(self.ngrams, cut, cut[1:], strict=False):
+            if shard is None or a == b:
                 continue
             own = able[a:b]
-            pair = successor(shard["labels2"], first[context[own]], last[context[own]], marks[token[own]])
+            place = np.minimum(np.searchsorted(shard["words"], words[context[own]]), len(shard["words"]) - 1)
+            known = shard["words"][place] == words[context[own]]
+            own, place = own[known], place[known]
+            pointers = {k[7:]: v for k, v in shard.items() if k.startswith("first2.")}
+            pair = successor(shard["labels2"], elias_fano.read(pointers, place), elias_fano.read(pointers, place + 1), marks[token[own]])
             own, pair = own[pair >= 0], pair[pair >= 0]
-            share2[own] = SHARES[shard["share2"][pair]]
+            share2[own] = np.minimum(1, WEIGHTS[shard["weight2"][pair]] / counts[context[own]])
             go = (own + 1 < len(token)) & (words[token[own]] != END)
             own, pair = own[go] + 1, pair[go]
             rest3[own] = SHARES[shard["rest2"][pair]]
