@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagledger.llm import bpe, decontamination, language_model, neighbours, quality, secrets, simhash, token_counts, toxicity, url_filter
+from tagledger.llm import (
+    bpe, decontamination, language_model, lexical_search, neighbours, quality, secrets, sharding, simhash, token_counts, toxicity, url_filter,
+)
 from tagledger.session import read_table
 
 
@@ -108,3 +110,18 @@ URL_RULES = (
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which listed rule."""
     return url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best by their shared terms."""
+    items = lexical_search.query_blocks(read_table(spark, folder, "benchmark"))
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), items, k=10)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size, checksum and place in one of 16 shards, and its shard once there are 17."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    placed = sharding.place_rows(docs, key=("doc_id",), shards=16)
+    return placed.select("row.*", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
