@@ -35,7 +35,7 @@ def snapshot_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def bad_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots rejected whole, and why; each is also written as a bad_document reject."""
-    bad = landed.bad_snapshots(landed.snapshot_health(read_landed(spark, folder)))
+    bad = landed.bad_snapshots(landed.good_snapshots(read_landed(spark, folder))[1])
     path = new_work_dir(spark, "bad-documents")
     bad.select(
         "snapshot_id", F.lit(None).cast("long").alias("q_pos"), F.lit(None).cast("int").alias("t_pos"),

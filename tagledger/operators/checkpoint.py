@@ -46,7 +46,7 @@ def checkpoint_history(records: DataFrame) -> DataFrame:
     return ordered.select("id", "total", "created_at", "seq", (F.col("total") - F.col("_before")).cast("int").alias("change"))
 
 
-def change_gate(good: DataFrame, records: DataFrame, checkpoint: str = OLDEST, order: list[str] | None = None) -> DataFrame:
+def change_gate(good: DataFrame, records: DataFrame, checkpoint: str = OLDEST, order: list[str] | None = None, root: str | None = None) -> DataFrame:
     """Decide for each good snapshot whether the load runs.
 
     ``good`` has one row per good snapshot with ``snapshot_id`` and ``total``.
@@ -59,7 +59,7 @@ def change_gate(good: DataFrame, records: DataFrame, checkpoint: str = OLDEST, o
     """
     value = F.lit(checkpoint_read(records, checkpoint).first()[0]).cast("long")
     if checkpoint == LATEST:
-        walked = with_previous(good, order or ["snapshot_id"], {"total": "_before"})
+        walked = with_previous(good, order or ["snapshot_id"], {"total": "_before"}, root=root)
         passes = (F.col("total") - 1) != F.coalesce(F.col("_before") - 1, value)
         return walked.withColumn("passes", passes).select(*good.columns, "passes")
     return good.withColumn("passes", (F.col("total") - 1) != value)

@@ -40,12 +40,13 @@ def explode_questions(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     Columns: snapshot_id, q_pos, the twelve question fields flattened
     (``QUESTION_FIELDS``), ``topic_tags`` (the raw tag array) and ``keep``.
     """
+    # A plain posexplode would first test the size of each array, and parse each page twice for that.
     exploded = pages.select(
         "snapshot_id",
         "skip",
         *keep,
-        F.posexplode("questions").alias("idx", "q"),
-    )
+        F.posexplode_outer("questions").alias("idx", "q"),
+    ).where(F.col("idx").isNotNull())
     q = F.col("q")
     return exploded.select(
         "snapshot_id",

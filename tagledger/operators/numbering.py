@@ -29,8 +29,9 @@ def number_rows(rows: DataFrame, order: list[str], name: str, root: str | None =
     return numbered.withColumn(name, F.row_number().over(within) + F.col("_offset")).drop("_range", "_offset")
 
 
-def with_previous(rows: DataFrame, order: list[str], columns: dict[str, str], name: str = "_n") -> DataFrame:
+def with_previous(rows: DataFrame, order: list[str], columns: dict[str, str], name: str = "_n", root: str | None = None) -> DataFrame:
     """Number ``rows`` as ``name`` and add columns of the row before: {column: its new name}."""
-    numbered = kept(number_rows(rows, order, name), "numbered")
+    root = f"{root}/previous" if root else None
+    numbered = kept(number_rows(rows, order, name, root), "numbered", root)
     before = numbered.select((F.col(name) + 1).alias(name), *(F.col(c).alias(new) for c, new in columns.items()))
     return numbered.join(before, name, "left")

@@ -15,6 +15,7 @@ from tagledger.operators.joins import sized_join
 from tagledger.plans.sync import APPEND, BY_SNAPSHOT, LoadPlan
 from tagledger.session import Catalog, new_work_dir
 from tagledger.sinks.parquet_store import ParquetCatalogStore
+from tagledger.sources.landed import tell_copies_apart
 from tagledger.sources.paged import FetchPage, fetch_snapshot
 
 
@@ -52,7 +53,7 @@ def sync_new(
     if before is not None:
         new = new.where(F.col("last") < round(clock.as_utc(before).timestamp() * 1_000_000))
     new = new.join(taken, "snapshot_id", "left_anti").select("snapshot_id")
-    return sync_store(store, sized_join(raw, new, ["snapshot_id"], "left_semi"), now, **options)
+    return sync_store(store, sized_join(tell_copies_apart(raw), new, ["snapshot_id"], "left_semi"), now, **options)
 
 
 def fetch_and_sync(

@@ -82,16 +82,26 @@ class LoadPlan:
         """Delete the kept steps; the plan's DataFrames can't be read any more."""
         delete_work_dir(self.raw.sparkSession, self.work)
 
+    @cached_property
+    def landed(self) -> DataFrame:
+        """The landed rows, with the copies of a page told apart."""
+        return landed.tell_copies_apart(self.raw, self.work)
+
+    @cached_property
+    def judged(self) -> DataFrame:
+        """One row per landed page: what is wrong with it and how often it landed."""
+        return landed.judge_pages(self.landed, self.work)
+
     @cached_property
     def health(self) -> DataFrame:
         """One row per snapshot_id: its verdict and total."""
-        return landed.snapshot_health(self.raw)
+        return landed.snapshot_health(self.judged, self.work)
 
     @cached_property
     def gate(self) -> DataFrame:
         """One row per good snapshot: total, last_landed and whether it passes."""
         good = self.health.filter("good").select("snapshot_id", "total", "last_landed")
-        return cp.change_gate(good, self.catalog.records, self.checkpoint, self.order)
+        return cp.change_gate(good, self.catalog.records, self.checkpoint, self.order, self.work)
 
     @cached_property
     def passing(self) -> DataFrame:
@@ -102,7 +112,7 @@ class LoadPlan:
     @cached_property
     def items(self) -> DataFrame:
         """The checked question elements of applied snapshots."""
-        pages = landed.good_pages(self.raw, self.passing, keep=("seq",))
+        pages = landed.good_pages(self.landed, self.judged, self.passing, keep=("seq",))
         checked = el.question_checks(el.explode_questions(pages, keep=("seq",))).withColumn("pos", _pos(-1))
         return self._keep(checked.select(
             "snapshot_id", "seq", "q_pos", "pos", "question_id_text", "title", "title_slug", "difficulty", "topic_tags",

@@ -52,10 +52,12 @@ RESPONSE = T.StructType(
     ]
 )
 
-# The fields that must hold text, with the type that each value was sent in.
-TEXT_TYPES = """data STRUCT<problemsetQuestionList: STRUCT<questions: ARRAY<STRUCT<
-    difficulty: VARIANT, frontendQuestionId: VARIANT, title: VARIANT, titleSlug: VARIANT,
-    topicTags: ARRAY<STRUCT<name: VARIANT, id: VARIANT, slug: VARIANT>>>>>>"""
+# The response as it is judged: fields that must hold text keep the type that each value was sent in.
+JUDGED_RESPONSE = f"""data STRUCT<problemsetQuestionList: STRUCT<total: BIGINT, questions: ARRAY<STRUCT<
+    acRate: DOUBLE, difficulty: VARIANT, frontendQuestionId: VARIANT, isFavor: BOOLEAN, paidOnly: BOOLEAN,
+    title: VARIANT, titleSlug: VARIANT, topicTags: ARRAY<STRUCT<name: VARIANT, id: VARIANT, slug: VARIANT>>,
+    hasSolution: BOOLEAN, hasVideoSolution: BOOLEAN>>>>,
+    errors ARRAY<STRUCT<message: STRING>>, {CORRUPT} STRING"""
 
 # One landed page: a raw response body with the snapshot it belongs to.
 LANDED = T.StructType(

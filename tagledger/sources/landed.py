@@ -10,6 +10,8 @@ rejected whole.
 Scale: each landed row is judged where it is read and leaves only a few small
 columns for the verdicts, which combine map-side.  Bodies are read a second time
 for the pages of good snapshots, so no decoded copy of the table is ever written.
+The verdicts also say which pages landed more than once and which copy to take,
+so bodies are neither shuffled nor sorted to drop the others.
 """
 
 from __future__ import annotations
@@ -27,18 +29,19 @@ UNPARSABLE = "unparsable"
 ERRORS = "errors"
 MISTYPED = "mistyped"
 
+COPY = "landed_copy"
+
 
 def array_length(arr) -> "F.Column":
     """Number of elements, 0 for a null array."""
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("int")
 
 
-def _mistyped_texts(body) -> "F.Column":
-    """Whether a text field holds another JSON type.
+def _mistyped_texts(questions) -> "F.Column":
+    """Whether a text field of a question holds another JSON type.
 
-    A string field of ``from_json`` takes any value as text, so the text fields
-    are read again as variants, which keep their type.  A question id may also
-    be a number.
+    A string field of ``from_json`` takes any value as text, so these fields are
+    read as variants, which keep their type.  A question id may also be a number.
     """
     def is_other(value, allowed):
         return F.coalesce(~F.schema_of_variant(value).rlike(f"^({allowed}|VOID)"), F.lit(False))
@@ -51,17 +54,16 @@ def _mistyped_texts(body) -> "F.Column":
         ids = is_other(q["frontendQuestionId"], "STRING|BIGINT|DECIMAL|DOUBLE")
         return texts | ids | F.coalesce(F.exists(q["topicTags"], tag_is_bad), F.lit(False))
 
-    questions = F.from_json(body, schemas.TEXT_TYPES)["data"]["problemsetQuestionList"]["questions"]
     return F.coalesce(F.exists(questions, question_is_bad), F.lit(False))
 
 
 def decode_bodies(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``doc`` (the decoded response) and ``problem`` to rows holding a body.
+    """Add ``doc`` (the decoded response, its texts as variants) and ``problem`` to rows holding a body.
 
     ``problem`` is the first of ``unparsable`` (not one JSON document), ``errors`` (a
     non-empty errors array) and ``mistyped`` (a field of the wrong type), or null.
     """
-    doc = F.from_json(F.col(body), schemas.RESPONSE, _JSON_OPTIONS)
+    doc = F.from_json(F.col(body), schemas.JUDGED_RESPONSE, _JSON_OPTIONS)
     out = df.withColumn("doc", doc)
     corrupt = F.col("doc").isNull() | F.col(f"doc.{schemas.CORRUPT}").isNotNull()
     raw_errors = F.json_array_length(F.get_json_object(F.col(body), "$.errors"))
@@ -70,7 +72,7 @@ def decode_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     problem = (
         F.when(~one_document, F.lit(UNPARSABLE))
         .when(~corrupt & (F.coalesce(F.size("doc.errors"), F.lit(0)) > 0), F.lit(ERRORS))
-        .when(~corrupt, F.when(_mistyped_texts(F.col(body)), F.lit(MISTYPED)))
+        .when(~corrupt, F.when(_mistyped_texts(F.col("doc.data.problemsetQuestionList.questions")), F.lit(MISTYPED)))
         .when(F.try_parse_json(F.col(body)).isNull(), F.lit(UNPARSABLE))
         .when(F.coalesce(raw_errors, F.lit(0)) > 0, F.lit(ERRORS))
         .otherwise(F.lit(MISTYPED))
@@ -78,12 +80,26 @@ def decode_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     return out.withColumn("problem", problem)
 
 
-def snapshot_health(raw: DataFrame) -> DataFrame:
-    """One row per snapshot_id of the landed rows with its verdict, kept in the shared folder.
+def tell_copies_apart(raw: DataFrame, root: str | None = None) -> DataFrame:
+    """The landed rows with ``landed_copy``, a number that differs between the copies of a page.
 
-    Columns: snapshot_id, bad_pages (distinct landed rows with a problem),
-    totals_disagree, two_bodies, good, total (the agreed total of a good
-    snapshot), pages, first_landed, last_landed.
+    It comes from where a row is stored, so it is the same in every scan.  Rows that
+    aren't read from Parquet files are written down first.
+    """
+    if COPY in raw.columns:
+        return raw
+    hidden = raw._jdf.queryExecution().analyzed().metadataOutput()
+    if not any("row_index" in hidden.apply(i).dataType().simpleString() for i in range(hidden.size())):
+        raw = kept(raw, "landed", root)
+    return raw.withColumn(COPY, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
+def judge_pages(raw: DataFrame, root: str | None = None) -> DataFrame:
+    """One narrow row per snapshot_id and skip of the rows of ``tell_copies_apart``, kept in the shared folder.
+
+    Columns: two_bodies, bad_rows (distinct landed rows with a problem),
+    min_total, max_total, first_landed, last_landed, landings, and first_copy,
+    the copy that stands for the page.
     """
     decoded = decode_bodies(raw)
     # The total a page claims, for every page that is JSON: a mistyped page is
@@ -96,17 +112,31 @@ def snapshot_health(raw: DataFrame) -> DataFrame:
     )
     rows = decoded.select(
         "snapshot_id", "skip", "landed_at", F.coalesce(F.sha2("body", 256), F.lit("")).alias("body_hash"),
-        F.col("problem").isNotNull().alias("bad"), claimed.alias("total"),
-    ).distinct()
-    per_skip = rows.groupBy("snapshot_id", "skip").agg(
+        F.col("problem").isNotNull().alias("bad"), claimed.alias("total"), COPY,
+    )
+    distinct = rows.groupBy("snapshot_id", "skip", "landed_at", "body_hash", "bad", "total").agg(
+        F.min(COPY).alias("first_copy"), F.count(F.lit(1)).alias("landings"))
+    pages = distinct.groupBy("snapshot_id", "skip").agg(
         (F.min("body_hash") != F.max("body_hash")).alias("two_bodies"),
         F.count_if("bad").alias("bad_rows"),
         F.min("total").alias("min_total"),
         F.max("total").alias("max_total"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
+        F.sum("landings").alias("landings"),
+        F.min("first_copy").alias("first_copy"),
     )
-    snap = per_skip.groupBy("snapshot_id").agg(
+    return kept(pages, "pages", root)
+
+
+def snapshot_health(judged: DataFrame, root: str | None = None) -> DataFrame:
+    """One row per snapshot_id of ``judge_pages`` with its verdict, kept in the shared folder.
+
+    Columns: snapshot_id, bad_pages (distinct landed rows with a problem),
+    totals_disagree, two_bodies, good, total (the agreed total of a good
+    snapshot), pages, first_landed, last_landed.
+    """
+    snap = judged.groupBy("snapshot_id").agg(
         F.sum("bad_rows").cast("long").alias("bad_pages"),
         F.coalesce(F.min("min_total") != F.max("max_total"), F.lit(False)).alias("totals_disagree"),
         F.max("two_bodies").alias("two_bodies"),
@@ -116,7 +146,7 @@ def snapshot_health(raw: DataFrame) -> DataFrame:
         F.max("last_landed").alias("last_landed"),
     )
     good = (F.col("bad_pages") == 0) & ~F.col("totals_disagree") & ~F.col("two_bodies")
-    return kept(snap.withColumn("good", good).withColumn("total", F.when(good, F.col("total"))), "snapshots")
+    return kept(snap.withColumn("good", good).withColumn("total", F.when(good, F.col("total"))), "snapshots", root)
 
 
 def bad_snapshots(health: DataFrame) -> DataFrame:
@@ -124,23 +154,29 @@ def bad_snapshots(health: DataFrame) -> DataFrame:
     return health.filter(~F.col("good")).select("snapshot_id", "bad_pages", "totals_disagree", "two_bodies")
 
 
-def good_pages(raw: DataFrame, snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def good_pages(raw: DataFrame, judged: DataFrame, snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The distinct pages of the given good ``snapshots``: snapshot_id, skip, total, questions and ``keep``.
 
     ``keep`` names further columns of ``snapshots``.  All copies of a page of a
-    good snapshot have the same body, so any one of them serves.
+    good snapshot have the same body, so the first one serves.  Only the list of
+    pages that landed repeatedly is joined to the bodies: up to a checked size it
+    is broadcast, and no body is moved.
     """
     wanted = snapshots.select("snapshot_id", "total", *keep)
-    copies = sized_join(raw.select("snapshot_id", "skip", "body"), wanted, ["snapshot_id"], "inner", salt_by=F.col("skip"))
-    pages = copies.groupBy("snapshot_id", "skip", "total", *keep).agg(F.any_value("body").alias("body"))
+    repeated = judged.where("landings > 1").select("snapshot_id", "skip", "first_copy")
+    copies = sized_join(raw.select("snapshot_id", "skip", "body", COPY), wanted, ["snapshot_id"], "inner", salt_by=F.col("skip"))
+    copies = sized_join(copies, repeated, ["snapshot_id", "skip"], "left", salt_by=F.col(COPY))
+    pages = copies.where(F.col("first_copy").isNull() | (F.col("first_copy") == F.col(COPY)))
     doc = F.from_json("body", schemas.RESPONSE, _JSON_OPTIONS)
     return pages.select("snapshot_id", "skip", "total", *keep, doc["data"]["problemsetQuestionList"]["questions"].alias("questions"))
 
 
 def good_snapshots(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(pages, health) of landed rows: the pages of good snapshots, and all verdicts."""
-    health = snapshot_health(raw)
-    return good_pages(raw, health.filter("good")), health
+    raw = tell_copies_apart(raw)
+    judged = judge_pages(raw)
+    health = snapshot_health(judged)
+    return good_pages(raw, judged, health.filter("good")), health
 
 
 def snapshot_pages(raw: DataFrame) -> DataFrame:
