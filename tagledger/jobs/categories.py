@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagledger.jobs import DEFAULT_NOW
 from tagledger.operators import elements as el
 from tagledger.operators import history
-from tagledger.session import read_table
+from tagledger.plans import loading
+from tagledger.plans.categories import sync_categories
+from tagledger.session import read_catalog, read_table
 from tagledger.sources import landed
 
 
@@ -28,3 +33,13 @@ def changes_between_fetches(raw: DataFrame) -> DataFrame:
     listed = el.listings(el.explode_questions(pages), fields=[])
     return history.category_changes(
         health.where("good").select("snapshot_id.*"), listed.select("snapshot_id.*", "question_id"))
+
+
+def category_sync(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Load every fetch of every category into one stored catalog, each category behind its own change gate.
+
+    Returns one row per category and fetch: status and counts of what it added.
+    """
+    store = loading.new_store(spark, read_catalog(spark, folder), name="categories", copy=False)
+    found = sync_categories(store, read_table(spark, folder, "category_responses"), now)
+    return found.select("category", "snapshot_id", "status", "questions_added", "tags_added", "links_added", "rejected")

@@ -195,7 +195,7 @@ def reject_rows(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -
     """Every row a default load could not store, written to the rejects table."""
     store = loading.new_store(spark, read_catalog(spark, folder), name="rejects", copy=False)
     loading.sync_store(store, read_landed(spark, folder), now)
-    return store.rejects().drop("run")
+    return store.rejects().drop("run", "category")
 
 
 def reject_summary(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:

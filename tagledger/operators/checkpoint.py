@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagledger.operators.joins import sized_join
 from tagledger.operators.numbering import with_previous
 
 OLDEST = "oldest"
@@ -63,3 +64,19 @@ def change_gate(good: DataFrame, records: DataFrame, checkpoint: str = OLDEST, o
         passes = (F.col("total") - 1) != F.coalesce(F.col("_before") - 1, value)
         return walked.withColumn("passes", passes).select(*good.columns, "passes")
     return good.withColumn("passes", (F.col("total") - 1) != value)
+
+
+def category_gate(good: DataFrame, stored: DataFrame, root: str | None = None) -> DataFrame:
+    """``change_gate`` with a checkpoint for each category, whatever the totals of others.
+
+    ``good`` has a struct ``snapshot_id`` with the fetch's snapshot_id and category;
+    ``stored`` has each ``category`` loaded before with its last ``total``.  As with
+    the latest checkpoint, the one after any fetch equals its total - 1.
+    """
+    walked = with_previous(
+        good.withColumn("_category", F.col("snapshot_id.category")), ["_category", "snapshot_id"],
+        {"total": "_before", "_category": "_other"}, root=root)
+    last = stored.select(F.col("category").alias("_category"), F.col("total").alias("_stored"))
+    joined = sized_join(walked, last, ["_category"], "left", salt_by=F.col("snapshot_id"))
+    checkpoint = F.when(F.col("_other") == F.col("_category"), F.col("_before") - 1).otherwise(F.coalesce("_stored", F.lit(0)))
+    return joined.withColumn("passes", (F.col("total") - 1) != checkpoint).select(*good.columns, "passes")

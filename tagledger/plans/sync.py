@@ -47,10 +47,6 @@ def _pos(t_pos=None):
     )
 
 
-def _largest_id(table: DataFrame) -> int:
-    return table.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).first()[0]
-
-
 class LoadPlan:
     """One load of the landed rows ``raw`` onto ``catalog``, step by step.
 
@@ -75,6 +71,18 @@ class LoadPlan:
         self.checkpoint, self.link_mode, self.order = checkpoint, links, ORDERS[order]
         self.work = new_work_dir(raw.sparkSession, "load")
 
+    #: Whether snapshots are those of a category, named by a struct of snapshot_id and category.
+    by_category = False
+
+    def with_category(self, df: DataFrame) -> DataFrame:
+        """A step's rows with ``category`` beside ``snapshot_id``; null for the whole catalog."""
+        return df.withColumn("category", F.lit(None).cast("string"))
+
+    def _largest_id(self, name: str) -> int:
+        if self.catalog.largest is not None:
+            return self.catalog.largest[name]
+        return self.catalog.table(name).agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).first()[0]
+
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return kept(df, name, self.work)
 
@@ -180,14 +188,14 @@ class LoadPlan:
             stored = self.catalog.questions_tags.select("question_id", "tag_id").dropna().distinct()
             accepted = first.drop("pos").join(stored, ["question_id", "tag_id"], "left_anti")
         numbered = number_rows(accepted, ["seq", "q_pos", "t_pos"], "id", self.work)
-        largest = _largest_id(self.catalog.questions_tags)
+        largest = self._largest_id("questions_tags")
         return numbered.withColumns({"id": F.col("id") + largest, "created_at": self.stamp, "updated_at": self.stamp})
 
     @cached_property
     def records(self) -> DataFrame:
         """Added checkpoint rows: total - 1 of each applied snapshot."""
         return self.passing.select(
-            (F.col("seq") + _largest_id(self.catalog.records)).alias("id"),
+            (F.col("seq") + self._largest_id("records")).alias("id"),
             (F.col("total") - 1).cast("int").alias("total"),
             self.stamp.alias("created_at"), "snapshot_id", "seq",
         )

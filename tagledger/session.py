@@ -93,13 +93,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Catalog:
-    """The four stored tables, and the folder they were read from, if any."""
+    """The four stored tables, the folder they were read from, if any, and their largest ids, if known."""
 
     questions: DataFrame
     tags: DataFrame
     questions_tags: DataFrame
     records: DataFrame
     folder: str | None = None
+    largest: dict[str, int] | None = None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

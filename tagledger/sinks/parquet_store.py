@@ -3,7 +3,9 @@
 Layout under ``root``::
 
     {questions,tags,questions_tags,records}/run=<tag>/attempt=<id>/load_id=<n>/
-    {rejects,runs}/run=<tag>/attempt=<id>/
+    {rejects,runs,extents}/run=<tag>/attempt=<id>/
+    removals/                                 what was deleted, and up to which load
+    merges/                                   attempts that hold all loads before them
     base/                                     where attached tables lie, if any
 
 Load 0 holds the tables a store starts from; load n holds what the n-th loaded
@@ -14,6 +16,11 @@ take of each run only the newest attempt that has them (an attempt that loaded
 no snapshot has none and counts once its summary in ``runs`` is written).  A
 run reads only loads of *other* runs and numbers its own after them, so a retry
 with the same ``now`` takes the place of the attempt before it.
+
+Deleted rows stay in their files.  A removal names a question or tag and the last
+load before it, and readers hide that row and its links up to this load; a later
+load may insert the target anew.  ``compact`` writes all that readers see as one
+load and commits it with a row in ``merges``, which hides everything older.
 """
 
 from __future__ import annotations
@@ -28,10 +35,20 @@ from pyspark.sql import functions as F
 
 from tagledger import schemas
 from tagledger.functions import clock
+from tagledger.operators.joins import sized_join
 from tagledger.session import Catalog, conform, read_catalog
 
 TABLE_ORDER = ("questions", "tags", "questions_tags")
-INITIAL_RUN = "initial"
+INITIAL_RUN, MERGED_RUN = "initial", "merged"
+
+#: The store's tables beside the catalog's own, and what it adds to these.
+OTHER_TABLES = {
+    "rejects": schemas.REJECTS.simpleString()[7:-1].replace(":", " ").replace(",", ", ") + ", category STRING",
+    "runs": schemas.SUMMARY + ", category STRING",
+    "extents": "table STRING, largest_id BIGINT",
+}
+ADDED = {"questions": ", snapshot_id BIGINT", "tags": ", snapshot_id BIGINT", "questions_tags": "", "records": ", category STRING"}
+REMOVALS = "kind STRING, target STRING, last_load BIGINT, attempt STRING"
 
 
 def _new_attempt() -> str:
@@ -39,15 +56,26 @@ def _new_attempt() -> str:
     return f"t{time.time_ns():020d}"
 
 
+def _columns(name: str) -> str:
+    """Names and types of a stored table's columns, but for those that name its folders."""
+    if name in OTHER_TABLES:
+        return OTHER_TABLES[name]
+    return schemas.TABLES[name].simpleString()[7:-1].replace(":", " ").replace(",", ", ") + ADDED[name]
+
+
 class ParquetCatalogStore:
     """The store at ``root``, new or written by earlier sessions."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.base = None
-        if self._exists("base"):
-            self.base = read_catalog(spark, spark.read.parquet(self.path("base")).first().folder)
+        self.base = self.merged = None
+        self.base_largest: dict[str, int] = {}
+        if self._exists("merges"):
+            self.merged = spark.read.parquet(self.path("merges")).agg(F.max("attempt")).first()[0]
+        if self.merged is None and self._exists("base"):
+            place = spark.read.parquet(self.path("base")).first()
+            self.base, self.base_largest = read_catalog(spark, place.folder), {n: place[n] for n in ("questions_tags", "records")}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -60,7 +88,7 @@ class ParquetCatalogStore:
         return bool(path.getFileSystem(conf).exists(path))
 
     def is_new(self) -> bool:
-        return self.base is None and not self._exists("records")
+        return self.base is None and self.merged is None and not self._exists("records")
 
     def _write(self, df: DataFrame, name: str, run: str, attempt: str) -> None:
         parts = ["run", "attempt"] + (["load_id"] if name in schemas.TABLES else [])
@@ -69,20 +97,29 @@ class ParquetCatalogStore:
 
     def _read(self, name: str) -> DataFrame:
         """Every attempt's rows, read with the table's schema, so that an empty table reads as no rows."""
-        if name == "runs":
-            ddl = schemas.SUMMARY
-        else:
-            ddl = (schemas.REJECTS if name == "rejects" else schemas.TABLES[name]).simpleString()[7:-1].replace(":", " ")
-        ddl += ", run STRING, attempt STRING" + (", load_id BIGINT" if name in schemas.TABLES else "")
+        ddl = _columns(name) + ", run STRING, attempt STRING" + (", load_id BIGINT" if name in schemas.TABLES else "")
         if not self._exists(name):
             return self.spark.createDataFrame([], ddl)
         return self.spark.read.schema(ddl).parquet(self.path(name))
 
+    def _note_extents(self, links: DataFrame, records: DataFrame, run: str, attempt: str) -> None:
+        """Write down the largest ids of an attempt, so that later loads number on without reading its rows."""
+        parts = [t.agg(F.lit(n).alias("table"), F.coalesce(F.max("id"), F.lit(0)).alias("largest_id")) for n, t in (("questions_tags", links), ("records", records))]
+        self._write(parts[0].unionByName(parts[1]).coalesce(1), "extents", run, attempt)
+
+    def _largest(self, attempts: list[str]) -> dict[str, int]:
+        """The largest id in use of each numbered table; hidden rows count."""
+        rows = self._read("extents").where(F.col("attempt").isin(attempts)).groupBy("table").agg(F.max("largest_id").alias("n")).collect()
+        found = {r.table: r.n for r in rows}
+        return {n: max(found.get(n, 0), self.base_largest.get(n, 0)) for n in ("questions_tags", "records")}
+
     def initialize(self, catalog: Catalog) -> None:
         """Write ``catalog`` as load 0, records last."""
         attempt = _new_attempt()
         for name in (*TABLE_ORDER, "records"):
             rows = conform(catalog.table(name), name).withColumn("load_id", F.lit(0).cast("long"))
+            if name == "records":
+                self._note_extents(self._written("questions_tags", attempt), rows, INITIAL_RUN, attempt)
             self._write(rows, name, INITIAL_RUN, attempt)
 
     def attach(self, catalog: Catalog) -> None:
@@ -94,37 +131,100 @@ class ParquetCatalogStore:
         if catalog.folder is None:
             self.initialize(catalog)
             return
-        place = self.spark.range(1).select(F.lit(catalog.folder).alias("folder"))
+        self.base_largest = {n: catalog.table(n).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] for n in ("questions_tags", "records")}
+        place = self.spark.range(1).select(F.lit(catalog.folder).alias("folder"), *(F.lit(v).cast("long").alias(n) for n, v in self.base_largest.items()))
         place.write.parquet(self.path("base"))
         self.base = catalog
 
     def committed(self, exclude_run: str | None = None) -> list[str]:
-        """The attempt that counts of each run (optionally of all runs but one).
+        """The attempt that counts of each run since the last merge (optionally of all runs but one), and the merge.
 
         One short name per run: as a list it prunes folders before a scan starts.
+        ``compact`` keeps the list short.
         """
         with_records = self._read("records").select("run", "attempt").distinct()
         loaded = F.bool_or(F.col("status") == "loaded").alias("loaded")
         without = self._read("runs").groupBy("run", "attempt").agg(loaded).where("NOT loaded").drop("loaded")
         done = with_records.unionByName(without)
+        done = done.where((F.col("run") != MERGED_RUN) & (F.col("attempt") > (self.merged or "")))
         if exclude_run is not None:
             done = done.where(F.col("run") != exclude_run)
-        return [r.attempt for r in done.groupBy("run").agg(F.max("attempt").alias("attempt")).collect()]
+        return [self.merged] * (self.merged is not None) + [r.attempt for r in done.groupBy("run").agg(F.max("attempt").alias("attempt")).collect()]
 
     def _of(self, name: str, attempts: list[str]) -> DataFrame:
         return self._read(name).where(F.col("attempt").isin(attempts)).drop("attempt")
 
+    def _written(self, name: str, attempt: str) -> DataFrame:
+        return self._read(name).where(F.col("attempt") == attempt)
+
     def _table(self, name: str, attempts: list[str]) -> DataFrame:
-        """A stored table with its ``load_id``."""
-        added = self._of(name, attempts).drop("run")
-        if self.base is None:
-            return added
-        return conform(self.base.table(name), name).withColumn("load_id", F.lit(0).cast("long")).unionByName(added)
+        """A stored table with its ``load_id``, without deleted rows."""
+        rows = self._of(name, attempts).drop("run")
+        if self.base is not None:
+            base = conform(self.base.table(name), name).withColumn("load_id", F.lit(0).cast("long"))
+            rows = base.unionByName(rows, allowMissingColumns=True)
+        if not self._exists("removals"):
+            return rows
+        keys = {"questions": {"question": "id"}, "tags": {"tag": "id"}, "questions_tags": {"question": "question_id", "tag": "tag_id"}}
+        for kind, column in keys.get(name, {}).items():
+            gone = self._removals().where(F.col("kind") == kind).groupBy(F.col("target").alias("_target")).agg(F.max("last_load").alias("_last"))
+            keyed = rows.withColumn("_target", F.col(column).cast("string"))
+            joined = sized_join(keyed, gone, ["_target"], "left", salt_by=F.struct("load_id", "created_at", column))
+            rows = joined.where("_last IS NULL OR load_id > _last").drop("_target", "_last")
+        return rows
+
+    def _removals(self) -> DataFrame:
+        """Deleted targets with the last load before each deletion, as far as no merge has dropped their rows."""
+        rows = self.spark.read.schema(REMOVALS).parquet(self.path("removals"))
+        return rows if self.merged is None else rows.where(F.col("attempt") > self.merged)
+
+    def last_load(self, attempts: list[str] | None = None) -> int:
+        """The number of the newest load, 0 if only the starting tables are there."""
+        loads = self._of("records", self.committed() if attempts is None else attempts).agg(F.max("load_id")).first()[0]
+        return int(loads or 0)
+
+    def remove(self, targets: DataFrame) -> None:
+        """Delete the questions and tags named by ``kind`` and ``target``, and all links to them.
+
+        One write, so readers see the whole removal or nothing of it.
+        """
+        rows = targets.select("kind", "target", F.lit(self.last_load()).cast("long").alias("last_load"), F.lit(_new_attempt()).alias("attempt"))
+        rows.write.mode("append").parquet(self.path("removals"))
+
+    def inserted(self, name: str) -> DataFrame:
+        """Every row that a load added to ``questions`` or ``tags``, deleted ones too: id, load_id, snapshot_id."""
+        return self._of(name, self.committed()).select("id", "load_id", "snapshot_id")
+
+    def checkpoints(self, exclude_run: str | None = None) -> DataFrame:
+        """For each category that was loaded by itself, the total of its last checkpoint."""
+        rows = self._of("records", self.committed(exclude_run)).where(F.col("category").isNotNull())
+        return rows.groupBy("category").agg(F.max_by("total", F.struct("load_id", "id")).alias("total"))
+
+    def compact(self) -> DataFrame:
+        """Write all completed loads as one; readers then see only that one and what comes after it.
+
+        Returns one row per table: how many loads held rows of it, and its rows.
+        If it fails midway, readers go on with the old loads.
+        """
+        attempts, attempt = self.committed(), _new_attempt()
+        last = F.lit(self.last_load(attempts)).cast("long").alias("load_id")
+        counts = self.load_counts().groupBy("table").agg(F.count(F.lit(1)).alias("loads"), F.sum("row_count").alias("row_count"))
+        tables = self.spark.createDataFrame([(n,) for n in schemas.TABLES], "table STRING")
+        result = tables.join(counts, "table", "left").select("table", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("loads", "row_count")))
+        for name in schemas.TABLES:
+            self._write(self._table(name, attempts).withColumn("load_id", last), name, MERGED_RUN, attempt)
+        for name in ("rejects", "runs"):
+            self._write(self._of(name, attempts).drop("run"), name, MERGED_RUN, attempt)
+        largest = self._largest(attempts)  # of hidden rows too, whose ids stay taken
+        self._write(self.spark.createDataFrame(list(largest.items()), OTHER_TABLES["extents"]), "extents", MERGED_RUN, attempt)
+        self.spark.range(1).select(F.lit(attempt).alias("attempt")).write.mode("append").parquet(self.path("merges"))
+        self.base, self.merged, self.base_largest = None, attempt, {}
+        return result
 
     def read(self, exclude_run: str | None = None) -> Catalog:
         """The catalog of committed loads (with the attached base as load 0)."""
         attempts = self.committed(exclude_run)
-        return Catalog(**{n: conform(self._table(n, attempts), n) for n in schemas.TABLES})
+        return Catalog(**{n: conform(self._table(n, attempts), n) for n in schemas.TABLES}, largest=self._largest(attempts))
 
     def load_counts(self) -> DataFrame:
         """Rows per (table, load_id) of committed loads."""
@@ -148,12 +248,12 @@ class ParquetCatalogStore:
         Returns the run's per-snapshot summary as written.
         """
         run, attempt = clock.run_tag(now), _new_attempt()
-        earlier = self._of("records", self.committed(exclude_run=run))
-        first = int(earlier.agg(F.max("load_id")).first()[0] or 0)
-        load_id = (F.lit(first) + F.col("seq")).cast("long").alias("load_id")
+        load_id = (F.lit(self.last_load(self.committed(exclude_run=run))) + F.col("seq")).cast("long").alias("load_id")
         tables = {"questions": plan.questions, "tags": plan.tags, "questions_tags": plan.links, "records": plan.records}
-        frames = {n: df.select(*schemas.TABLES[n].fieldNames(), load_id) for n, df in tables.items()}
-        frames |= {"rejects": plan.rejects, "runs": plan.summary}
+        frames = {}
+        for name, df in {**tables, "rejects": plan.rejects, "runs": plan.summary}.items():
+            columns = [c.split()[0] for c in _columns(name).split(", ")]
+            frames[name] = plan.with_category(df).select(*columns, *([load_id] if name in tables else []))
 
         def write_table(name: str) -> str:
             self._write(frames[name], name, run, attempt)
@@ -166,11 +266,11 @@ class ParquetCatalogStore:
                 name = done.result()
                 if on_written:
                     on_written(name)
+        self._note_extents(self._written("questions_tags", attempt), frames["records"], run, attempt)
         write_table("records")
         if on_written:
             on_written("records")
-        mine = (F.col("run") == run) & (F.col("attempt") == attempt)
-        return self._read("runs").where(mine).drop("run", "attempt")
+        return self._written("runs", attempt).drop("run", "attempt", *([] if plan.by_category else ["category"]))
 
     def base_for(self, now: datetime) -> Catalog:
         """The catalog a run at ``now`` starts from: committed loads of other runs."""

@@ -44,4 +44,4 @@ def sync_stream(
         sync_new(store, pages, step_time(now, step), checkpoint=checkpoint, links=links, order=BY_LANDING, on_written=on_written)
 
     run_whole_snapshots(stream, state, apply, delay, finished)
-    return store.runs().drop("run")
+    return store.runs().drop("run", "category")

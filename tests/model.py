@@ -152,13 +152,20 @@ def _fit(s, n):
     return s[:n] if len(s) > n else s
 
 
-def run(folder, order="snapshot_id", checkpoint="oldest", links_mode="append"):
+def run(folder, order="snapshot_id", checkpoint="oldest", links_mode="append", by_category=False):
     """Model one default load of the folder's landed pages onto its stored tables.
 
+    ``by_category``: load the pages fetched by category, each with its own
+    checkpoint; snapshots are then named by (snapshot_id, category).
+
     ``order``: apply snapshots by snapshot_id, or ("landed") by their last
     landing time, then snapshot_id, as a stream applies them.
     """
-    rows = {tuple(r.values()) for r in pq.read_table(f"{folder}/api_responses.parquet").to_pylist()}
+    if by_category:
+        pages = pq.read_table(f"{folder}/category_responses.parquet").to_pylist()
+        rows = {((r["snapshot_id"], r["category"]), r["skip"], r["body"], r["landed_at"]) for r in pages}
+    else:
+        rows = {tuple(r.values()) for r in pq.read_table(f"{folder}/api_responses.parquet").to_pylist()}
     by_snap = {}
     for sid, skip, body, landed in rows:
         by_snap.setdefault(sid, []).append((skip, body, landed))
@@ -172,6 +179,7 @@ def run(folder, order="snapshot_id", checkpoint="oldest", links_mode="append"):
         ordered = sorted(dated, key=lambda r: (r["created_at"], r["id"]), reverse=True) + [
             r for r in sorted(recs, key=lambda r: -r["id"]) if r["created_at"] is None]
     gate_value = ordered[0]["total"] if ordered else 0
+    category_values = {}
     pairs = {(r["question_id"], r["tag_id"]) for r in pq.read_table(
         f"{folder}/questions_tags.parquet", columns=["question_id", "tag_id"]).to_pylist()}
 
@@ -200,6 +208,9 @@ def run(folder, order="snapshot_id", checkpoint="oldest", links_mode="append"):
             rejects.append((sid, None, None, "document", str(sid), "bad_document"))
             continue
         total = totals.pop()
+        if by_category:
+            gate_value = category_values.get(sid[1], 0)
+            category_values[sid[1]] = total - 1
         if total - 1 == gate_value:
             summary[sid] = ("skipped", 0, 0, 0, 0)
             continue

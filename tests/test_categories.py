@@ -4,11 +4,16 @@ import os
 from collections import defaultdict
 from datetime import datetime
 
-from tagledger.jobs.categories import category_changes, changes_between_fetches
+import pytest
+
+from tagledger.jobs.categories import category_changes, category_sync, changes_between_fetches
 from tagledger.operators import elements as el
+from tagledger.plans import loading
+from tagledger.plans.categories import sync_categories
 from tagledger.session import read_table
 from tagledger.sources import landed
-from tests.builders import body, question
+from tests import model
+from tests.builders import body, catalog, question
 
 COLUMNS = "category string, snapshot_id long, skip long, body string, landed_at timestamp"
 
@@ -49,3 +54,30 @@ def test_sample_tables(spark, data_root):
         for r in el.listings(el.explode_questions(pages), fields=[]).collect():
             fetches[category, r.snapshot_id].add(r.question_id)
     assert found(category_changes(spark, folder)) == expected(fetches)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_category_load_equals_row_at_a_time_model(spark, data_root, name):
+    folder = os.path.join(data_root, name)
+    found = {(r.snapshot_id, r.category): tuple(r)[2:] for r in category_sync(spark, folder).collect()}
+    assert found == model.run(folder, by_category=True)["summary"]
+
+
+def test_checkpoints_of_categories_last_from_load_to_load(spark):
+    def fetch(category, snapshot_id, total):
+        return category, snapshot_id, 0, body(total, [question(str(snapshot_id), "Q", tags=[("t", "T")])]), datetime(2026, 6, 1)
+
+    def status(rows):
+        return {(r.category, r.snapshot_id): r.status for r in rows.collect()}
+
+    store = loading.new_store(spark, catalog(spark))
+    first = [fetch("a", 1, 5), fetch("b", 1, 1), fetch("a", 2, 5), fetch("b", 2, 5)]
+    second = [fetch("a", 3, 5), fetch("b", 3, 4), fetch("c", 3, 5), fetch("a", 4, 3)]
+    assert status(sync_categories(store, spark.createDataFrame(first, COLUMNS), datetime(2026, 6, 2))) == {
+        ("a", 1): "loaded", ("b", 1): "skipped", ("a", 2): "skipped", ("b", 2): "loaded"}
+    store = loading.open_store(spark, store.root, catalog(spark))
+    assert status(sync_categories(store, spark.createDataFrame(first + second, COLUMNS), datetime(2026, 6, 3))) == {
+        ("a", 3): "skipped", ("b", 3): "loaded", ("c", 3): "loaded", ("a", 4): "loaded"}
+    assert {(r.category, r.total) for r in store.checkpoints().collect()} == {("a", 2), ("b", 3), ("c", 4)}
+    ids = [r.id for r in store.read().questions_tags.collect()]
+    assert sorted(ids) == [1, 2, 3, 4, 5]
