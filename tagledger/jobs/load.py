@@ -13,9 +13,10 @@ from tagledger.functions.clock import CATALOG_OFFSET_HOURS
 from tagledger.jobs import DEFAULT_NOW
 from tagledger.operators import checkpoint as cp
 from tagledger.operators import report
-from tagledger.plans import loading
+from tagledger.plans import loading, removals
+from tagledger.plans.report_upkeep import StoredReport
 from tagledger.plans.sync import APPEND, DISTINCT, LoadPlan
-from tagledger.session import new_work_dir, read_catalog, read_landed
+from tagledger.session import new_work_dir, read_catalog, read_landed, read_table
 
 CATALOG_ZONE = timezone(timedelta(hours=CATALOG_OFFSET_HOURS))
 RUN_TIMES = tuple(datetime(2026, month, day, tzinfo=CATALOG_ZONE) for month, day in ((6, 21), (7, 11), (8, 10)))
@@ -110,6 +111,27 @@ def parquet_catalog_write(spark: SparkSession, folder: str, now: datetime = DEFA
     return store.load_counts()
 
 
+def store_compaction(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Load every snapshot into a store, then merge all its loads into one; loads merged and rows per table."""
+    store = loading.new_store(spark, read_catalog(spark, folder), name="compaction")
+    loading.sync_store(store, read_landed(spark, folder), now)
+    return store.compact()
+
+
+def sync_with_removals(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Apply snapshots and removal requests to one store in time order; what became of each request."""
+    store = loading.new_store(spark, read_catalog(spark, folder), name="removals-catalog", copy=False)
+    return removals.sync_with_requests(store, read_landed(spark, folder), read_table(spark, folder, "removal_requests"), now)
+
+
+def report_upkeep(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """The rows of the stored one-name-per-pair report that each loaded snapshot adds or changes."""
+    catalog = read_catalog(spark, folder)
+    store, report_ = loading.new_store(spark, catalog, copy=False), StoredReport(spark, new_work_dir(spark, "report"))
+    report_.start(catalog)
+    return loading.sync_with_report(store, report_, read_landed(spark, folder), now)
+
+
 class InjectedFailure(RuntimeError):
     """Raised on purpose to stop a load between two table writes."""
 

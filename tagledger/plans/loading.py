@@ -12,6 +12,7 @@ from tagledger import schemas
 from tagledger.functions import clock
 from tagledger.operators import checkpoint as cp
 from tagledger.operators.joins import sized_join
+from tagledger.plans.report_upkeep import StoredReport
 from tagledger.plans.sync import APPEND, BY_SNAPSHOT, LoadPlan
 from tagledger.session import Catalog, new_work_dir
 from tagledger.sinks.parquet_store import ParquetCatalogStore
@@ -40,6 +41,16 @@ def sync_store(
         plan.release()
 
 
+def sync_with_report(store: ParquetCatalogStore, report: StoredReport, raw: DataFrame, now: datetime, **options) -> DataFrame:
+    """``sync_store``, and bring the stored report up to date; returns the report rows that changed."""
+    plan = LoadPlan(store.base_for(now), raw, now, **options)
+    try:
+        store.write_load(plan, now)
+        return report.update(plan, store.last_load())
+    finally:
+        plan.release()
+
+
 def sync_new(
     store: ParquetCatalogStore, raw: DataFrame, now: datetime, before: datetime | None = None, **options
 ) -> DataFrame:
