@@ -5,7 +5,8 @@ text that is a little shorter than an item is one window.
 An index over blocks of the items' fingerprints returns every item within the
 radius; the shared share of shingles, repeats included, then decides exactly.
 A window of which too few shingles occur in any item can't reach that share, so
-it needs no fingerprint.
+it needs no fingerprint.  An item with fewer words than a shingle is one shingle as
+a whole and matches the same words only.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def similarity(a: Counter, b: Counter) -> float:
 
 
 class Items:
-    """Benchmark items by their number of shingles; items of fewer than ``SHINGLE_WORDS`` words have none and match nothing."""
+    """Benchmark items by their number of shingles; those too short for one are in ``short``, by their number of words."""
 
     def __init__(self, ids: list[int | None], texts: pa.Array):
         words = Words(0, *text_buffers(texts), Hasher(), MARKS)
@@ -55,6 +56,11 @@ class Items:
         for size in sorted({len(s) for s in own} - {0}):
             same = [i for i, s in enumerate(own) if len(s) == size]
             self.by_size[size] = [ids[i] for i in same], simhash(np.stack([own[i] for i in same])), [Counter(own[i].tolist()) for i in same]
+        self.short: dict[int, dict[int, list]] = {}
+        for i, size in enumerate(words.counts.tolist()):
+            if 0 < size < SHINGLE_WORDS:
+                whole = int(join_hashes(words.hashes[words.bounds[i] : words.bounds[i + 1]], size)[0])
+                self.short.setdefault(size, {}).setdefault(whole, []).append(ids[i])
         self.shingles = np.unique(np.concatenate([np.zeros(0, np.uint64), *own]))
         self.slots = np.zeros(1 << 22, bool)
         self.slots[self.shingles >> np.uint64(42)] = True
@@ -91,6 +97,22 @@ class Items:
         return [{"item_id": i, "similarity": s, "first_word": f, "words": n + SHINGLE_WORDS - 1} for i, (s, f, n) in best.items()]
 
 
+    def search_short(self, words: Words) -> list[tuple[int, dict]]:
+        """The first place of each short item in each text of a chunk, as (text, match)."""
+        text, found = words.text_of_word(), []
+        for size, items in self.short.items():
+            hashes = join_hashes(words.hashes, size)
+            last = np.arange(len(hashes)) + size - 1
+            at = np.flatnonzero(np.isin(hashes, np.fromiter(items, np.uint64, len(items))) & (text[: len(hashes)] == text[last]))
+            seen = set()
+            for i in at.tolist():
+                for item in items[int(hashes[i])]:
+                    if (text[i], item) not in seen:
+                        seen.add((text[i], item))
+                        found.append((int(text[i]), {"item_id": item, "similarity": 1.0, "first_word": i - int(words.bounds[text[i]]), "words": size}))
+        return found
+
+
 def benchmark_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> list[Items]:
     """The benchmark's items in blocks of bounded size; null texts are left out."""
     rows = benchmark.where(F.col(text).isNotNull()).select(F.col(item_id).cast("long").alias("item_id"), F.col(text).alias("text"))
@@ -114,7 +136,9 @@ def find_items(df: DataFrame, items: Items, text: str = "text", keep: tuple[str,
 
         def work(texts: pa.Array) -> list[pa.Array]:
             found: list[list[dict]] = [[] for _ in range(len(texts))]
-            for words in chunks(texts, hasher, MARKS) if block.by_size else ():
+            for words in chunks(texts, hasher, MARKS) if block.by_size or block.short else ():
+                for i, match in block.search_short(words):
+                    found[words.first + i].append(match)
                 shingles = join_hashes(words.hashes, SHINGLE_WORDS)
                 known = block.known(shingles)
                 total = np.append(0, np.cumsum(known))
@@ -122,7 +146,7 @@ def find_items(df: DataFrame, items: Items, text: str = "text", keep: tuple[str,
                 last = np.clip(words.bounds[1:] - SHINGLE_WORDS + 1, first, len(shingles))
                 for i in np.flatnonzero(total[last] - total[first] >= max(1, least)).tolist():
                     own = slice(first[i], last[i])
-                    found[words.first + i] = block.search(shingles[own], known[own])
+                    found[words.first + i] += block.search(shingles[own], known[own])
             kind = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("first_word", pa.int64()), ("words", pa.int64())]))
             return [pa.array(found, kind)]
 

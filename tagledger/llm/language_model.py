@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from urllib.parse import unquote, urlparse
 
@@ -22,6 +23,8 @@ RUN_TOKENS = 1_000_000
 SHARD_BYTES = 16_000_000
 #: Bytes of counts that a task gathers before it sums them.
 GATHERED_BYTES = 32_000_000
+#: Files of each kind that a finished model consists of, however many shards it has.
+FILES = 32
 
 
 def mounted(path: str) -> str:
@@ -37,7 +40,7 @@ def with_ends(words: Words) -> np.ndarray:
     return np.insert(words.hashes, words.bounds[1:], trie.END)
 
 
-def train(df: DataFrame, text: str = "text", least: int = 2) -> Callable[[], trie.Model]:
+def train(df: DataFrame, text: str = "text", least: int = 1) -> Callable[[], trie.Model]:
     """Count all texts of ``df`` and return a function that opens the model in a task.
 
     Null and empty texts count as one end.  Tasks count their own n-grams first;
@@ -45,7 +48,8 @@ def train(df: DataFrame, text: str = "text", least: int = 2) -> Callable[[], tri
     frequent word spread over all shards, of which a larger corpus has more.  Sums
     over each word's pairs then go to the word's hash range.  Every shard and range
     becomes one file in the shared folder, written again as it was if a task is
-    repeated.
+    repeated.  At last they are joined to a few large files, so that scoring never
+    keeps many open.  Pairs and triples seen under ``least`` times are left out.
     """
     spark = df.sparkSession
     size = df.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
@@ -102,8 +106,26 @@ def train(df: DataFrame, text: str = "text", least: int = 2) -> Callable[[], tri
     counted = df.select(F.col(text).cast("string")).mapInArrow(count, "shard int, " + ", ".join(f"{k} binary" for k in names))
     summed = counted.groupBy("shard").applyInArrow(build, "part int, words binary, sums binary")
     built = summed.groupBy("part").applyInArrow(build_words, "tokens long, types long").collect()  # a row for each range of words
-    written = set(os.listdir(folder))
-    words, ngrams = ([f"{folder}/{kind}-{s}" if f"{kind}-{s}" in written else "" for s in range(shards)] for kind in ("words", "ngrams"))
+    shards_of = {kind: sorted(int(f[len(kind) + 1 :]) for f in os.listdir(folder) if re.fullmatch(rf"{kind}-\d+", f)) for kind in ("words", "ngrams")}
+    missing = len(built) - len(shards_of["words"])
+    if missing:
+        raise ValueError(f"{missing} files that tasks wrote are not in {folder}: spark.checkpoint.dir must be the same folder on every machine")
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.column(0).to_pylist():
+                for kind, found in shards_of.items():
+                    own = found[file::FILES]
+                    places = trie.pack([f"{folder}/{kind}-{s}" for s in own], f"{folder}/{kind}-{file}.joined") if own else []
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([kind] * len(own), pa.string()), pa.array(own, pa.int32()), pa.array([file] * len(own), pa.int32()), pa.array(places, pa.int64())],
+                        ["kind", "shard", "file", "at"])
+
+    places = spark.range(0, FILES, 1, FILES).mapInArrow(join, "kind string, shard int, file int, at long").collect()
+    words, ngrams = ([None] * shards for _ in range(2))
+    for r in places:
+        (words if r.kind == "words" else ngrams)[r.shard] = f"{folder}/{r.kind}-{r.file}.joined", r.at
+        os.remove(f"{folder}/{r.kind}-{r.shard}")
     total, types = sum(r.tokens for r in built), sum(r.types for r in built)
     return lambda: trie.Model(words, ngrams, total, types)
 

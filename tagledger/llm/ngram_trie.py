@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -135,7 +137,7 @@ def _shares(counts: np.ndarray, fans: np.ndarray, keep: np.ndarray) -> tuple[np.
     return share[keep], np.clip(1 - np.bincount(parent[keep], share[keep], len(fans)), 0, 1)
 
 
-def build(counts: dict[str, np.ndarray], least: int = 2) -> tuple[dict[str, np.ndarray], np.ndarray]:
+def build(counts: dict[str, np.ndarray], least: int = 1) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """The arrays of one shard's trie; pairs and triples seen under ``least`` times go to shorter contexts.
 
     Also, for every word of ``counts``: the mentions of its pairs here, those of
@@ -184,13 +186,24 @@ def save(path: str, arrays: dict[str, np.ndarray]) -> None:
     os.replace(part, path)
 
 
-def load(path: str) -> dict[str, np.ndarray]:
-    """The arrays of a file, mapped and not read."""
-    data = np.memmap(path, np.uint8, "r")
+def load(data: np.ndarray) -> dict[str, np.ndarray]:
+    """The arrays that were saved at the beginning of ``data``, which is mapped and not read."""
     start = 8 + int(data[:8].view(np.uint64)[0])
     return {n: data[start + at : start + at + np.dtype(k).itemsize * size].view(k) for n, (k, at, size) in json.loads(bytes(data[8:start])).items()}
 
 
+def pack(paths: list[str], out: str) -> list[int]:
+    """Join saved files to one, which appears only when it is whole; returns where each begins."""
+    part, places = f"{out}.{os.getpid()}.part", []
+    with open(part, "wb") as joined:
+        for path in paths:
+            places.append(joined.tell())
+            with open(path, "rb") as one:
+                shutil.copyfileobj(one, joined, 1 << 20)
+    os.replace(part, out)
+    return places
+
+
 def successor(marks: np.ndarray, first: np.ndarray, last: np.ndarray, want: np.ndarray) -> np.ndarray:
     """Within each range ``first`` to ``last`` of sorted marks, the place of ``want``, else -1."""
     low, high = first.copy(), last.copy()
@@ -210,11 +223,21 @@ def successor(marks: np.ndarray, first: np.ndarray, last: np.ndarray, want: np.n
 
 
 class Model:
-    """All shards of a model, of words and of n-grams; ``total`` and ``types`` are its training tokens and distinct ones."""
+    """All shards of a model, of words and of n-grams; ``total`` and ``types`` are its training tokens and distinct ones.
+
+    A shard is named by its file and its place there, and opened when it is needed.
+    """
+
+    def __init__(self, words: list[tuple[str, int] | None], ngrams: list[tuple[str, int] | None], total: int, types: int):
+        self.words, self.ngrams, self.edges, self.total, self.types = words, ngrams, shard_edges(len(words)), total, types
+        self.files: dict[str, np.ndarray] = {}
+        self.open = lru_cache(4096)(self._open)
 
-    def __init__(self, words: list[str], ngrams: list[str], total: int, types: int):
-        self.shards, self.ngrams = ([load(p) if p else None for p in paths] for paths in (words, ngrams))
-        self.edges, self.total, self.types = shard_edges(len(words)), total, types
+    def _open(self, place: tuple[str, int]) -> dict[str, np.ndarray]:
+        path, at = place
+        if path not in self.files:
+            self.files[path] = np.memmap(path, np.uint8, "r")
+        return load(self.files[path][at:])
 
     def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every token but the first (a text's or run's ``END``): its training count, its share among words, its probability."""
@@ -223,9 +246,10 @@ class Model:
         n = len(words)
         counts, rest = np.zeros(n, np.int64), np.ones(n)
         cut = [0, *np.searchsorted(words, self.edges), n]
-        for shard, a, b in zip(self.shards, cut, cut[1:], strict=False):
-            if shard is None or a == b:
+        for place, a, b in zip(self.words, cut, cut[1:], strict=False):
+            if place is None or a == b:
                 continue
+            shard = self.open(place)
             place = np.searchsorted(shard["words"], words[a:b])
             known = np.flatnonzero(place < len(shard["words"]))
             known = known[shard["words"][place[known]] == words[a:b][known]]
@@ -238,9 +262,10 @@ class Model:
         home = pair_shards(words[context[able]], marks[token[able]], len(self.ngrams))
         able = able[np.argsort(home, kind="stable")]
         cut = np.append(0, np.cumsum(np.bincount(home, minlength=len(self.ngrams))))
-        for shard, a, b in zip(self.ngrams, cut, cut[1:], strict=False):
-            if shard is None or a == b:
+        for place, a, b in zip(self.ngrams, cut, cut[1:], strict=False):
+            if place is None or a == b:
                 continue
+            shard = self.open(place)
             own = able[a:b]
             place = np.minimum(np.searchsorted(shard["words"], words[context[own]]), len(shard["words"]) - 1)
             known = shard["words"][place] == words[context[own]]

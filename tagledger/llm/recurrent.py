@@ -13,7 +13,8 @@ import pandas as pd
 
 from tagledger.llm.words import _LOWER, Words, mix
 
-WINDOW, STRIDE = 32, 24
+#: Words in a window, and words from one window's start to the next: when learning, and when scoring.
+WINDOW, LEARNT_STRIDE, STRIDE = 32, 24, 8
 WORD_SLOTS, TRIPLE_SLOTS = 1 << 15, 1 << 13
 INPUTS, HIDDEN = 12, 8
 #: Steps that fitting takes at least; few texts are gone through more often.
@@ -34,13 +35,13 @@ def distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return place, (words.hashes[first] >> np.uint64(49)).astype(np.int64), triple.astype(np.int64), sizes
 
 
-def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def windows(bounds: np.ndarray, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, first word and size of overlapping windows that cover every word of every text; a text without words has one empty window."""
     counts = np.diff(bounds)
-    each = np.maximum(1, -(-(counts - WINDOW) // STRIDE) + 1)
+    each = np.maximum(1, -(-(counts - WINDOW) // stride) + 1)
     text = np.repeat(np.arange(len(counts)), each)
     step = np.arange(len(text)) - np.repeat(np.cumsum(each) - each, each)
-    start = bounds[text] + step * STRIDE
+    start = bounds[text] + step * stride
     return text, start, np.minimum(WINDOW, bounds[text + 1] - start)
 
 
@@ -169,7 +170,7 @@ class Network:
             return self
         place, slots, triples, sizes = distinct_words(words)
         place = np.append(place, len(slots))
-        text, start, size = windows(words.bounds)
+        text, start, size = windows(words.bounds, LEARNT_STRIDE)
         first, at = np.searchsorted(text, np.arange(len(labels))), np.arange(WINDOW)[:, None]
         dense = [k for k in self.p if k not in ("word", "triple")]
         mean, square = ({k: np.zeros_like(self.p[k]) for k in dense} for _ in range(2))

@@ -30,8 +30,10 @@ KINDS = ("assign", "access", "hex", "literal")
 SENSITIVE = {
     "password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "token": 3, "apikey": 3,
     "api_key": 3, "private_key": 3, "access_key": 3, "signing_key": 3, "encryption_key": 3,
-    "credential": 2, "auth": 2, "bearer": 2,
+    "credential": 2, "auth": 2, "authorization": 2, "bearer": 2,
 }
+#: A name holds these as whole parts, also in the plural; the strong ones of one part may end a longer word (``dbpassword``).
+_NAMED = {v: re.compile(rf"(?:^|_)(?:{'|'.join(rf'{"[a-z]*" if v == 3 and "_" not in k else ""}{k}' for k, n in SENSITIVE.items() if n == v)})s?(?=_|\d|$)") for v in (3, 2)}
 _STAND_INS = "change replace your example dummy sample test todo none null true false".split()
 _FILLERS = "access api app auth client enter here insert it key me my password passwd private put secret string the this token user value with".split()
 #: Values that as a whole stand in for a secret: such words alone, crossed-out characters and template fields.
@@ -49,8 +51,8 @@ _PEM = r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----(?:[^-]|-(?!----))*+-----END [A-Z0
 
 
 def _term(group: str) -> str:
-    """A key block, also over several lines, a quoted literal or a bare word, each within a group."""
-    quoted = "|".join(rf"{q}{group}(?:[^{q}\\\n]|\\.)*+){q}" for q in "\"'")
+    """A key block, also over several lines, a literal in one of three kinds of quotes, or a bare word, each within a group."""
+    quoted = "|".join(rf"(?:[bBfFrRuU]{{1,2}})?{q}{group}(?:[^{q}\\\n]|\\.)*+){q}" for q in "\"'`")
     return rf"""(?:\"{{3}}|'{{3}}|["'`]|[|>][-+]?)?\s*+{group}{_PEM})|{quoted}|{group}[A-Za-z0-9_$][A-Za-z0-9_$+/.=-]*)"""
 
 
@@ -70,12 +72,15 @@ def _declared_type() -> str:
 _TYPE = _declared_type()
 _DECLARED = re.compile(rf"""{_TYPE}(=)[ \t]*+["']""", re.A)
 _PAIR = re.compile(
-    rf"""(?<![A-Za-z0-9_$.-])["']?([A-Za-z_$][A-Za-z0-9_$.-]*+)["']?(?:{_TYPE})?[ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*"""
+    rf"""(?<![A-Za-z0-9_$.-])["']?([A-Za-z_$][A-Za-z0-9_$.-]*+)["']?(?:{_TYPE})?[ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*+(?:\(\s*+)?"""
     rf"""((?:{_TERM})(?:[ \t]*\+[ \t]*(?:{_TERM}))*+)""", re.A
 )
 _TERMS = re.compile(_term("("), re.A)
+_NAME = r"[A-Za-z_$][A-Za-z0-9_$.]*+"
+#: Several names that get a value each.
+_TUPLE = re.compile(rf"(?<![A-Za-z0-9_$.,-])({_NAME}(?:[ \t]*+,[ \t]*+{_NAME})++)[ \t]*+=(?!=)[ \t]*+((?:{_TERM})(?:[ \t]*+,[ \t]*+(?:{_TERM}))++)", re.A)
 #: What may follow the beginning of a value: up to the closing quote, or as far as an unquoted value goes.
-_REST = {q: re.compile(rf"(?:[^{q}\\\n]|\\.)*+(?={q})") for q in "\"'"}
+_REST = {q: re.compile(rf"(?:[^{q}\\\n]|\\.)*+(?={q})") for q in "\"'`"}
 _BARE_REST = re.compile(r"[A-Za-z0-9\u00C0-\u024F_!@#$%^*~?:+/=.-]*+")
 _CAMEL = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 
@@ -92,7 +97,7 @@ class Span(NamedTuple):
 
 def name_score(name: str) -> int:
     plain = _CAMEL.sub("_", name.replace("-", "_").replace(".", "_")).lower()
-    return max((v for k, v in SENSITIVE.items() if k in plain), default=0)
+    return next((v for v, pattern in _NAMED.items() if pattern.search(plain)), 0)
 
 
 def value_score(value: str, phrase: bool = False) -> float:
@@ -120,27 +125,47 @@ class Value(NamedTuple):
 JUDGED = 4096
 
 
-def assigned_values(text: str) -> list[tuple[str, Value]]:
-    """The name and value of every assignment, also of those within quoted literals."""
-    constants: dict[str, Value] = {}
-    found, ranges = [], [(0, len(text))]
+def read_values(text: str, constants: dict[str, Value]) -> tuple[list[tuple[str, Value]], bool]:
+    """The name and value of every assignment, also of those within quoted literals.
+
+    Bare words are looked up in ``constants``, which takes up every value read.
+    Also returns whether a word was used before a value was read for it.
+    """
+    found, unknown, ranges = [], set(), [(0, len(text))]
+
+    def read(name: str, start: int, end: int) -> None:
+        texts, spans, joined = [], [], []
+        for term in _TERMS.finditer(text, start, end):
+            kind = term.lastindex  # key block, three kinds of quotes, bare word
+            if kind == 5 and term[5] in constants:
+                joined.append(constants[term[5]])
+                texts.append(joined[-1].text)
+                continue
+            if kind == 5:
+                unknown.add(term[5])
+            texts.append(term[kind])
+            spans.append(term.span(kind))
+            if 2 <= kind <= 4 and ("=" in term[kind] or ":" in term[kind]):
+                ranges.append(term.span(kind))
+        value = Value("".join(texts), tuple(spans), tuple(joined))
+        found.append((name, value))
+        constants[name] = value if len(texts) == 1 else value._replace(text=value.text[:JUDGED])
+
+    for several in _TUPLE.finditer(text):
+        names, terms = re.findall(_NAME, several[1]), list(_TERMS.finditer(text, *several.span(2)))
+        for name, term in zip(names, terms, strict=False):
+            read(name, *term.span())
     while ranges:
         for pair in _PAIR.finditer(text, *ranges.pop()):
-            texts, spans, joined = [], [], []
-            for term in _TERMS.finditer(text, pair.start(2), pair.end(2)):
-                kind = term.lastindex  # key block, two kinds of quotes, bare word
-                if kind == 4 and term[4] in constants:
-                    joined.append(constants[term[4]])
-                    texts.append(joined[-1].text)
-                    continue
-                texts.append(term[kind])
-                spans.append(term.span(kind))
-                if kind in (2, 3) and ("=" in term[kind] or ":" in term[kind]):
-                    ranges.append(term.span(kind))
-            value = Value("".join(texts), tuple(spans), tuple(joined))
-            found.append((pair[1], value))
-            constants[pair[1]] = value if len(texts) == 1 else value._replace(text=value.text[:JUDGED])
-    return found
+            read(pair[1], *pair.span(2))
+    return found, not unknown.isdisjoint(constants)
+
+
+def assigned_values(text: str) -> list[tuple[str, Value]]:
+    """The name and value of every assignment; a constant may stand before or after its use."""
+    constants: dict[str, Value] = {}
+    found, again = read_values(text, constants)
+    return read_values(text, constants)[0] if again else found
 
 
 def literals_of(values: list[Value]) -> set[tuple[int, int]]:
