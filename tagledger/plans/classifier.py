@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LABELS = ["Easy", "Medium", "Hard"]
-# Slots that tag ids are hashed into; ids that share one count as the same tag.
-TAG_SLOTS = 1 << 14
+# Slots that tag ids are hashed into, for each tag in use; ids that share one count as the same tag.
+SLOTS_PER_TAG = 16
 
 
 def examples(latest: DataFrame) -> DataFrame:
@@ -31,17 +31,23 @@ def examples(latest: DataFrame) -> DataFrame:
     )
 
 
+def tag_slots(data: DataFrame) -> int:
+    """A power of two that grows with the number of distinct tags."""
+    tags = data.select(F.explode("tag_ids").alias("id")).agg(F.approx_count_distinct("id")).first()[0]
+    return 1 << max(10, (SLOTS_PER_TAG * tags - 1).bit_length())
+
+
 def train_and_score(data: DataFrame, is_test) -> DataFrame:
     """Fit on rows where ``is_test`` is false; predict the others: question_id, actual, predicted."""
     train, test = data.filter(~is_test), data.filter(is_test)
     label = StringIndexer(inputCol="actual", outputCol="label", stringOrderType="alphabetAsc")
-    tags = HashingTF(inputCol="tag_ids", outputCol="tag_vec", binary=True, numFeatures=TAG_SLOTS)
+    tags = HashingTF(inputCol="tag_ids", outputCol="tag_vec", binary=True, numFeatures=tag_slots(train))
     band = Bucketizer(inputCol="ac_rate", outputCol="band", splits=[-float("inf"), *range(5, 100, 5), float("inf")], handleInvalid="keep")
     bands = OneHotEncoder(inputCol="band", outputCol="bands", handleInvalid="keep")
     features = VectorAssembler(
         inputCols=["ac_rate", "paid_only", "has_solution", "has_video_solution", "bands", "tag_vec"], outputCol="features"
     )
-    regression = LogisticRegression(labelCol="label", featuresCol="features", family="multinomial", regParam=0.001, maxIter=50)
+    regression = LogisticRegression(labelCol="label", featuresCol="features", family="multinomial", regParam=0.001, maxIter=100)
     model = Pipeline(stages=[label, tags, band, bands, features, regression]).fit(train)
     scored = model.transform(test)
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=model.stages[0].labels)
