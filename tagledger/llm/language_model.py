@@ -125,7 +125,6 @@ def train(df: DataFrame, text: str = "text", least: int = 1) -> Callable[[], tri
     words, ngrams = ([None] * shards for _ in range(2))
     for r in places:
         (words if r.kind == "words" else ngrams)[r.shard] = f"{folder}/{r.kind}-{r.file}.joined", r.at
-        os.remove(f"{folder}/{r.kind}-{r.shard}")
     total, types = sum(r.tokens for r in built), sum(r.types for r in built)
     return lambda: trie.Model(words, ngrams, total, types)
 

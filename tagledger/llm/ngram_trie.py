@@ -193,15 +193,25 @@ def load(data: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def pack(paths: list[str], out: str) -> list[int]:
-    """Join saved files to one, which appears only when it is whole; returns where each begins."""
-    part, places = f"{out}.{os.getpid()}.part", []
-    with open(part, "wb") as joined:
-        for path in paths:
-            places.append(joined.tell())
-            with open(path, "rb") as one:
-                shutil.copyfileobj(one, joined, 1 << 20)
-    os.replace(part, out)
-    return places
+    """Move saved files into one, which appears only when it is whole; returns where each begins.
+
+    Where they begin is noted beside it, so a task that is repeated finds its work done.
+    """
+    if not os.path.exists(out):
+        part, places = f"{out}.{os.getpid()}.part", []
+        with open(part, "wb") as joined:
+            for path in paths:
+                places.append(joined.tell())
+                with open(path, "rb") as one:
+                    shutil.copyfileobj(one, joined, 1 << 20)
+        with open(f"{part}.places", "w") as note:
+            json.dump(places, note)
+        os.replace(f"{part}.places", f"{out}.places")
+        os.replace(part, out)
+    for path in filter(os.path.exists, paths):
+        os.remove(path)
+    with open(f"{out}.places") as note:
+        return json.load(note)
 
 
 def successor(marks: np.ndarray, first: np.ndarray, last: np.ndarray, want: np.ndarray) -> np.ndarray:
