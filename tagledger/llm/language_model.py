@@ -63,7 +63,7 @@ def train(df: DataFrame, text: str = "text", least: int = 1) -> Callable[[], tri
 
         def flush() -> Iterator[pa.RecordBatch]:
             for shard, found in trie.count_tokens(np.concatenate([np.array([trie.END]), *runs]), shards):
-                cells = [pa.array([found[k].astype(trie.KINDS[k]).tobytes()], pa.binary()) for k in names]
+                cells = [pa.array([c], pa.binary()) for c in trie.to_cells(found)]
                 yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), *cells], ["shard", *names])
 
         for batch in batches:
@@ -81,7 +81,7 @@ def train(df: DataFrame, text: str = "text", least: int = 1) -> Callable[[], tri
         for batch in batches:
             shard = batch["shard"][0].as_py()
             for row in zip(*(batch[k] for k in names), strict=True):
-                parts.append({k: np.frombuffer(v.as_py(), trie.KINDS[k]) for k, v in zip(names, row, strict=True)})
+                parts.append(trie.from_cells([v.as_py() for v in row]))
                 size += sum(v.nbytes for v in parts[-1].values())
                 if size > limit:
                     parts = [trie.merge_counts(parts)]

@@ -93,6 +93,26 @@ def _fans(keys: np.ndarray, parents: int) -> np.ndarray:
     return np.bincount((keys >> np.uint64(32)).astype(np.int64), minlength=parents).astype(np.uint32)
 
 
+def to_cells(counts: dict[str, np.ndarray]) -> list[bytes]:
+    """A run's levels as bytes; small counts take a byte each."""
+    cells = []
+    for name in _LEVELS:
+        kind = KINDS[name]
+        if name.startswith(("counts", "fans")):
+            kind = np.min_scalar_type(int(counts[name].max(initial=0)))
+        cells.append(counts[name].astype(kind).tobytes())
+    return cells
+
+
+def from_cells(cells: list[bytes]) -> dict[str, np.ndarray]:
+    """The levels of ``to_cells``: how wide counts are follows from the number of their labels."""
+    raw = dict(zip(_LEVELS, cells, strict=True))
+    out = {k: np.frombuffer(raw[k], KINDS[k]) for k in ("words", "labels2", "labels3")}
+    for name, like in (("fans2", "words"), ("counts2", "labels2"), ("fans3", "labels2"), ("counts3", "labels3")):
+        out[name] = np.frombuffer(raw[name], f"u{len(raw[name]) // max(1, len(out[like])) or 1}")
+    return out
+
+
 def count_tokens(tokens: np.ndarray, shards: int) -> list[tuple[int, dict[str, np.ndarray]]]:
     """Per shard, the counts of a run of texts' n-grams as levels of a small trie.
 
@@ -246,7 +266,7 @@ class Model:
     def _open(self, place: tuple[str, int]) -> dict[str, np.ndarray]:
         path, at = place
         if path not in self.files:
-            self.files[path] = np.memmap(path, np.uint8, "r")
+            self.files[path] = np.asarray(np.memmap(path, np.uint8, "r"))  # plain arrays are quicker to slice
         return load(self.files[path][at:])
 
     def score(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
