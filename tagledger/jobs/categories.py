@@ -27,12 +27,26 @@ def category_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def changes_between_fetches(raw: DataFrame) -> DataFrame:
     """``category_changes`` of landed rows (category, snapshot_id, skip, body, landed_at)."""
+    return history.category_changes(*_fetches(raw))
+
+
+def category_membership(spark: SparkSession, folder: str) -> DataFrame:
+    """Which categories held each question and when: its stays, and where it came from."""
+    return membership(read_table(spark, folder, "category_responses"))
+
+
+def membership(raw: DataFrame) -> DataFrame:
+    """``category_membership`` of landed rows."""
+    return history.category_stays(*_fetches(raw))
+
+
+def _fetches(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The good fetches (category, snapshot_id) of landed rows, and the questions that each lists."""
     # The pair of category and id stands for the snapshot while pages are judged.
     fetch = F.struct("category", F.col("snapshot_id").cast("long").alias("snapshot_id"))
     pages, health = landed.good_snapshots(raw.withColumn("snapshot_id", fetch).drop("category"))
     listed = el.listings(el.explode_questions(pages), fields=[])
-    return history.category_changes(
-        health.where("good").select("snapshot_id.*"), listed.select("snapshot_id.*", "question_id"))
+    return health.where("good").select("snapshot_id.*"), listed.select("snapshot_id.*", "question_id")
 
 
 def category_sync(spark: SparkSession, folder: str, now: datetime = DEFAULT_NOW) -> DataFrame:

@@ -16,7 +16,7 @@ from tagledger.operators.joins import fits
 from tagledger.operators.numbering import in_ranges
 from tagledger.plans import refresh
 from tagledger.session import kept, new_work_dir, read_catalog, read_landed
-from tagledger.sources import landed
+from tagledger.sources import drift, landed
 
 
 def _good_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,3 +221,8 @@ def id_ranges(items: DataFrame) -> DataFrame:
     groups = graph.components(ranges.select(F.col("snapshot_id").alias("tag_id")), edges)
     groups = groups.select(F.col("tag_id").alias("snapshot_id"), F.col("component").alias("listing"))
     return groups.join(ranges, "snapshot_id")
+
+
+def field_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields that listed questions carry, with their JSON types, first and last sighting, and whether the schema expects them."""
+    return drift.field_drift(read_landed(spark, folder))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagledger.operators import audit, graph, removal, report
+from tagledger.operators import audit, coverage, graph, publish, removal, report
 from tagledger.operators import checkpoint as cp
-from tagledger.session import new_work_dir, read_catalog, read_table
+from tagledger.session import kept, new_work_dir, read_catalog, read_table
 
 
 def _cat(spark: SparkSession, folder: str):
@@ -181,3 +181,15 @@ def tag_heavy_hitters_approx(spark: SparkSession, folder: str, share: float = 0.
     return counts.filter(F.col("n") >= F.lit(share) * total.scalar()).select(
         "tag_id", F.col("n").cast("double").alias("estimated_rows")
     )
+
+
+def catalog_publish(spark: SparkSession, folder: str, page_size: int = publish.PAGE_SIZE) -> DataFrame:
+    """Write the stored catalog as the list API's pages; each question as read back from them, with its place."""
+    c = _cat(spark, folder)
+    return publish.published_questions(kept(publish.response_pages(c.questions, c.tags, c.questions_tags, page_size), "published"))
+
+
+def study_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """A short list of questions that together cover every tag, the most useful first."""
+    c = _cat(spark, folder)
+    return coverage.study_plan(c.questions, c.tags, c.questions_tags)

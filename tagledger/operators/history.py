@@ -222,3 +222,30 @@ def category_changes(fetches: DataFrame, listed: DataFrame) -> DataFrame:
     per_fetch = numbered.join(counts, ["category", "n"], "left").fillna(0)
     removed = F.coalesce(F.lag("lost_next").over(by_category), F.lit(0)).alias("removed")
     return per_fetch.select("category", "snapshot_id", "listed", "added", removed, "first_listed")
+
+
+def category_stays(fetches: DataFrame, listed: DataFrame) -> DataFrame:
+    """The stays of questions in categories: runs of consecutive fetches of a category that all list the question.
+
+    Takes what ``category_changes`` takes.  ``came_from`` is the category whose stay
+    of the question ended last before this one began, of several the smallest.
+    """
+    by_category = Window.partitionBy("category")  # one row per fetch
+    numbered = fetches.select(
+        "category", "snapshot_id", F.row_number().over(by_category.orderBy("snapshot_id")).alias("n"),
+        F.max("snapshot_id").over(by_category).alias("newest"))
+    seen = sized_join(listed, numbered, ["category", "snapshot_id"], "inner", salt_by=F.col("question_id"))
+    # Within a run, the fetch's number and the listing's number rise together.
+    run = F.col("n") - F.row_number().over(Window.partitionBy("question_id", "category").orderBy("n"))
+    stays = seen.withColumn("run", run).groupBy("question_id", "category", "run").agg(
+        F.min("snapshot_id").alias("first_snapshot_id"), F.max("snapshot_id").alias("last_snapshot_id"),
+        F.count(F.lit(1)).alias("snapshots"), (F.max("snapshot_id") == F.max("newest")).alias("is_current"))
+    # Beginnings and ends of a question's stays in one order; at the same snapshot beginnings come first.
+    stay = F.struct("category", "first_snapshot_id", "last_snapshot_id", "snapshots", "is_current")
+    events = stays.select("question_id", F.explode(F.array(
+        F.struct(F.col("first_snapshot_id").alias("at"), F.lit(False).alias("ends"), stay.alias("stay")),
+        F.struct(F.col("last_snapshot_id").alias("at"), F.lit(True).alias("ends"), stay.alias("stay")),
+    )).alias("e")).select("question_id", "e.*")
+    before = Window.partitionBy("question_id").orderBy("at", "ends", F.desc("stay.category")).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.last(F.when(F.col("ends"), F.col("stay.category")), ignorenulls=True).over(before)
+    return events.withColumn("came_from", left).where(~F.col("ends")).select("question_id", "stay.*", "came_from")

@@ -151,6 +151,15 @@ FROM l LEFT JOIN q ON q.id = l.question_id LEFT JOIN t ON t.id = l.tag_id
 GROUP BY l.question_id, q.title, q.slug, q.difficulty
 """
 
+CATALOG_PUBLISH_SQL = """
+WITH placed AS (SELECT *, row_number() OVER (ORDER BY id) - 1 AS place FROM questions),
+     tagged AS (
+  SELECT question_id, string_agg(tag_id, ',' ORDER BY tag_id) AS tag_ids
+  FROM (SELECT DISTINCT question_id, tag_id FROM questions_tags WHERE tag_id IN (SELECT id FROM tags)) GROUP BY question_id)
+SELECT place // 50 * 50 AS skip, (place % 50)::INTEGER AS index, id AS question_id, title, slug, difficulty, coalesce(tag_ids, '') AS tag_ids
+FROM placed LEFT JOIN tagged ON question_id = id
+"""
+
 CASCADE_DELETE_QUESTIONS_SQL = """
 WITH gone AS (
   SELECT TRY_CAST(regexp_extract(target_id, '^[ \\t\\n\\x0b\\f\\r]*([+-]?[0-9]+)[ \\t\\n\\x0b\\f\\r]*$', 1) AS BIGINT) AS id

@@ -94,6 +94,15 @@ def tell_copies_apart(raw: DataFrame, root: str | None = None) -> DataFrame:
     return raw.withColumn(COPY, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
 
 
+def distinct_rows(raw: DataFrame) -> DataFrame:
+    """The landed rows without exact repeats; only hashes of the bodies are shuffled."""
+    raw = tell_copies_apart(raw).withColumn("body_hash", F.coalesce(F.sha2("body", 256), F.lit("")))
+    key = ["snapshot_id", "skip", "landed_at", "body_hash"]
+    repeated = raw.groupBy(*key).agg(F.min(COPY).alias("first_copy"), F.count(F.lit(1)).alias("landings")).where("landings > 1")
+    rows = sized_join(raw, repeated.drop("landings"), key, "left", salt_by=F.col(COPY))
+    return rows.where(F.col("first_copy").isNull() | (F.col("first_copy") == F.col(COPY))).drop("body_hash", "first_copy", COPY)
+
+
 def judge_pages(raw: DataFrame, root: str | None = None) -> DataFrame:
     """One narrow row per snapshot_id and skip of the rows of ``tell_copies_apart``, kept in the shared folder.
 

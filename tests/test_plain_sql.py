@@ -29,6 +29,7 @@ CASES = [
     ("catalog_integrity_audit", stored.catalog_integrity_audit, sql.CATALOG_INTEGRITY_AUDIT_SQL),
     ("tag_heavy_hitters_approx", stored.tag_heavy_hitters_approx, sql.TAG_HEAVY_HITTERS_SQL),
     ("catalog_as_of", stored.catalog_as_of, sql.CATALOG_AS_OF_SQL),
+    ("catalog_publish", stored.catalog_publish, sql.CATALOG_PUBLISH_SQL),
     ("cascade_delete_questions", stored.cascade_delete_questions, sql.CASCADE_DELETE_QUESTIONS_SQL),
     ("cascade_delete_tags", stored.cascade_delete_tags, sql.CASCADE_DELETE_TAGS_SQL),
     ("removal_request_apply", stored.removal_request_apply, sql.REMOVAL_REQUEST_APPLY_SQL),
