@@ -17,10 +17,11 @@ from tagledger.llm.arrow import annotate
 from tagledger.llm.words import Hasher, Words, chunks
 from tagledger.session import new_work_dir
 
-#: Tokens counted at once in a task.
+#: Tokens counted at once in a task, and those whose counts are summed before they are sent.
 RUN_TOKENS = 1_000_000
+SENT_TOKENS = 8_000_000
 #: Bytes of training text for each shard at most, so that its n-grams fit a task.
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 24_000_000
 #: Bytes of counts that a task gathers before it sums them.
 GATHERED_BYTES = 32_000_000
 #: Files of each kind that a finished model consists of, however many shards it has.
@@ -53,17 +54,22 @@ def train(df: DataFrame, text: str = "text", least: int = 1) -> Callable[[], tri
     """
     spark = df.sparkSession
     size = df.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
+    shards = max(1, -(-size // SHARD_BYTES))
     folder = mounted(new_work_dir(spark, "ngrams"))
     os.makedirs(folder)
-    names = list(trie.KINDS)
+    names = list(trie.CELLS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, runs, size = Hasher(), [], 0
+        hasher, runs, size, sent = Hasher(), [], 0, 0
+        parts: dict[int, list[dict[str, np.ndarray]]] = {}
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            for shard, found in trie.count_tokens(np.concatenate([np.array([trie.END]), *runs]), shards):
-                cells = [pa.array([c], pa.binary()) for c in trie.to_cells(found)]
+        def gather() -> None:
+            for shard, found in trie.deal(trie.count_tokens(np.concatenate([[trie.END], *runs])), shards):
+                parts.setdefault(shard, []).append(found)
+
+        def send() -> Iterator[pa.RecordBatch]:
+            for shard in sorted(parts):
+                cells = [pa.array([c], pa.binary()) for c in trie.to_cells(trie.merge_counts(parts.pop(shard)))]
                 yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), *cells], ["shard", *names])
 
         for batch in batches:
@@ -71,10 +77,14 @@ def train(df: DataFrame, text: str = "text", least: int = 1) -> Callable[[], tri
                 runs.append(with_ends(words))
                 size += len(runs[-1])
                 if size >= RUN_TOKENS:
-                    yield from flush()
-                    runs, size = [], 0
+                    gather()
+                    runs, size, sent = [], 0, sent + size
+                if sent >= SENT_TOKENS:
+                    yield from send()
+                    sent = 0
         if runs:
-            yield from flush()
+            gather()
+        yield from send()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size, limit = [], 0, GATHERED_BYTES
@@ -92,12 +102,12 @@ def train(df: DataFrame, text: str = "text", least: int = 1) -> Callable[[], tri
         if len(arrays["words"]):
             trie.save(f"{folder}/ngrams-{shard}", arrays)
         cut = [0, *np.searchsorted(counts["words"], trie.shard_edges(shards)), len(counts["words"])]
-        rows = [(i, counts["words"][a:b].tobytes(), sums[:, a:b].tobytes()) for i, (a, b) in enumerate(zip(cut, cut[1:], strict=False)) if b > a]
+        rows = [(i, trie.pack_sorted(counts["words"][a:b]), sums[:, a:b].tobytes()) for i, (a, b) in enumerate(zip(cut, cut[1:], strict=False)) if b > a]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["part", "words", "sums"])
 
     def build_words(table: pa.Table) -> pa.Table:
         part = table["part"][0].as_py()
-        words = np.concatenate([np.frombuffer(v, np.uint64) for v in table["words"].to_pylist()])
+        words = np.concatenate([trie.unpack_sorted(v, np.uint64) for v in table["words"].to_pylist()])
         sums = np.concatenate([np.frombuffer(v, np.int64).reshape(3, -1) for v in table["sums"].to_pylist()], axis=1)
         found = trie.build_words(words, sums)
         trie.save(f"{folder}/words-{part}", found)

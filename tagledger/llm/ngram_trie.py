@@ -32,8 +32,8 @@ END = np.uint64(0xE2D0F7E870000001)
 DISCOUNT = 0.75
 _STEPS = 2048.0
 _LEVELS = ("words", "fans2", "labels2", "counts2", "fans3", "labels3", "counts3")
-#: The levels of a run's counts, which fit 32 bits, and how they are stored.
-KINDS = dict.fromkeys(_LEVELS, np.uint32) | {"words": np.uint64}
+#: What counts consist of on their way to a shard.
+CELLS = ("words", "marks", "fans2", "places2", "counts2", "fans3", "places3", "counts3")
 
 
 def quantise(share: np.ndarray) -> np.ndarray:
@@ -80,41 +80,71 @@ def codes_of(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order, the place of each given key, and the sums of counts."""
-    distinct, place = np.unique(keys, return_inverse=True)
-    return distinct, place, np.bincount(place, counts, len(distinct)).astype(np.int64)
+    """Distinct keys in order, the place of each given key (under 2**32), and the sums of counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    place = np.empty(len(keys), np.uint32)
+    place[order] = np.cumsum(new, dtype=np.uint32) - np.uint32(1)
+    starts = np.flatnonzero(new)
+    return keys[starts], place, np.add.reduceat(counts[order], starts, dtype=np.int64)
 
 
 def _key(parents: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    return parents.astype(np.uint64) << np.uint64(32) | marks
+    keys = parents.astype(np.uint64)
+    keys <<= np.uint64(32)
+    keys |= marks
+    return keys
 
 
 def _fans(keys: np.ndarray, parents: int) -> np.ndarray:
-    return np.bincount((keys >> np.uint64(32)).astype(np.int64), minlength=parents).astype(np.uint32)
+    return np.bincount((keys >> np.uint64(32)).view(np.int64), minlength=parents).astype(np.uint32)
+
+
+def pack_sorted(values: np.ndarray) -> bytes:
+    """The steps between sorted values, all first bytes, then all second ones and so on: the high ones are mostly zero."""
+    steps = np.diff(values, prepend=values.dtype.type(0))
+    return steps.view(np.uint8).reshape(len(values), -1).T.tobytes() if len(values) else b""
+
+
+def unpack_sorted(raw: bytes, kind: type) -> np.ndarray:
+    steps = np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(kind).ravel(), dtype=kind)
+
+
+def narrow(values: np.ndarray) -> np.ndarray:
+    """Counts in the fewest bytes that hold the largest."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
 
 def to_cells(counts: dict[str, np.ndarray]) -> list[bytes]:
-    """A run's levels as bytes; small counts take a byte each."""
-    cells = []
-    for name in _LEVELS:
-        kind = KINDS[name]
-        if name.startswith(("counts", "fans")):
-            kind = np.min_scalar_type(int(counts[name].max(initial=0)))
-        cells.append(counts[name].astype(kind).tobytes())
-    return cells
+    """The levels of counts as bytes, labels as places in a list of the distinct ones."""
+    pairs = len(counts["labels2"])
+    marks, places = np.unique(np.concatenate([counts["labels2"], counts["labels3"]]), return_inverse=True)
+    places = places.astype(np.min_scalar_type(len(marks)))
+    numbers = (narrow(counts["fans2"]), places[:pairs], narrow(counts["counts2"]), narrow(counts["fans3"]), places[pairs:], narrow(counts["counts3"]))
+    return [pack_sorted(counts["words"]), pack_sorted(marks), *(n.tobytes() for n in numbers)]
 
 
 def from_cells(cells: list[bytes]) -> dict[str, np.ndarray]:
-    """The levels of ``to_cells``: how wide counts are follows from the number of their labels."""
-    raw = dict(zip(_LEVELS, cells, strict=True))
-    out = {k: np.frombuffer(raw[k], KINDS[k]) for k in ("words", "labels2", "labels3")}
-    for name, like in (("fans2", "words"), ("counts2", "labels2"), ("fans3", "labels2"), ("counts3", "labels3")):
-        out[name] = np.frombuffer(raw[name], f"u{len(raw[name]) // max(1, len(out[like])) or 1}")
-    return out
+    """The levels of ``to_cells``: how wide numbers are follows from how many there must be."""
+    raw = dict(zip(CELLS, cells, strict=True))
+    words, marks = unpack_sorted(raw["words"], np.uint64), unpack_sorted(raw["marks"], np.uint32)
+
+    def read(name: str, size: int) -> np.ndarray:
+        return np.frombuffer(raw[name], f"u{len(raw[name]) // size if size else 1}")
+
+    fans2 = read("fans2", len(words))
+    pairs = int(fans2.sum())
+    fans3 = read("fans3", pairs)
+    triples = int(fans3.sum())
+    values = (words, fans2, marks[read("places2", pairs)], read("counts2", pairs), fans3, marks[read("places3", triples)], read("counts3", triples))
+    return dict(zip(_LEVELS, values, strict=True))
 
 
-def count_tokens(tokens: np.ndarray, shards: int) -> list[tuple[int, dict[str, np.ndarray]]]:
-    """Per shard, the counts of a run of texts' n-grams as levels of a small trie.
+def count_tokens(tokens: np.ndarray) -> dict[str, np.ndarray]:
+    """The counts of a run of texts' n-grams as levels of a small trie.
 
     ``tokens`` starts with an ``END`` that is context only; every text ends with one.
     """
@@ -123,11 +153,18 @@ def count_tokens(tokens: np.ndarray, shards: int) -> list[tuple[int, dict[str, n
     keys2, pair, counts2 = np.unique(_key(at[:-1], marks[at[1:]]), return_inverse=True, return_counts=True)
     inside = tokens[1:-1] != END
     keys3, counts3 = np.unique(_key(pair[:-1], marks[at[2:]])[inside], return_counts=True)
-    first, marks2, fans3 = (keys2 >> np.uint64(32)).astype(np.int64), keys2.astype(np.uint32), _fans(keys3, len(keys2))
-    home = pair_shards(words[first], marks2, shards)
-    order2, order3 = np.argsort(home, kind="stable"), np.argsort(home[(keys3 >> np.uint64(32)).astype(np.int64)], kind="stable")
-    first, home, marks2, counts2, fans3 = first[order2], home[order2], marks2[order2], counts2[order2], fans3[order2]
-    marks3, counts3 = keys3.astype(np.uint32)[order3], counts3[order3]
+    values = (words, _fans(keys2, len(words)), keys2.astype(np.uint32), narrow(counts2), _fans(keys3, len(keys2)), keys3.astype(np.uint32), narrow(counts3))
+    return dict(zip(_LEVELS, values, strict=True))
+
+
+def deal(counts: dict[str, np.ndarray], shards: int) -> list[tuple[int, dict[str, np.ndarray]]]:
+    """The counts cut into those of each shard that has any."""
+    words, fans3 = counts["words"], counts["fans3"]
+    first = np.repeat(np.arange(len(words)), counts["fans2"])
+    home = pair_shards(words[first], counts["labels2"], shards)
+    order2, order3 = np.argsort(home, kind="stable"), np.argsort(np.repeat(home, fans3), kind="stable")
+    first, home, fans3 = first[order2], home[order2], fans3[order2]
+    marks2, counts2, marks3, counts3 = counts["labels2"][order2], counts["counts2"][order2], counts["labels3"][order3], counts["counts3"][order3]
     starts = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (home[1:] != home[:-1])))
     own, fans2 = words[first[starts]], np.diff(np.append(starts, len(first)))
     cut2 = np.append(0, np.cumsum(np.bincount(home, minlength=shards)))
@@ -143,9 +180,9 @@ def merge_counts(parts: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
     """One trie of counts from several of the same shard."""
     joined = {k: np.concatenate([p[k] for p in parts]) for k in _LEVELS}
     words, place = np.unique(joined["words"], return_inverse=True)
-    keys2, place2, counts2 = summed(_key(np.repeat(place, joined["fans2"]), joined["labels2"]), joined["counts2"])
+    keys2, place2, counts2 = summed(_key(np.repeat(place.astype(np.uint32), joined["fans2"]), joined["labels2"]), joined["counts2"])
     keys3, _, counts3 = summed(_key(np.repeat(place2, joined["fans3"]), joined["labels3"]), joined["counts3"])
-    values = (words, _fans(keys2, len(words)), keys2.astype(np.uint32), counts2, _fans(keys3, len(keys2)), keys3.astype(np.uint32), counts3)
+    values = (words, _fans(keys2, len(words)), keys2.astype(np.uint32), narrow(counts2), _fans(keys3, len(keys2)), keys3.astype(np.uint32), narrow(counts3))
     return dict(zip(_LEVELS, values, strict=True))
 
 
@@ -187,7 +224,7 @@ def build_words(words: np.ndarray, sums: np.ndarray) -> dict[str, np.ndarray]:
     """Words with their counts and what they leave to shorter contexts, from the sums of all shards."""
     distinct, place = np.unique(words, return_inverse=True)
     total, seen, kept = (np.bincount(place, row, len(distinct)) for row in sums)
-    return {"words": distinct, "counts": total.astype(np.int64), "rest": quantise(np.clip(1 - (seen - DISCOUNT * kept) / total, 0, 1))}
+    return {"words": distinct, "counts": narrow(total), "rest": quantise(np.clip(1 - (seen - DISCOUNT * kept) / total, 0, 1))}
 
 
 def save(path: str, arrays: dict[str, np.ndarray]) -> None:
