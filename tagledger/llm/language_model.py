@@ -21,7 +21,7 @@ from tagledger.session import new_work_dir
 RUN_TOKENS = 1_000_000
 SENT_TOKENS = 8_000_000
 #: Bytes of training text for each shard at most, so that its n-grams fit a task.
-SHARD_BYTES = 24_000_000
+SHARD_BYTES = 32_000_000
 #: Bytes of counts that a task gathers before it sums them.
 GATHERED_BYTES = 32_000_000
 #: Files of each kind that a finished model consists of, however many shards it has.

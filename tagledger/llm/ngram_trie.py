@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import os
 import shutil
+import zlib
 from functools import lru_cache
 
 import numpy as np
@@ -119,17 +120,17 @@ def narrow(values: np.ndarray) -> np.ndarray:
 
 
 def to_cells(counts: dict[str, np.ndarray]) -> list[bytes]:
-    """The levels of counts as bytes, labels as places in a list of the distinct ones."""
+    """The levels of counts as compressed bytes, labels as places in a list of the distinct ones."""
     pairs = len(counts["labels2"])
     marks, places = np.unique(np.concatenate([counts["labels2"], counts["labels3"]]), return_inverse=True)
     places = places.astype(np.min_scalar_type(len(marks)))
     numbers = (narrow(counts["fans2"]), places[:pairs], narrow(counts["counts2"]), narrow(counts["fans3"]), places[pairs:], narrow(counts["counts3"]))
-    return [pack_sorted(counts["words"]), pack_sorted(marks), *(n.tobytes() for n in numbers)]
+    return [zlib.compress(c, 1) for c in (pack_sorted(counts["words"]), pack_sorted(marks), *(n.tobytes() for n in numbers))]
 
 
 def from_cells(cells: list[bytes]) -> dict[str, np.ndarray]:
     """The levels of ``to_cells``: how wide numbers are follows from how many there must be."""
-    raw = dict(zip(CELLS, cells, strict=True))
+    raw = dict(zip(CELLS, map(zlib.decompress, cells), strict=True))
     words, marks = unpack_sorted(raw["words"], np.uint64), unpack_sorted(raw["marks"], np.uint32)
 
     def read(name: str, size: int) -> np.ndarray:
