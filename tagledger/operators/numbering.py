@@ -6,7 +6,7 @@ one row per range then carries what comes before each range over its boundary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagledger.session import kept
@@ -18,15 +18,22 @@ def in_ranges(rows: DataFrame, order: list[str], root: str | None = None) -> Dat
     return kept(placed, "ranges-" + "-".join(order), root)
 
 
-def number_rows(rows: DataFrame, order: list[str], name: str, root: str | None = None) -> DataFrame:
-    """Add ``name``: 1, 2, ... in ``order``, whose columns together are unique; nulls come first."""
+def number_rows(
+    rows: DataFrame, order: list[str], name: str, root: str | None = None, counted: Column | None = None
+) -> DataFrame:
+    """Add ``name``: 1, 2, ... in ``order``, whose columns together are unique; nulls come first.
+
+    With ``counted``, only rows for which it holds are counted: ``name`` tells how
+    many of them there are up to each row.
+    """
+    one = F.lit(1) if counted is None else F.when(counted, 1)
     placed = in_ranges(rows, order, root)
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
-    counts = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    counts = placed.groupBy("_range").agg(F.count(one).alias("_n"))
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_range").orderBy(*order)
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = placed.join(F.broadcast(offsets), "_range")
-    return numbered.withColumn(name, F.row_number().over(within) + F.col("_offset")).drop("_range", "_offset")
+    return numbered.withColumn(name, F.count(one).over(within) + F.col("_offset")).drop("_range", "_offset")
 
 
 def with_previous(rows: DataFrame, order: list[str], columns: dict[str, str], name: str = "_n", root: str | None = None) -> DataFrame:

@@ -71,6 +71,9 @@ class LoadPlan:
         self.checkpoint, self.link_mode, self.order = checkpoint, links, ORDERS[order]
         self.work = new_work_dir(raw.sparkSession, "load")
 
+    #: What is deleted between the load's snapshots, if anything: kind, target and ``life``, the ``seq`` of the next snapshot.
+    removals: DataFrame | None = None
+
     #: Whether snapshots are those of a category, named by a struct of snapshot_id and category.
     by_category = False
 
@@ -86,6 +89,15 @@ class LoadPlan:
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return kept(df, name, self.work)
 
+    def _absent(self, name: str, stored: DataFrame, candidates: DataFrame, ids: list[str], values: list[str]) -> DataFrame:
+        """The first of ``candidates`` for each key that is not among the ``stored`` rows of a table."""
+        return keys.insert_if_absent(stored, candidates, ids, "pos", values)
+
+    def _parent_exists(self, children: DataFrame, name: str, child_key: str, **options) -> DataFrame:
+        """``keys.parent_exists`` for parents in the table ``name``."""
+        stored, inserted = self.catalog.table(name).select("id"), getattr(self, name).select("id", "pos")
+        return keys.parent_exists(children, stored, inserted, "id", child_key, "pos", **options)
+
     def release(self) -> None:
         """Delete the kept steps; the plan's DataFrames can't be read any more."""
         delete_work_dir(self.raw.sparkSession, self.work)
@@ -135,8 +147,7 @@ class LoadPlan:
             F.col("checked_title").alias("title"), F.col("checked_slug").alias("slug"),
             F.col("checked_difficulty").alias("difficulty"),
         )
-        new = keys.insert_if_absent(
-            self.catalog.questions, candidates, ["id"], "pos", ["snapshot_id", "seq", "title", "slug", "difficulty"])
+        new = self._absent("questions", self.catalog.questions, candidates, ["id"], ["snapshot_id", "seq", "title", "slug", "difficulty"])
         return self._keep(new.withColumns({"created_at": self.stamp, "updated_at": self.stamp}), "questions")
 
     @cached_property
@@ -151,7 +162,7 @@ class LoadPlan:
         """Added tags: the first valid mention per tag id, if the id is not stored."""
         candidates = self.mentions.filter(F.col("reason").isNull()).select(
             F.col("checked_id").alias("id"), "pos", "snapshot_id", "seq", F.col("checked_name").alias("name"))
-        new = keys.insert_if_absent(self.catalog.tags, candidates, ["id"], "pos", ["snapshot_id", "seq", "name"])
+        new = self._absent("tags", self.catalog.tags, candidates, ["id"], ["snapshot_id", "seq", "name"])
         return self._keep(new.withColumns({"created_at": self.stamp, "updated_at": self.stamp}), "tags")
 
     @cached_property
@@ -164,14 +175,9 @@ class LoadPlan:
         )
         with ThreadPoolExecutor(2) as pool:  # two independent Spark jobs
             list(pool.map(lambda step: getattr(self, step), ("questions", "tags")))
-        with_q = keys.parent_exists(
-            candidates, self.catalog.questions.select("id"), self.questions.select("id", "pos"),
-            "id", "link_question_id", "pos", strictly_before=True, flag="question_ok",
-        )
-        with_t = keys.parent_exists(
-            with_q, self.catalog.tags.select("id"), self.tags.select("id", "pos"),
-            "id", "link_tag_id", "pos", strictly_before=False, flag="tag_ok", skewed=True, salt_by=F.col("q_pos"),
-        )
+        with_q = self._parent_exists(candidates, "questions", "link_question_id", strictly_before=True, flag="question_ok")
+        with_t = self._parent_exists(
+            with_q, "tags", "link_tag_id", strictly_before=False, flag="tag_ok", skewed=True, salt_by=F.col("q_pos"))
         missing = F.when(~F.col("question_ok"), F.lit("missing_question")).when(~F.col("tag_ok"), F.lit("missing_tag"))
         return self._keep(with_t.withColumn("fk_reason", missing).drop("pos", "question_ok", "tag_ok"), "link-checks")
 
@@ -183,10 +189,10 @@ class LoadPlan:
             F.col("link_question_id").alias("question_id"), F.col("link_tag_id").alias("tag_id"),
         )
         if self.link_mode == DISTINCT:
-            first = keys.first_by_position(
-                accepted.withColumn("pos", _pos()), ["question_id", "tag_id"], "pos", ["snapshot_id", "q_pos", "t_pos", "seq"])
             stored = self.catalog.questions_tags.select("question_id", "tag_id").dropna().distinct()
-            accepted = first.drop("pos").join(stored, ["question_id", "tag_id"], "left_anti")
+            accepted = self._absent(
+                "questions_tags", stored, accepted.withColumn("pos", _pos()), ["question_id", "tag_id"],
+                ["snapshot_id", "q_pos", "t_pos", "seq"]).drop("pos")
         numbered = number_rows(accepted, ["seq", "q_pos", "t_pos"], "id", self.work)
         largest = self._largest_id("questions_tags")
         return numbered.withColumns({"id": F.col("id") + largest, "created_at": self.stamp, "updated_at": self.stamp})

@@ -19,7 +19,8 @@ with the same ``now`` takes the place of the attempt before it.
 
 Deleted rows stay in their files.  A removal names a question or tag and the last
 load before it, and readers hide that row and its links up to this load; a later
-load may insert the target anew.  ``compact`` writes all that readers see as one
+load may insert the target anew.  Removals between the snapshots of one run belong
+to its attempt, and count only if that does.  ``compact`` writes all that readers see as one
 load and commits it with a row in ``merges``, which hides everything older.
 """
 
@@ -48,7 +49,7 @@ OTHER_TABLES = {
     "extents": "table STRING, largest_id BIGINT",
 }
 ADDED = {"questions": ", snapshot_id BIGINT", "tags": ", snapshot_id BIGINT", "questions_tags": "", "records": ", category STRING"}
-REMOVALS = "kind STRING, target STRING, last_load BIGINT, attempt STRING"
+REMOVALS = "kind STRING, target STRING, last_load BIGINT, with_load BOOLEAN, attempt STRING"
 
 
 def _new_attempt() -> str:
@@ -167,15 +168,16 @@ class ParquetCatalogStore:
             return rows
         keys = {"questions": {"question": "id"}, "tags": {"tag": "id"}, "questions_tags": {"question": "question_id", "tag": "tag_id"}}
         for kind, column in keys.get(name, {}).items():
-            gone = self._removals().where(F.col("kind") == kind).groupBy(F.col("target").alias("_target")).agg(F.max("last_load").alias("_last"))
+            gone = self._removals(attempts).where(F.col("kind") == kind).groupBy(F.col("target").alias("_target")).agg(F.max("last_load").alias("_last"))
             keyed = rows.withColumn("_target", F.col(column).cast("string"))
             joined = sized_join(keyed, gone, ["_target"], "left", salt_by=F.struct("load_id", "created_at", column))
             rows = joined.where("_last IS NULL OR load_id > _last").drop("_target", "_last")
         return rows
 
-    def _removals(self) -> DataFrame:
+    def _removals(self, attempts: list[str]) -> DataFrame:
         """Deleted targets with the last load before each deletion, as far as no merge has dropped their rows."""
         rows = self.spark.read.schema(REMOVALS).parquet(self.path("removals"))
+        rows = rows.where(~F.coalesce("with_load", F.lit(False)) | F.col("attempt").isin(attempts))
         return rows if self.merged is None else rows.where(F.col("attempt") > self.merged)
 
     def last_load(self, attempts: list[str] | None = None) -> int:
@@ -183,18 +185,12 @@ class ParquetCatalogStore:
         loads = self._of("records", self.committed() if attempts is None else attempts).agg(F.max("load_id")).first()[0]
         return int(loads or 0)
 
-    def remove(self, targets: DataFrame) -> None:
-        """Delete the questions and tags named by ``kind`` and ``target``, and all links to them.
-
-        One write, so readers see the whole removal or nothing of it.
-        """
-        rows = targets.select("kind", "target", F.lit(self.last_load()).cast("long").alias("last_load"), F.lit(_new_attempt()).alias("attempt"))
+    def _remove(self, removals: DataFrame, last_load: int, attempt: str, with_load: bool) -> None:
+        """Delete questions and tags, and all links to them, between the snapshots that come after ``last_load``."""
+        before = (F.lit(last_load) + F.col("life") - 1).cast("long").alias("last_load")
+        rows = removals.select("kind", "target", before, F.lit(with_load).alias("with_load"), F.lit(attempt).alias("attempt"))
         rows.write.mode("append").parquet(self.path("removals"))
 
-    def inserted(self, name: str) -> DataFrame:
-        """Every row that a load added to ``questions`` or ``tags``, deleted ones too: id, load_id, snapshot_id."""
-        return self._of(name, self.committed()).select("id", "load_id", "snapshot_id")
-
     def checkpoints(self, exclude_run: str | None = None) -> DataFrame:
         """For each category that was loaded by itself, the total of its last checkpoint."""
         rows = self._of("records", self.committed(exclude_run)).where(F.col("category").isNotNull())
@@ -248,7 +244,8 @@ class ParquetCatalogStore:
         Returns the run's per-snapshot summary as written.
         """
         run, attempt = clock.run_tag(now), _new_attempt()
-        load_id = (F.lit(self.last_load(self.committed(exclude_run=run))) + F.col("seq")).cast("long").alias("load_id")
+        last_load = self.last_load(self.committed(exclude_run=run))
+        load_id = (F.lit(last_load) + F.col("seq")).cast("long").alias("load_id")
         tables = {"questions": plan.questions, "tags": plan.tags, "questions_tags": plan.links, "records": plan.records}
         frames = {}
         for name, df in {**tables, "rejects": plan.rejects, "runs": plan.summary}.items():
@@ -259,6 +256,9 @@ class ParquetCatalogStore:
             self._write(frames[name], name, run, attempt)
             return name
 
+        if plan.removals is not None:  # a run without snapshots leaves no trace of its own that could commit them
+            self._remove(plan.removals, last_load, attempt, with_load=not plan.health.isEmpty())
+
         # Independent Spark jobs: submit them together so they share the
         # cluster, then commit with records once all succeeded.
         with ThreadPoolExecutor(max_workers=5) as pool:

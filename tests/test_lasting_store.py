@@ -86,6 +86,21 @@ def test_removals_between_loads(spark):
     assert rows(store.read().questions_tags.select("id", "question_id", "tag_id")) == [(10, 1, "a")]
 
 
+def test_requests_between_snapshots_are_part_of_one_run(spark):
+    start = catalog(spark, tags=[("a", "A")], links=[(1, 9, "a")])  # question 9 is missing
+    nine = question("9", "Nine", tags=[("a", "A")])
+    landed = landed_rows(spark, [day(1, 3, nine), day(3, 4, nine), day(5, 5, question("2", "Two"))])
+    asked = [(n, "question", "9", T0 + after * DAY) for n, after in enumerate((0.5, 1.5, 3.5, 5.5), start=1)]
+    requests = spark.createDataFrame(asked, "request_id long, kind string, target_id string, requested_at timestamp")
+    store = loading.new_store(spark, start)
+    found = rows(sync_with_requests(store, landed, requests, T0 + 9 * DAY, links="distinct"))
+    # The stored link outlasts the first request and goes with the second; day 1 does not repeat it.
+    assert found == [(1, "not_found", 0, None), (2, "applied", 1, 3), (3, "applied", 1, None), (4, "not_found", 0, None)]
+    assert len({r.run for r in store.runs().collect()}) == 1
+    left = store.read()
+    assert rows(left.questions.select("id")) == [(2,)] and left.questions_tags.count() == 0
+
+
 def test_the_stored_report_equals_a_fresh_one_after_each_load(spark):
     start = catalog(spark, questions=[(1, "One", "one", "Easy")], tags=[("a", "A"), ("n", None)],
                     links=[(1, 1, "a"), (2, 9, "a"), (3, None, "late"), (4, 1, "late"), (5, 1, "n")])  # question 9 and tag late are missing
