@@ -327,6 +327,7 @@ class Model:
         context, token = at[:-1], at[1:]
         share2, share3, rest3 = np.zeros(len(token)), np.zeros(len(token)), np.ones(len(token))
         able = np.flatnonzero(counts[context])
+        able = able[np.argsort(context[able] * n + token[able])]  # neighbours in a shard are looked up one after the other
         home = pair_shards(words[context[able]], marks[token[able]], len(self.ngrams))
         able = able[np.argsort(home, kind="stable")]
         cut = np.append(0, np.cumsum(np.bincount(home, minlength=len(self.ngrams))))
@@ -339,7 +340,7 @@ class Model:
             known = shard["words"][place] == words[context[own]]
             own, place = own[known], place[known]
             pointers = {k[7:]: v for k, v in shard.items() if k.startswith("first2.")}
-            pair = successor(shard["labels2"], elias_fano.read(pointers, place), elias_fano.read(pointers, place + 1), marks[token[own]])
+            pair = successor(shard["labels2"], *elias_fano.read_ranges(pointers, place), marks[token[own]])
             own, pair = own[pair >= 0], pair[pair >= 0]
             share2[own] = np.minimum(1, WEIGHTS[shard["weight2"][pair]] / counts[context[own]])
             go = (own + 1 < len(token)) & (words[token[own]] != END)
@@ -348,7 +349,7 @@ class Model:
             go = rest3[own] < 1
             own, pair = own[go], pair[go]
             pointers = {k[7:]: v for k, v in shard.items() if k.startswith("first3.")}
-            triple = successor(shard["labels3"], elias_fano.read(pointers, pair), elias_fano.read(pointers, pair + 1), marks[token[own]])
+            triple = successor(shard["labels3"], *elias_fano.read_ranges(pointers, pair), marks[token[own]])
             own, triple = own[triple >= 0], triple[triple >= 0]
             share3[own] = SHARES[shard["share3"][triple]]
         return counts[token], word[token], share3 + rest3 * (share2 + rest[context] * word[token])
